@@ -51,7 +51,9 @@ def vip_customers(tx: DataFrame, eu: DataFrame, am: DataFrame, over: int = 500)
 def _first_purchases(tx: DataFrame, n: int) -> DataFrame:
     """The first ``n`` timed purchases per user (time, then id ascending)."""
     timed = _with_user_num(tx).where(F.col("ts").isNotNull())
-    w = Window.partitionBy("user_num").orderBy("ts", "id")
+    # Rows repeated with a different amount tie on (time, id); the amount and
+    # the flag text break such ties so the choice does not depend on the plan.
+    w = Window.partitionBy("user_num").orderBy("ts", "id", "amt", "declined")
     return timed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
 
 

@@ -10,6 +10,11 @@ from ..operators.common import payments
 from .store import TableStore
 
 
+#: Header line, and values written and read back exactly (no space trimming).
+CSV_EXACT = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def transaction_id_scan(stored: DataFrame) -> DataFrame:
     """Only the id column; on Parquet the scan reads that one column."""
     return stored.select("id")
@@ -48,8 +53,8 @@ def export_product_ranking(spark: SparkSession, tx: DataFrame, raw_products: Dat
     """
     ranking = products.product_sales_ranking(tx, raw_products)
     (ranking.orderBy(F.col("total_sold").desc(), F.col("product_id").asc())
-     .write.mode("errorifexists").option("header", True).csv(path))
-    return (spark.read.schema(ranking.schema).option("header", True).csv(path)
+     .write.mode("errorifexists").options(**CSV_EXACT).csv(path))
+    return (spark.read.schema(ranking.schema).options(**CSV_EXACT).csv(path)
             .orderBy(F.col("total_sold").desc(), F.col("product_id").asc()))
 
 

@@ -14,6 +14,7 @@ from ..operators import (cards, changes, cleaning, customers, merchants, product
                          sales, sketches)
 from ..session import run_dir
 from ..sources.raw import load_sources, read_raw
+from ..streaming import jobs as streams
 from . import layers, maintenance
 from .store import TableStore
 
@@ -396,3 +397,30 @@ def approx_top_products(spark, base):
 
 def sample_transactions_by_merchant(spark, base):
     return sketches.sample_transactions_by_merchant(_tx(spark, base, with_position=True))
+
+
+# -- streams ------------------------------------------------------------------------
+
+def stream_daily_sales(spark, base):
+    return streams.stream_daily_sales(spark, base, _store(spark, "stream-daily"))
+
+
+def stream_card_status(spark, base):
+    return streams.stream_card_status(spark, base, _store(spark, "stream-status"))
+
+
+def stream_apply_transaction_changes(spark, base):
+    return streams.stream_apply_transaction_changes(spark, base, _store(spark, "stream-changes"))
+
+
+def stream_merchant_totals(spark, base):
+    return streams.stream_merchant_totals(spark, base, _store(spark, "stream-merchants"))
+
+
+def stream_hourly_volume(spark, base):
+    return streams.stream_hourly_volume(spark, base, _store(spark, "stream-hourly"))
+
+
+def stream_quarantine_invalid_transactions(spark, base):
+    return streams.stream_quarantine_invalid_transactions(spark, base,
+                                                          _store(spark, "stream-quarantine"))

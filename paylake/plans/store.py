@@ -57,9 +57,14 @@ class TableStore:
 
     def read(self, layer: str, name: str) -> DataFrame:
         entry = self.current(layer).get(name)
-        if entry is None:
-            raise KeyError(f"{layer}.{name} is not published")
-        return self.spark.read.parquet(entry["path"])
+        if entry is None or not entry["path"]:
+            raise KeyError(f"{layer}.{name} is not a published table")
+        # An appended table lists one folder per append.
+        return self.spark.read.parquet(*entry["path"].split(","))
+
+    def exists(self, layer: str, name: str) -> bool:
+        entry = self.current(layer).get(name)
+        return entry is not None and bool(entry["path"])
 
     # -- writing -----------------------------------------------------------------
     def stage(self, layer: str, name: str, df: DataFrame,
@@ -93,6 +98,24 @@ class TableStore:
          .write.mode("errorifexists").json(f"{self.root}/{layer}/_manifest/v={version:08d}"))
         return version
 
+    def appended(self, layer: str, name: str, df: DataFrame) -> dict:
+        """Stage ``df`` as an addition to the table's current folders."""
+        entry = self.stage(layer, name, df)
+        old = self.current(layer).get(name)
+        if old is not None and old["path"]:
+            entry = {**entry, "path": old["path"] + "," + entry["path"],
+                     "row_count": int(old["row_count"]) + int(entry["row_count"])}
+        return entry
+
+    @staticmethod
+    def marker(name: str, value: int) -> dict:
+        """A manifest entry without data, e.g. the last micro-batch applied."""
+        return {"table_name": name, "path": "", "row_count": int(value), "partitioned_by": ""}
+
+    def marker_value(self, layer: str, name: str, default: int = -1) -> int:
+        entry = self.current(layer).get(name)
+        return default if entry is None else int(entry["row_count"])
+
     def write(self, layer: str, name: str, df: DataFrame, **kwargs) -> dict:
         """Stage and publish one table."""
         entry = self.stage(layer, name, df, **kwargs)
@@ -101,10 +124,12 @@ class TableStore:
 
     def counts(self, layer: str) -> DataFrame:
         """``layer, table_name, row_count`` of the current tables."""
-        rows = [(layer, n, int(t["row_count"])) for n, t in sorted(self.current(layer).items())]
+        rows = [(layer, n, int(t["row_count"])) for n, t in sorted(self.current(layer).items())
+                if not n.startswith("_")]
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count long")
 
     def register_views(self, layer: str) -> None:
         """Name every current table of a layer as ``<layer>_<table>`` for SQL."""
-        for name in self.current(layer):
-            self.read(layer, name).createOrReplaceTempView(f"{layer}_{name}")
+        for name, entry in self.current(layer).items():
+            if entry["path"]:
+                self.read(layer, name).createOrReplaceTempView(f"{layer}_{name}")

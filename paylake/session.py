@@ -8,6 +8,7 @@ small shuffle partitions and splits skewed ones.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,14 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so that every
-    executor (and a restarted driver) sees them.  It must be set; the library
-    never falls back to a machine-local folder.
+    executor (and a restarted driver) sees them.  On a cluster it must be set.
+    Only a local-mode session, whose executors share the driver's disk, gets a
+    fresh temporary folder when the setting is missing.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paylake-"))
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return str(value).rstrip("/")
 
 
