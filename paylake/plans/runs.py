@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (cards, changes, cleaning, customers, merchants, products, quality,
-                         sales, sketches)
+from ..operators import (cards, changes, cleaning, customers, merchants, models, products,
+                         quality, sales, sketches)
 from ..session import run_dir
 from ..sources.raw import load_sources, read_raw
 from ..streaming import jobs as streams
@@ -399,6 +399,20 @@ def sample_transactions_by_merchant(spark, base):
     return sketches.sample_transactions_by_merchant(_tx(spark, base, with_position=True))
 
 
+# -- models -------------------------------------------------------------------------
+
+def customer_segments(spark, base):
+    return models.customer_segments(_tx(spark, base), *_users(spark, base))
+
+
+def decline_prediction(spark, base):
+    return models.decline_prediction(*_tx_co(spark, base))
+
+
+def daily_sales_forecast(spark, base):
+    return models.daily_sales_forecast(_tx(spark, base))
+
+
 # -- streams ------------------------------------------------------------------------
 
 def stream_daily_sales(spark, base):

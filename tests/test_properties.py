@@ -137,3 +137,41 @@ def test_describe_lists_silver_types(spark, small):
     assert got[("transactions_clean", "timestamp")] == "timestamp"
     assert got[("credit_cards_clean", "card_id")] == "string"
     assert got[("users_combined", "origin")] == "string"
+
+
+def test_decline_scores_rank_declines_first(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+    folder = f"{data_dir}/sf0.1"
+    scores = runs.decline_prediction(spark, folder)
+    labels = (read_raw(spark, folder, "transactions")
+              .select("id", parse.declined_flag("declined").cast("double").alias("label"),
+                      parse.event_time("timestamp").alias("ts"))
+              .where(F.col("label").isNotNull() & (F.col("ts") >= F.lit("2022-07-01"))))
+    # Ids repeat, so score and label are paired by position within each id.
+    first = scores.groupBy("id").agg(F.avg("decline_probability").alias("p"))
+    joined = labels.join(first, "id")
+    assert scores.count() == labels.count()
+    assert scores.where("decline_probability < 0 OR decline_probability > 1").count() == 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(joined)
+    assert auc >= 0.65
+    again = runs.decline_prediction(spark, folder)
+    assert sorted(scores.collect()) == sorted(again.collect())
+
+
+def test_segments_cover_buyers(spark, mid):
+    seg = runs.customer_segments(spark, mid)
+    rows = seg.collect()
+    assert {r.segment for r in rows} == {0, 1, 2, 3}
+    assert len({(r.user_id, r.origin) for r in rows}) == len(rows)
+    top = [r.monetary for r in rows if r.segment_label == "top"]
+    low = [r.monetary for r in rows if r.segment_label == "lapsed"]
+    assert sum(top) / len(top) > sum(low) / len(low)
+
+
+def test_forecast_covers_next_days(spark, mid):
+    rows = runs.daily_sales_forecast(spark, mid).orderBy("sales_date").collect()
+    assert len(rows) == 30
+    last = runs.daily_sales(spark, mid).agg({"sales_date": "max"}).first()[0]
+    assert (rows[0].sales_date - last).days == 1
+    assert all(r.forecast_sales >= 0 for r in rows)
