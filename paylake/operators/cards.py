@@ -123,24 +123,25 @@ def card_sessions(tx: DataFrame, gap_minutes: int = 30) -> DataFrame:
     A row starts a session when no row of its card lies in the ``gap`` before
     it; each row then belongs to the latest start at or before it.  Both steps
     are running aggregates per card computed in time buckets, so a very busy
-    card is spread over many tasks.
+    card is spread over many tasks.  The export is scanned once: each row
+    yields its own event plus a +1 just after it and a -1 once its gap has
+    passed, and the running sum of those counts the rows in the gap.
     """
-    p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull()) \
-        .select("card_id", "ts", "amt")
+    p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     tick = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
-    # Events: +1 just after each row, -1 just after the row's gap has passed.
-    events = (p.select("card_id", "ts", F.lit(0).alias("delta"), F.lit(True).alias("is_row"))
-              .unionByName(p.select("card_id", (F.col("ts") + tick).alias("ts"),
-                                    F.lit(1).alias("delta"), F.lit(False).alias("is_row")))
-              .unionByName(p.select("card_id", (F.col("ts") + gap + tick).alias("ts"),
-                                    F.lit(-1).alias("delta"), F.lit(False).alias("is_row"))))
+    event = F.explode(F.array(
+        F.struct(F.col("ts").alias("at"), F.lit(0).alias("delta"), F.lit(True).alias("is_row")),
+        F.struct((F.col("ts") + tick).alias("at"), F.lit(1).alias("delta"),
+                 F.lit(False).alias("is_row")),
+        F.struct((F.col("ts") + gap + tick).alias("at"), F.lit(-1).alias("delta"),
+                 F.lit(False).alias("is_row"))))
+    events = p.select("card_id", "amt", event.alias("e")).select(
+        "card_id", "amt", F.col("e.at").alias("ts"), "e.delta", "e.is_row")
     recent = keyed_running(events, ["card_id"], "ts", {"recent": "delta"}, "sum",
                            bucket_seconds=gap_minutes * 60)
-    starts = recent.where("is_row").select(
-        "card_id", "ts", F.when(F.col("recent") == 0, F.col("ts")).alias("start_ts"))
-    starts = starts.groupBy("card_id", "ts").agg(F.max("start_ts").alias("start_ts"))
-    rows = p.join(starts, ["card_id", "ts"])
+    rows = recent.where("is_row").select(
+        "card_id", "ts", "amt", F.when(F.col("recent") == 0, F.col("ts")).alias("start_ts"))
     owned = keyed_running(rows, ["card_id"], "ts", {"session_start": "start_ts"}, "max",
                           bucket_seconds=86400)
     return (owned.groupBy("card_id", "session_start").agg(
@@ -155,17 +156,19 @@ def card_trailing_30d_spend(tx: DataFrame, days: int = 30) -> DataFrame:
 
     Every row adds its amount at t and removes it at t + days; the trailing
     total is the running sum of these events, computed per card in day
-    buckets so no single task holds a busy card's whole history.
+    buckets so no single task holds a busy card's whole history.  The export
+    is scanned once and each row yields both events.
     """
-    p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull()) \
-        .select("id", "card_id", "ts", "amt")
+    p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
     span = F.make_dt_interval(F.lit(days))
-    events = (p.select("id", "card_id", "ts", "amt", F.col("amt").alias("d_amt"),
-                       F.lit(1).alias("d_n"), F.lit(True).alias("is_row"))
-              .unionByName(p.select(F.lit(None).cast("string").alias("id"), "card_id",
-                                    (F.col("ts") + span).alias("ts"), "amt",
-                                    (-F.col("amt")).alias("d_amt"), F.lit(-1).alias("d_n"),
-                                    F.lit(False).alias("is_row"))))
+    event = F.explode(F.array(
+        F.struct(F.col("ts").alias("at"), F.col("amt").alias("d_amt"), F.lit(1).alias("d_n"),
+                 F.lit(True).alias("is_row")),
+        F.struct((F.col("ts") + span).alias("at"), (-F.col("amt")).alias("d_amt"),
+                 F.lit(-1).alias("d_n"), F.lit(False).alias("is_row"))))
+    events = p.select("id", "card_id", "ts", "amt", event.alias("e")).select(
+        "id", "card_id", "amt", F.col("ts").alias("row_ts"), F.col("e.at").alias("ts"),
+        "e.d_amt", "e.d_n", "e.is_row")
     run = keyed_running(events, ["card_id"], "ts",
                         {"spend_30d": "d_amt", "count_30d": "d_n"}, "sum",
                         bucket_seconds=86400)
