@@ -70,12 +70,12 @@ def product_pair_counts(tx: DataFrame, products: DataFrame, min_count: int = 10)
     depend on the basket's other items.
     """
     items = F.array_sort(F.array_distinct(parse.basket_items("product_ids")))
-    pairs_expr = F.flatten(F.transform(
-        items, lambda x, i: F.transform(F.slice(items, i + 2, F.size(items)),
-                                        lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    pairs = (tx.where(F.size(parse.basket_items("product_ids")) >= 2)
-             .select(F.explode(pairs_expr).alias("p"))
-             .groupBy(F.col("p.a").alias("product_a"), F.col("p.b").alias("product_b"))
+    baskets = tx.select(items.alias("s")).where(F.size("s") >= 2)
+    # Each item pairs with the items after it in the sorted basket.
+    pairs = (baskets.select("s", F.posexplode("s").alias("i", "product_a"))
+             .select("product_a", F.explode(F.slice("s", F.col("i") + 2, F.size("s")))
+                     .alias("product_b"))
+             .groupBy("product_a", "product_b")
              .agg(F.count(F.lit(1)).alias("baskets"))
              .where(F.col("baskets") >= min_count))
     ids = distinct_products(products).select("product_id")

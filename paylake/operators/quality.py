@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import parse
@@ -28,101 +28,124 @@ def users_keys(eu: DataFrame, am: DataFrame) -> DataFrame:
     return eu.select("id").unionByName(am.select("id"))
 
 
-def primary_keys(src: dict[str, DataFrame]) -> list[tuple[str, str, DataFrame]]:
-    """(table, key column, frame with the key as ``k``) for each keyed table."""
-    return [
-        ("transactions", "id", src["transactions"].select(F.col("id").alias("k"))),
-        ("companies", "company_id", src["companies"].select(F.col("company_id").alias("k"))),
-        ("credit_cards", "id", src["credit_cards"].select(F.col("id").alias("k"))),
-        ("users", "id", users_keys(src["european_users"], src["american_users"])
-         .select(F.col("id").alias("k"))),
-        ("products", "id", src["products"].select(F.col("id").alias("k"))),
-    ]
+#: Foreign keys: (child table, child column) -> (parent table, parent column).
+RELATIONS = {
+    ("transactions", "business_id"): ("companies", "company_id"),
+    ("transactions", "card_id"): ("credit_cards", "id"),
+    ("transactions", "user_id"): ("users", "id"),
+    ("credit_cards", "user_id"): ("users", "id"),
+    ("transactions", "product_ids"): ("products", "id"),
+    ("card_changes", "card_id"): ("credit_cards", "id"),
+}
+PRIMARY_KEYS = {"transactions": "id", "companies": "company_id", "credit_cards": "id",
+                "users": "id", "products": "id"}
+_KEY = "struct<kind:string,column_name:string,k:string>"
+
+
+def _entry(kind: str, column: str, value) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.lit(column).alias("column_name"),
+                    value.alias("k"))
+
+
+def _keys_of(df: DataFrame, table: str, entries: list[Column]) -> DataFrame:
+    return (df.select(F.explode(F.array(*entries)).alias("e"))
+            .select(F.lit(table).alias("table_name"), "e.kind", "e.column_name", "e.k"))
+
 
+def key_values(src: dict[str, DataFrame], with_card_changes: bool = True) -> DataFrame:
+    """Every key value in long form: ``table_name, kind ('pk'/'fk'), column_name, k``.
 
-def basket_item_text(tx: DataFrame) -> DataFrame:
-    """Basket items as trimmed text (``k``), blank items skipped."""
-    return (tx.select(F.explode(parse.basket_pieces("product_ids")).alias("k"))
-            .where(F.col("k") != ""))
-
-
-def foreign_keys(src: dict[str, DataFrame], with_card_changes: bool = False):
-    """(relation, child table, child column, child values ``k``, parent keys ``k``)."""
-    tx, cards = src["transactions"], src["credit_cards"]
-    users = users_keys(src["european_users"], src["american_users"]).select(F.col("id").alias("k"))
-    rels = [
-        ("transactions.business_id", "transactions", "business_id",
-         tx.select(F.col("business_id").alias("k")),
-         src["companies"].select(F.col("company_id").alias("k"))),
-        ("transactions.card_id", "transactions", "card_id",
-         tx.select(F.col("card_id").alias("k")), cards.select(F.col("id").alias("k"))),
-        ("transactions.user_id", "transactions", "user_id",
-         tx.select(F.col("user_id").alias("k")), users),
-        ("credit_cards.user_id", "credit_cards", "user_id",
-         cards.select(F.col("user_id").alias("k")), users),
-        ("transactions.product_ids", "transactions", "product_ids",
-         basket_item_text(tx), src["products"].select(F.col("id").alias("k"))),
+    Each table is scanned once; a transaction row yields its id, its three
+    foreign keys and its trimmed, non-blank basket items in one generator.
+    """
+    tx = src["transactions"]
+    items = F.transform(F.filter(parse.basket_pieces("product_ids"), lambda x: x != ""),
+                        lambda x: _entry("fk", "product_ids", x))
+    fixed = F.array(_entry("pk", "id", F.col("id")),
+                    _entry("fk", "business_id", F.col("business_id")),
+                    _entry("fk", "card_id", F.col("card_id")),
+                    _entry("fk", "user_id", F.col("user_id")))
+    tx_keys = (tx.select(F.explode(F.concat(fixed, F.coalesce(items, F.array().cast(
+                  f"array<{_KEY}>")))).alias("e"))
+               .select(F.lit("transactions").alias("table_name"), "e.kind", "e.column_name",
+                       "e.k"))
+    frames = [
+        tx_keys,
+        _keys_of(src["companies"], "companies", [_entry("pk", "company_id", F.col("company_id"))]),
+        _keys_of(src["credit_cards"], "credit_cards", [_entry("pk", "id", F.col("id")),
+                                                       _entry("fk", "user_id", F.col("user_id"))]),
+        _keys_of(users_keys(src["european_users"], src["american_users"]), "users",
+                 [_entry("pk", "id", F.col("id"))]),
+        _keys_of(src["products"], "products", [_entry("pk", "id", F.col("id"))]),
     ]
     if with_card_changes:
-        rels.append(("card_changes.card_id", "card_changes", "card_id",
-                     src["card_changes"].select(F.col("card_id").alias("k")),
-                     cards.select(F.col("id").alias("k"))))
-    return rels
+        frames.append(_keys_of(src["card_changes"], "card_changes",
+                               [_entry("fk", "card_id", F.col("card_id"))]))
+    return _union_all(frames)
 
 
-def _orphan_counts(child: DataFrame, parent: DataFrame) -> DataFrame:
-    """Distinct child values without a parent and the rows holding each (null included)."""
-    counts = child.groupBy("k").agg(F.count(F.lit(1)).alias("occurrences"))
-    return counts.join(parent.distinct(), "k", "left_anti")
+def key_counts(src: dict[str, DataFrame], with_card_changes: bool = True) -> DataFrame:
+    """Rows per (table, kind, column, value): one aggregate, combined map-side."""
+    return (key_values(src, with_card_changes)
+            .groupBy("table_name", "kind", "column_name", "k")
+            .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def _relations(spark) -> DataFrame:
+    rows = [(c, cc, p, pc) for (c, cc), (p, pc) in RELATIONS.items()]
+    return spark.createDataFrame(rows, "table_name string, column_name string, "
+                                       "parent_table string, parent_column string")
+
+
+def _orphans(counts: DataFrame) -> DataFrame:
+    """Foreign values without a parent (a null value included), with their row counts."""
+    relations = F.broadcast(_relations(counts.sparkSession))  # six rows
+    parents = (counts.where((F.col("kind") == "pk") & F.col("k").isNotNull())
+               .select(F.col("table_name").alias("parent_table"),
+                       F.col("column_name").alias("parent_column"), "k")
+               .join(relations, ["parent_table", "parent_column"])
+               .select("table_name", "column_name", "k").distinct())
+    return (counts.where(F.col("kind") == "fk")
+            .join(parents, ["table_name", "column_name", "k"], "left_anti"))
 
 
 def duplicate_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Key values found on two or more rows, per keyed table."""
-    return _union_all([
-        df.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .select(F.lit(t).alias("table_name"), F.col("k").alias("key_value"), "occurrences")
-        for t, _, df in primary_keys(src)])
+    counts = key_counts(src, with_card_changes=False)
+    return (counts.where((F.col("kind") == "pk") & F.col("k").isNotNull()
+                         & (F.col("occurrences") > 1))
+            .select("table_name", F.col("k").alias("key_value"), "occurrences"))
 
 
 def null_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Rows without a key, per keyed table (a row even when 0)."""
-    return _union_all([
-        df.agg(F.count(F.when(F.col("k").isNull(), 1)).alias("null_key_rows"))
-        .select(F.lit(t).alias("table_name"), "null_key_rows")
-        for t, _, df in primary_keys(src)])
+    spark = src["transactions"].sparkSession
+    tables = spark.createDataFrame([(t,) for t in PRIMARY_KEYS], "table_name string")
+    nulls = (key_counts(src, with_card_changes=False)
+             .where((F.col("kind") == "pk") & F.col("k").isNull())
+             .select("table_name", F.col("occurrences").alias("n")))
+    return (tables.join(nulls, "table_name", "left")
+            .select("table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("null_key_rows")))
 
 
 def orphan_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Foreign values pointing to no parent, per relation; a null value once."""
-    return _union_all([
-        _orphan_counts(child, parent).select(F.lit(rel).alias("relation"),
-                                             F.col("k").alias("key_value"))
-        for rel, _, _, child, parent in foreign_keys(src, with_card_changes=True)])
+    return (_orphans(key_counts(src))
+            .select(F.concat_ws(".", "table_name", "column_name").alias("relation"),
+                    F.col("k").alias("key_value")))
 
 
 def audit_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Every primary- and foreign-key violation, one row each."""
-    frames = []
-    for table, column, df in primary_keys(src):
-        frames.append(
-            df.where(F.col("k").isNotNull()).groupBy("k")
-            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.lit("duplicate").alias("kind"), F.col("k").alias("key_value"),
-                    "occurrences"))
-        frames.append(
-            df.agg(F.count(F.when(F.col("k").isNull(), 1)).alias("occurrences"))
-            .where(F.col("occurrences") > 0)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.lit("null").alias("kind"), F.lit(None).cast("string").alias("key_value"),
-                    "occurrences"))
-    for _, table, column, child, parent in foreign_keys(src):
-        frames.append(
-            _orphan_counts(child, parent)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.lit("orphan").alias("kind"), F.col("k").alias("key_value"), "occurrences"))
-    return _union_all(frames)
+    counts = key_counts(src, with_card_changes=False)
+    pk = counts.where(F.col("kind") == "pk")
+    duplicates = pk.where(F.col("k").isNotNull() & (F.col("occurrences") > 1)) \
+        .withColumn("kind", F.lit("duplicate"))
+    nulls = pk.where(F.col("k").isNull()).withColumn("kind", F.lit("null"))
+    orphans = _orphans(counts).withColumn("kind", F.lit("orphan"))
+    cols = ["table_name", "column_name", "kind", F.col("k").alias("key_value"), "occurrences"]
+    return duplicates.select(*cols).unionByName(nulls.select(*cols)) \
+        .unionByName(orphans.select(*cols))
 
 
 def add_missing_parents(updates: DataFrame, cards: DataFrame, companies: DataFrame) -> DataFrame:
@@ -151,6 +174,12 @@ def key_only_rows(keys: DataFrame, table: DataFrame, key_col: str) -> DataFrame:
 
 # -- the publishing gate over silver tables ---------------------------------------
 
+def _orphan_counts(child: DataFrame, parent: DataFrame) -> DataFrame:
+    """Distinct child values (``k``) without a parent, with the rows holding each."""
+    counts = child.groupBy("k").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.join(parent.distinct(), "k", "left_anti")
+
+
 def silver_violations(silver: dict[str, DataFrame]) -> DataFrame:
     """Blocking key violations of candidate silver tables.
 
