@@ -52,68 +52,99 @@ def _keys_of(df: DataFrame, table: str, entries: list[Column]) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "e.kind", "e.column_name", "e.k"))
 
 
-def key_values(src: dict[str, DataFrame], with_card_changes: bool = True) -> DataFrame:
-    """Every key value in long form: ``table_name, kind ('pk'/'fk'), column_name, k``.
+def key_values(src: dict[str, DataFrame], kinds=("pk", "fk"),
+               with_card_changes: bool = True) -> DataFrame:
+    """Key values in long form: ``table_name, kind ('pk'/'fk'), column_name, k``.
 
     Each table is scanned once; a transaction row yields its id, its three
     foreign keys and its trimmed, non-blank basket items in one generator.
     """
+    want_pk, want_fk = "pk" in kinds, "fk" in kinds
     tx = src["transactions"]
-    items = F.transform(F.filter(parse.basket_pieces("product_ids"), lambda x: x != ""),
-                        lambda x: _entry("fk", "product_ids", x))
-    fixed = F.array(_entry("pk", "id", F.col("id")),
-                    _entry("fk", "business_id", F.col("business_id")),
-                    _entry("fk", "card_id", F.col("card_id")),
-                    _entry("fk", "user_id", F.col("user_id")))
-    tx_keys = (tx.select(F.explode(F.concat(fixed, F.coalesce(items, F.array().cast(
-                  f"array<{_KEY}>")))).alias("e"))
-               .select(F.lit("transactions").alias("table_name"), "e.kind", "e.column_name",
-                       "e.k"))
-    frames = [
-        tx_keys,
-        _keys_of(src["companies"], "companies", [_entry("pk", "company_id", F.col("company_id"))]),
-        _keys_of(src["credit_cards"], "credit_cards", [_entry("pk", "id", F.col("id")),
-                                                       _entry("fk", "user_id", F.col("user_id"))]),
-        _keys_of(users_keys(src["european_users"], src["american_users"]), "users",
-                 [_entry("pk", "id", F.col("id"))]),
-        _keys_of(src["products"], "products", [_entry("pk", "id", F.col("id"))]),
-    ]
-    if with_card_changes:
+    fixed = ([_entry("pk", "id", F.col("id"))] if want_pk else []) + (
+        [_entry("fk", c, F.col(c)) for c in ("business_id", "card_id", "user_id")]
+        if want_fk else [])
+    entries = F.array(*fixed)
+    if want_fk:
+        items = F.transform(F.filter(parse.basket_pieces("product_ids"), lambda x: x != ""),
+                            lambda x: _entry("fk", "product_ids", x))
+        entries = F.concat(entries, F.coalesce(items, F.array().cast(f"array<{_KEY}>")))
+    frames = [tx.select(F.explode(entries).alias("e"))
+              .select(F.lit("transactions").alias("table_name"), "e.kind", "e.column_name",
+                      "e.k")]
+    card_entries = ([_entry("pk", "id", F.col("id"))] if want_pk else []) + (
+        [_entry("fk", "user_id", F.col("user_id"))] if want_fk else [])
+    frames.append(_keys_of(src["credit_cards"], "credit_cards", card_entries))
+    if want_pk:
+        frames += [
+            _keys_of(src["companies"], "companies",
+                     [_entry("pk", "company_id", F.col("company_id"))]),
+            _keys_of(users_keys(src["european_users"], src["american_users"]), "users",
+                     [_entry("pk", "id", F.col("id"))]),
+            _keys_of(src["products"], "products", [_entry("pk", "id", F.col("id"))]),
+        ]
+    if want_fk and with_card_changes:
         frames.append(_keys_of(src["card_changes"], "card_changes",
                                [_entry("fk", "card_id", F.col("card_id"))]))
     return _union_all(frames)
 
 
-def key_counts(src: dict[str, DataFrame], with_card_changes: bool = True) -> DataFrame:
-    """Rows per (table, kind, column, value): one aggregate, combined map-side."""
-    return (key_values(src, with_card_changes)
-            .groupBy("table_name", "kind", "column_name", "k")
-            .agg(F.count(F.lit(1)).alias("occurrences")))
-
-
 def _relations(spark) -> DataFrame:
     rows = [(c, cc, p, pc) for (c, cc), (p, pc) in RELATIONS.items()]
     return spark.createDataFrame(rows, "table_name string, column_name string, "
                                        "parent_table string, parent_column string")
 
 
-def _orphans(counts: DataFrame) -> DataFrame:
-    """Foreign values without a parent (a null value included), with their row counts."""
-    relations = F.broadcast(_relations(counts.sparkSession))  # six rows
-    parents = (counts.where((F.col("kind") == "pk") & F.col("k").isNotNull())
-               .select(F.col("table_name").alias("parent_table"),
-                       F.col("column_name").alias("parent_column"), "k")
-               .join(relations, ["parent_table", "parent_column"])
-               .select("table_name", "column_name", "k").distinct())
-    return (counts.where(F.col("kind") == "fk")
-            .join(parents, ["table_name", "column_name", "k"], "left_anti"))
+def parent_keys(src: dict[str, DataFrame]) -> DataFrame:
+    """Existing parent keys, labelled with each child relation that may point at them.
+
+    Parent tables are scanned once each; the six-row relation list is
+    broadcast, as its size is fixed.
+    """
+    parents = _union_all([
+        src["companies"].select(F.lit("companies").alias("parent_table"),
+                                F.lit("company_id").alias("parent_column"),
+                                F.col("company_id").alias("k")),
+        src["credit_cards"].select(F.lit("credit_cards").alias("parent_table"),
+                                   F.lit("id").alias("parent_column"), F.col("id").alias("k")),
+        users_keys(src["european_users"], src["american_users"]).select(
+            F.lit("users").alias("parent_table"), F.lit("id").alias("parent_column"),
+            F.col("id").alias("k")),
+        src["products"].select(F.lit("products").alias("parent_table"),
+                               F.lit("id").alias("parent_column"), F.col("id").alias("k")),
+    ]).where(F.col("k").isNotNull())
+    relations = F.broadcast(_relations(src["transactions"].sparkSession))
+    return (parents.join(relations, ["parent_table", "parent_column"])
+            .select("table_name", "column_name", "k").distinct()
+            .withColumn("has_parent", F.lit(True)))
+
+
+def classified_keys(src: dict[str, DataFrame], kinds=("pk", "fk"),
+                    with_card_changes: bool = True) -> DataFrame:
+    """Rows per key value with ``violation``: 'duplicate', 'null', 'orphan' or null.
+
+    One aggregate over all key values, grouped on exactly the join keys, so the
+    left join with the parent keys reuses its partitioning: the transactions
+    are scanned and shuffled once for every check together.
+    """
+    counts = (key_values(src, kinds, with_card_changes)
+              .groupBy("table_name", "column_name", "k")
+              .agg(F.max((F.col("kind") == "pk").cast("int")).alias("is_pk"),
+                   F.count(F.lit(1)).alias("occurrences")))
+    if "fk" in kinds:
+        counts = counts.join(parent_keys(src), ["table_name", "column_name", "k"], "left")
+    else:
+        counts = counts.withColumn("has_parent", F.lit(None).cast("boolean"))
+    pk = F.col("is_pk") == 1
+    violation = (F.when(pk & F.col("k").isNull(), F.lit("null"))
+                 .when(pk & (F.col("occurrences") > 1), F.lit("duplicate"))
+                 .when(~pk & F.col("has_parent").isNull(), F.lit("orphan")))
+    return counts.withColumn("violation", violation)
 
 
 def duplicate_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Key values found on two or more rows, per keyed table."""
-    counts = key_counts(src, with_card_changes=False)
-    return (counts.where((F.col("kind") == "pk") & F.col("k").isNotNull()
-                         & (F.col("occurrences") > 1))
+    return (classified_keys(src, kinds=("pk",)).where(F.col("violation") == "duplicate")
             .select("table_name", F.col("k").alias("key_value"), "occurrences"))
 
 
@@ -121,31 +152,25 @@ def null_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Rows without a key, per keyed table (a row even when 0)."""
     spark = src["transactions"].sparkSession
     tables = spark.createDataFrame([(t,) for t in PRIMARY_KEYS], "table_name string")
-    nulls = (key_counts(src, with_card_changes=False)
-             .where((F.col("kind") == "pk") & F.col("k").isNull())
-             .select("table_name", F.col("occurrences").alias("n")))
+    nulls = (key_values(src, kinds=("pk",)).where(F.col("k").isNull())
+             .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")))
     return (tables.join(nulls, "table_name", "left")
             .select("table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("null_key_rows")))
 
 
 def orphan_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Foreign values pointing to no parent, per relation; a null value once."""
-    return (_orphans(key_counts(src))
+    return (classified_keys(src, kinds=("fk",)).where(F.col("violation") == "orphan")
             .select(F.concat_ws(".", "table_name", "column_name").alias("relation"),
                     F.col("k").alias("key_value")))
 
 
 def audit_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Every primary- and foreign-key violation, one row each."""
-    counts = key_counts(src, with_card_changes=False)
-    pk = counts.where(F.col("kind") == "pk")
-    duplicates = pk.where(F.col("k").isNotNull() & (F.col("occurrences") > 1)) \
-        .withColumn("kind", F.lit("duplicate"))
-    nulls = pk.where(F.col("k").isNull()).withColumn("kind", F.lit("null"))
-    orphans = _orphans(counts).withColumn("kind", F.lit("orphan"))
-    cols = ["table_name", "column_name", "kind", F.col("k").alias("key_value"), "occurrences"]
-    return duplicates.select(*cols).unionByName(nulls.select(*cols)) \
-        .unionByName(orphans.select(*cols))
+    return (classified_keys(src, with_card_changes=False)
+            .where(F.col("violation").isNotNull())
+            .select("table_name", "column_name", F.col("violation").alias("kind"),
+                    F.col("k").alias("key_value"), "occurrences"))
 
 
 def add_missing_parents(updates: DataFrame, cards: DataFrame, companies: DataFrame) -> DataFrame:
