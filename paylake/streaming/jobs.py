@@ -9,8 +9,8 @@ the job restarts.
 
 Lateness: the aggregating jobs keep per-key state without a watermark (the
 keys are days, merchants or hours, bounded by the calendar and the merchant
-list) or with a lateness allowance of many weeks, so rows arriving weeks
-late still count in their own day or hour.
+list), so rows arriving weeks or months late still count in their own day or
+hour.
 """
 
 from __future__ import annotations
@@ -98,11 +98,19 @@ def stream_merchant_totals(spark: SparkSession, base: str, store: TableStore,
 
 
 def stream_hourly_volume(spark: SparkSession, base: str, store: TableStore,
-                         allowed_lateness: str = "120 days", layer: str = "stream") -> DataFrame:
-    """Rows and amount per event-time hour, with a lateness allowance of months."""
+                         allowed_lateness: str | None = None,
+                         layer: str = "stream") -> DataFrame:
+    """Rows and amount per event-time hour; late rows count in their own hour.
+
+    By default there is no watermark: the state is one row per hour (under
+    9,000 a year), so every late row, however late, updates its hour.  Pass
+    ``allowed_lateness`` (for example ``"90 days"``) to bound the state
+    instead; rows later than that are then dropped by Spark.
+    """
     p = payments(read_stream(spark, base, "transactions")).where(F.col("ts").isNotNull())
-    hourly = (p.withWatermark("ts", allowed_lateness)
-              .groupBy(F.window("ts", "1 hour").alias("w"))
+    if allowed_lateness:
+        p = p.withWatermark("ts", allowed_lateness)
+    hourly = (p.groupBy(F.window("ts", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("transactions"),
                    F.sum("amt").cast(TOTAL).alias("total_amount"))
               .select(F.col("w.start").alias("window_start"), "transactions", "total_amount"))
