@@ -175,12 +175,26 @@ def stream_quarantine_invalid_transactions(spark: SparkSession, base: str, store
 def _changes_batch(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> None:
     if not _once(store, layer, "transactions", batch_id):
         return
+    changes_now = changes.distinct_changes(batch)
+    # The log arrives in (received_at, change_id) order, so a change at or before
+    # the last one applied is a repeat delivery and is skipped.
+    if store.exists(layer, "applied_through"):
+        last = store.read(layer, "applied_through").first()
+        if last is not None and last.received_at is not None:
+            after = (F.col("received_at") > F.lit(last.received_at)) | (
+                (F.col("received_at") == F.lit(last.received_at))
+                & (F.col("change_id") > F.lit(last.change_id)))
+            changes_now = changes_now.where(after)
     current = store.read(layer, "transactions")
-    merged = changes.fold_changes(current, changes.distinct_changes(batch))
+    merged = changes.fold_changes(current, changes_now)
+    through = changes_now.agg(F.max_by("received_at", changes.change_order()).alias("received_at"),
+                              F.max_by("change_id", changes.change_order()).alias("change_id"))
     entries = [store.stage(layer, "transactions", merged)]
+    if changes_now.limit(1).count() > 0:
+        entries.append(store.stage(layer, "applied_through", through))
     # Inserts naming unknown cards or merchants get key-only parent rows first.
     cards_t, companies_t = store.read(layer, "credit_cards"), store.read(layer, "companies")
-    missing = quality.add_missing_parents(batch, cards_t, companies_t)
+    missing = quality.add_missing_parents(changes_now, cards_t, companies_t)
     new_cards = quality.key_only_rows(missing.where(F.col("table_name") == "credit_cards"),
                                       cards_t, "id")
     new_companies = quality.key_only_rows(missing.where(F.col("table_name") == "companies"),

@@ -69,3 +69,33 @@ def test_resumed_stream_equals_batch(spark, landing, job, batch):
         want = spark_rows(batch(spark, whole))
     assert diff(got, want) == ""
     assert diff(again, want) == ""
+
+
+def test_change_log_streamed_in_batches(spark, small):
+    """The log split in arrival order over three files, one micro-batch each."""
+    import pyarrow.compute as pc
+    folder = tempfile.mkdtemp(prefix="paylake-changes-")
+    for name in ("transactions", "companies", "credit_cards", "card_changes", "european_users",
+                 "american_users", "products"):
+        shutil.copy(f"{small}/{name}.parquet", f"{folder}/{name}.parquet")
+    log = pq.read_table(f"{small}/transaction_updates.parquet")
+    order = pc.sort_indices(log, sort_keys=[("received_at", "ascending"),
+                                            ("change_id", "ascending")])
+    log = log.take(order)
+    os.makedirs(f"{folder}/transaction_updates.parquet")
+    step = -(-log.num_rows // 3)
+    for i in range(3):
+        part = log.slice(i * step, step)
+        if i == 2:  # a change delivered again in a later file
+            part = pa_concat(part, log.slice(0, 1))
+        pq.write_table(part, f"{folder}/transaction_updates.parquet/part-{i:03d}.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="paylake-stream-"))
+    got = spark_rows(streams.stream_apply_transaction_changes(spark, folder, store,
+                                                              files_per_batch=1))
+    want = spark_rows(runs.apply_transaction_changes(spark, small))
+    assert diff(got, want) == ""
+
+
+def pa_concat(a, b):
+    import pyarrow as pa
+    return pa.concat_tables([a, b])
