@@ -65,6 +65,7 @@ def csv_load(spark: SparkSession, path: str, schema: StructType, sep: str = ",")
             .option("header", True).option("sep", sep)
             .option("quote", '"').option("escape", '"')
             .option("mode", "PERMISSIVE").option("enforceSchema", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
