@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, products, sales
+from ..operators import changes, cleaning, products, quality, sales
 from ..operators.common import payments
 from .store import TableStore
 
@@ -84,3 +84,64 @@ def refresh_daily_sales(spark: SparkSession, raw_with_position: DataFrame, updat
     kept = stored.join(touched, "sales_date", "left_anti")
     store.write(layer, "daily_sales", kept.unionByName(recomputed))
     return store.read(layer, "daily_sales")
+
+
+def apply_change_batch(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> bool:
+    """Fold one batch of the change log into the stored transactions, exactly once.
+
+    The layer must hold ``transactions``, ``credit_cards`` and ``companies``.
+    Changes at or before the last one applied are repeat deliveries and are
+    skipped (the log arrives in (received_at, change_id) order); a batch id
+    already recorded is skipped whole.  Inserts naming unknown cards or
+    merchants add key-only parent rows, and updates or deletes that find no
+    row are reported in ``ignored_changes``.  Everything is published in one
+    manifest, so a stop part way leaves the previous state.
+    """
+    if store.marker_value(layer, "_batch_transactions") >= batch_id:
+        return False
+    changes_now = changes.distinct_changes(batch)
+    if store.exists(layer, "applied_through"):
+        last = store.read(layer, "applied_through").first()
+        if last is not None and last.received_at is not None:
+            after = (F.col("received_at") > F.lit(last.received_at)) | (
+                (F.col("received_at") == F.lit(last.received_at))
+                & (F.col("change_id") > F.lit(last.change_id)))
+            changes_now = changes_now.where(after)
+    current = store.read(layer, "transactions")
+    entries = [store.stage(layer, "transactions", changes.fold_changes(current, changes_now)),
+               store.appended(layer, "ignored_changes",
+                              changes.ignored_changes(current, changes_now))]
+    through = changes_now.agg(
+        F.max_by("received_at", changes.change_order()).alias("received_at"),
+        F.max_by("change_id", changes.change_order()).alias("change_id"))
+    if changes_now.limit(1).count() > 0:
+        entries.append(store.stage(layer, "applied_through", through))
+    cards_t, companies_t = store.read(layer, "credit_cards"), store.read(layer, "companies")
+    missing = quality.add_missing_parents(changes_now, cards_t, companies_t)
+    entries.append(store.appended(layer, "credit_cards", quality.key_only_rows(
+        missing.where(F.col("table_name") == "credit_cards"), cards_t, "id")))
+    entries.append(store.appended(layer, "companies", quality.key_only_rows(
+        missing.where(F.col("table_name") == "companies"), companies_t, "company_id")))
+    store.publish(layer, entries + [store.marker("_batch_transactions", batch_id)])
+    return True
+
+
+def ensure_change_targets(store: TableStore, layer: str, raw_with_position: DataFrame,
+                          cards: DataFrame, companies: DataFrame) -> None:
+    """Publish the start tables for change merging once: last delivered row per id."""
+    if store.exists(layer, "transactions"):
+        return
+    store.publish(layer, [
+        store.stage(layer, "transactions",
+                    cleaning.deduplicate_transactions(raw_with_position)),
+        store.stage(layer, "credit_cards", cards),
+        store.stage(layer, "companies", companies)])
+
+
+def apply_transaction_changes_job(store: TableStore, raw_with_position: DataFrame,
+                                  updates: DataFrame, cards: DataFrame, companies: DataFrame,
+                                  layer: str = "silver") -> DataFrame:
+    """Merge the whole change log into the stored transactions; reruns change nothing."""
+    ensure_change_targets(store, layer, raw_with_position, cards, companies)
+    apply_change_batch(store, layer, updates, batch_id=0)
+    return store.read(layer, "transactions")

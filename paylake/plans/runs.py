@@ -31,6 +31,13 @@ def _store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, run_dir(spark, name))
 
 
+def _written(spark: SparkSession, layer: str, name: str, df: DataFrame, **kwargs) -> DataFrame:
+    """Store ``df`` as a published table and return the stored rows."""
+    store = _store(spark, name)
+    store.write(layer, name, df, **kwargs)
+    return store.read(layer, name)
+
+
 # -- loading and layers -------------------------------------------------------------
 
 def load_bronze_tables(spark, base):
@@ -89,44 +96,57 @@ def export_product_ranking(spark, base):
 # -- cleaning -----------------------------------------------------------------------
 
 def clean_transactions(spark, base):
-    return cleaning.clean_transactions(_tx(spark, base))
+    return _written(spark, "silver", "transactions_clean",
+                    cleaning.clean_transactions(_tx(spark, base)))
 
 
 def clean_products(spark, base):
-    return cleaning.clean_products(read_raw(spark, base, "products"))
+    return _written(spark, "silver", "products_clean",
+                    cleaning.clean_products(read_raw(spark, base, "products")))
 
 
 def combine_users(spark, base):
-    return cleaning.combine_users({"european": read_raw(spark, base, "european_users"),
-                                   "american": read_raw(spark, base, "american_users")})
+    users = cleaning.combine_users({"european": read_raw(spark, base, "european_users"),
+                                    "american": read_raw(spark, base, "american_users")})
+    return _written(spark, "silver", "users_combined", users)
 
 
 def clean_companies(spark, base):
-    return cleaning.clean_companies(read_raw(spark, base, "companies"))
+    return _written(spark, "silver", "companies_clean",
+                    cleaning.clean_companies(read_raw(spark, base, "companies")))
 
 
 def clean_cards(spark, base):
-    return cleaning.clean_cards(read_raw(spark, base, "credit_cards"))
+    return _written(spark, "silver", "credit_cards_clean",
+                    cleaning.clean_cards(read_raw(spark, base, "credit_cards")))
 
 
 def transaction_product_bridge(spark, base):
-    return cleaning.transaction_product_bridge(_tx(spark, base))
+    return _written(spark, "silver", "transaction_products",
+                    cleaning.transaction_product_bridge(_tx(spark, base)))
 
 
 def flatten_transactions(spark, base):
-    return cleaning.flatten_transactions(_tx(spark, base), read_raw(spark, base, "products"))
+    return _written(spark, "gold", "transactions_flat", cleaning.flatten_transactions(
+        _tx(spark, base), read_raw(spark, base, "products")))
 
 
 def redate_transactions(spark, base):
-    return cleaning.redate_transactions(cleaning.clean_transactions(_tx(spark, base)))
+    return _written(spark, "silver", "transactions_recent", cleaning.redate_transactions(
+        cleaning.clean_transactions(_tx(spark, base))))
 
 
 def deduplicate_transactions(spark, base):
-    return cleaning.deduplicate_transactions(_tx(spark, base, with_position=True))
+    return _written(spark, "silver", "transactions_dedup",
+                    cleaning.deduplicate_transactions(_tx(spark, base, with_position=True)))
 
 
 def quarantine_invalid_transactions(spark, base):
-    return cleaning.quarantine_invalid_transactions(_tx(spark, base))
+    store = _store(spark, "quarantine")
+    valid, invalid = cleaning.split_invalid(_tx(spark, base))
+    store.publish("silver", [store.stage("silver", "transactions_valid", valid),
+                             store.stage("silver", "transactions_quarantine", invalid)])
+    return store.read("silver", "transactions_quarantine").select("id", "reasons")
 
 
 # -- quality ------------------------------------------------------------------------
@@ -160,23 +180,37 @@ def shared_iban_cards(spark, base):
 # -- row changes --------------------------------------------------------------------
 
 def apply_transaction_changes(spark, base):
-    return changes.apply_transaction_changes(_tx(spark, base, with_position=True),
-                                             read_raw(spark, base, "transaction_updates"))
+    return maintenance.apply_transaction_changes_job(
+        _store(spark, "changes"), _tx(spark, base, with_position=True),
+        read_raw(spark, base, "transaction_updates"), read_raw(spark, base, "credit_cards"),
+        read_raw(spark, base, "companies"))
 
 
 def apply_card_corrections(spark, base):
-    corrected, _ = cards.apply_card_corrections(read_raw(spark, base, "credit_cards"),
-                                                read_raw(spark, base, "card_changes"))
-    return corrected
+    corrected, unknown = cards.apply_card_corrections(read_raw(spark, base, "credit_cards"),
+                                                      read_raw(spark, base, "card_changes"))
+    store = _store(spark, "card-corrections")
+    store.publish("silver", [store.stage("silver", "credit_cards", corrected),
+                             store.stage("silver", "card_changes_unknown_card", unknown)])
+    return store.read("silver", "credit_cards")
 
 
 def drop_card_pan(spark, base):
-    return cards.drop_card_pan(read_raw(spark, base, "credit_cards"))
+    store = _store(spark, "drop-pan")
+    store.write("silver", "credit_cards", read_raw(spark, base, "credit_cards"))
+    store.write("silver", "credit_cards", cards.drop_card_pan(store.read("silver", "credit_cards")))
+    return store.read("silver", "credit_cards")
 
 
 def delete_transactions(spark, base):
-    updates = read_raw(spark, base, "transaction_updates")
-    return changes.delete_transactions(_tx(spark, base), changes.delete_ids_from_log(updates))
+    store = _store(spark, "delete")
+    store.write("silver", "transactions", _tx(spark, base))
+    ids = changes.delete_ids_from_log(read_raw(spark, base, "transaction_updates"))
+    # The new version is written beside the old one, which readers keep using
+    # until the manifest names the new folder.
+    store.write("silver", "transactions",
+                changes.delete_transactions(store.read("silver", "transactions"), ids))
+    return store.read("silver", "transactions")
 
 
 def transaction_lookup(spark, base, ids=None):
@@ -274,7 +308,7 @@ def unusual_amounts(spark, base):
 # -- card reports -------------------------------------------------------------------
 
 def card_status(spark, base):
-    return cards.card_status(_tx(spark, base))
+    return _written(spark, "gold", "credit_card_status", cards.card_status(_tx(spark, base)))
 
 
 def active_card_count(spark, base):
@@ -334,7 +368,8 @@ def product_transaction_counts(spark, base):
 
 
 def product_sales_ranking(spark, base):
-    return products.product_sales_ranking(*_tx_products(spark, base))
+    return _written(spark, "gold", "product_sales_ranking",
+                    products.product_sales_ranking(*_tx_products(spark, base)))
 
 
 def tax_inclusive_prices(spark, base):
@@ -358,7 +393,7 @@ def product_pair_counts(spark, base):
 # -- sales --------------------------------------------------------------------------
 
 def daily_sales(spark, base):
-    return sales.daily_sales(_tx(spark, base))
+    return _written(spark, "gold", "daily_sales", sales.daily_sales(_tx(spark, base)))
 
 
 def daily_sales_change(spark, base):

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL
-from ..operators import cards, changes, cleaning, quality
+from ..operators import cards, cleaning
 from ..operators.common import payments
+from ..plans import maintenance
 from ..plans.store import TableStore
 from ..sources.raw import POSITION, read_raw, table_path
 from ..sources.schemas import RAW_SCHEMAS, TRANSACTION_COLUMNS
@@ -172,38 +173,6 @@ def stream_quarantine_invalid_transactions(spark: SparkSession, base: str, store
 
 # -- change log -----------------------------------------------------------------------
 
-def _changes_batch(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> None:
-    if not _once(store, layer, "transactions", batch_id):
-        return
-    changes_now = changes.distinct_changes(batch)
-    # The log arrives in (received_at, change_id) order, so a change at or before
-    # the last one applied is a repeat delivery and is skipped.
-    if store.exists(layer, "applied_through"):
-        last = store.read(layer, "applied_through").first()
-        if last is not None and last.received_at is not None:
-            after = (F.col("received_at") > F.lit(last.received_at)) | (
-                (F.col("received_at") == F.lit(last.received_at))
-                & (F.col("change_id") > F.lit(last.change_id)))
-            changes_now = changes_now.where(after)
-    current = store.read(layer, "transactions")
-    merged = changes.fold_changes(current, changes_now)
-    through = changes_now.agg(F.max_by("received_at", changes.change_order()).alias("received_at"),
-                              F.max_by("change_id", changes.change_order()).alias("change_id"))
-    entries = [store.stage(layer, "transactions", merged)]
-    if changes_now.limit(1).count() > 0:
-        entries.append(store.stage(layer, "applied_through", through))
-    # Inserts naming unknown cards or merchants get key-only parent rows first.
-    cards_t, companies_t = store.read(layer, "credit_cards"), store.read(layer, "companies")
-    missing = quality.add_missing_parents(changes_now, cards_t, companies_t)
-    new_cards = quality.key_only_rows(missing.where(F.col("table_name") == "credit_cards"),
-                                      cards_t, "id")
-    new_companies = quality.key_only_rows(missing.where(F.col("table_name") == "companies"),
-                                          companies_t, "company_id")
-    entries.append(store.appended(layer, "credit_cards", new_cards))
-    entries.append(store.appended(layer, "companies", new_companies))
-    store.publish(layer, entries + [store.marker("_batch_transactions", batch_id)])
-
-
 def stream_apply_transaction_changes(spark: SparkSession, base: str, store: TableStore,
                                      files_per_batch: int | None = None,
                                      layer: str = "stream") -> DataFrame:
@@ -212,13 +181,10 @@ def stream_apply_transaction_changes(spark: SparkSession, base: str, store: Tabl
     The table starts as the last delivered row per id; every micro-batch of
     changes is folded in (see :func:`changes.fold_changes`).
     """
-    if not store.exists(layer, "transactions"):
-        start = cleaning.deduplicate_transactions(
-            read_raw(spark, base, "transactions", with_position=True))
-        store.publish(layer, [
-            store.stage(layer, "transactions", start),
-            store.stage(layer, "credit_cards", read_raw(spark, base, "credit_cards")),
-            store.stage(layer, "companies", read_raw(spark, base, "companies"))])
+    maintenance.ensure_change_targets(
+        store, layer, read_raw(spark, base, "transactions", with_position=True),
+        read_raw(spark, base, "credit_cards"), read_raw(spark, base, "companies"))
     src = read_stream(spark, base, "transaction_updates", files_per_batch)
-    _run(src, store, "transaction_changes", lambda b, i: _changes_batch(store, layer, b, i))
+    _run(src, store, "transaction_changes",
+         lambda b, i: maintenance.apply_change_batch(store, layer, b, i))
     return store.read(layer, "transactions").select(*TRANSACTION_COLUMNS)

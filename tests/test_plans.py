@@ -32,7 +32,9 @@ def test_no_python_in_plan(spark, small, name):
 
 
 def test_card_status_limits_groups_before_shuffle(spark, small):
-    text = plan(runs.card_status(spark, small))
+    from paylake.operators import cards
+    from paylake.sources.raw import read_raw
+    text = plan(cards.card_status(read_raw(spark, small, "transactions")))
     assert "WindowGroupLimit" in text
 
 
@@ -53,6 +55,13 @@ def test_projection_prunes_columns(spark, small):
     assert "ReadSchema: struct<timestamp:string>" in plan(df)
 
 
+def test_audit_scans_transactions_once(spark, small):
+    df = runs.audit_keys(spark, small)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("transactions.parquet") == 1
+
+
 def test_merchant_totals_combine_before_shuffle(spark, small):
     text = plan(runs.marketing_tiers(spark, small))
     assert text.count("HashAggregate") >= 2
