@@ -81,10 +81,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64,
         nxt = _small_star(_large_star(e))
         if (i + 1) % checkpoint_every == 0:
             nxt = nxt.checkpoint()
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
-            break
+        # One job: the edge sets agree when no edge is in only one of them.
+        changed = (nxt.withColumn("_new", F.lit(True))
+                   .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()))
         e = nxt
+        if changed.isEmpty():
+            break
     else:
         raise RuntimeError("connected components did not converge")
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))) \

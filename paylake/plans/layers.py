@@ -116,14 +116,16 @@ def write_partitioned_fact(store: TableStore, clean: DataFrame, layer: str = "go
                            name: str = "fact_transactions") -> dict:
     """Write the fact table partitioned by day, rows clustered by merchant.
 
-    A range shuffle on (day, merchant) gives each task a contiguous slice, so
-    each day's folder holds few files and each file's row groups cover a
-    narrow range of merchants that Parquet statistics can skip.  Rows without
-    a time land in the null-day partition.
+    A range shuffle on (day, merchant, time, id) gives each task a contiguous
+    slice, so each day's folder holds few files and each file's row groups
+    cover a narrow range of merchants that Parquet statistics can skip.  Time
+    and id are part of the range key so that one merchant holding a large
+    share of a day is still split over several tasks.  Rows without a time
+    land in the null-day partition.
     """
     fact = cleaning.with_tx_date(clean)
     return store.stage(layer, name, fact, partition_by=["tx_date"],
-                       repartition_by=["tx_date", "company_id"],
+                       repartition_by=["tx_date", "company_id", "timestamp", "transaction_id"],
                        sort_within=["tx_date", "company_id", "timestamp"])
 
 

@@ -24,6 +24,24 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Starting points for a large cluster (about a thousand executors, tens of
+#: terabytes per job): many shuffle partitions that adaptive execution
+#: coalesces to ~256 MB, scan splits of 256 MB, broadcasts only under 64 MB of
+#: measured size, and skewed shuffle partitions split from 512 MB on.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "paylake",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
