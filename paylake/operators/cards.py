@@ -181,6 +181,26 @@ def card_trailing_30d_spend(tx: DataFrame, days: int = 30) -> DataFrame:
         F.col("count_30d").cast("bigint").alias("count_30d"))
 
 
+def card_blocking_moments(tx: DataFrame, min_declines: int = 3) -> DataFrame:
+    """Cards that look blocked: only declines since their last approved payment.
+
+    Per card, the last approved time; then the declined attempts after it.
+    A card is listed when at least ``min_declines`` declines follow and no
+    approval does: ``blocked_since`` is the first of those declines.  Both
+    steps are per-card aggregates, so a busy card is combined map-side.
+    """
+    p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
+    last_ok = p.groupBy("card_id").agg(
+        F.max(F.when(F.col("approved"), F.col("ts"))).alias("last_approved"))
+    after = (p.join(last_ok, "card_id")
+             .where(F.col("last_approved").isNull() | (F.col("ts") > F.col("last_approved"))))
+    blocked = after.groupBy("card_id", "last_approved").agg(
+        F.min(F.when(F.col("is_declined"), F.col("ts"))).alias("blocked_since"),
+        F.count(F.when(F.col("is_declined"), 1)).alias("declined_after"))
+    return blocked.where(F.col("declined_after") >= min_declines) \
+        .select("card_id", "last_approved", "blocked_since", "declined_after")
+
+
 # -- corrections -------------------------------------------------------------------
 
 def apply_card_corrections(cards: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

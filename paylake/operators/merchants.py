@@ -214,3 +214,21 @@ def unusual_amounts(tx: DataFrame) -> DataFrame:
     return joined.where(above).select(
         "id", "company_id", F.col("amt").cast(MONEY).alias("amount"),
         "merchant_mean", "merchant_stddev")
+
+
+def merchant_price_levels(tx: DataFrame, co: DataFrame) -> DataFrame:
+    """Approved volume and mean ticket per merchant price position and category.
+
+    Approved totals are reduced per merchant first, then joined to the
+    merchant table and combined per (price position, category).
+    """
+    per_merchant = merchant_totals(tx, approved_only=True)
+    merchants = distinct_companies(co).select("company_id", "merchant_price_position",
+                                              "merchant_category")
+    return (per_merchant.join(merchants, "company_id")
+            .groupBy("merchant_price_position", "merchant_category")
+            .agg(F.count(F.lit(1)).alias("merchants"), F.sum("n").alias("transactions"),
+                 F.sum("total").alias("total"))
+            .select("merchant_price_position", "merchant_category", "merchants", "transactions",
+                    F.col("total").cast(TOTAL).alias("approved_amount"),
+                    mean_half_up("total", "transactions").alias("avg_ticket")))

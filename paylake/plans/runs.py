@@ -301,6 +301,10 @@ def decline_reasons_by_merchant(spark, base):
     return merchants.decline_reasons_by_merchant(_tx(spark, base))
 
 
+def merchant_price_levels(spark, base):
+    return merchants.merchant_price_levels(*_tx_co(spark, base))
+
+
 def unusual_amounts(spark, base):
     return merchants.unusual_amounts(_tx(spark, base))
 
@@ -319,6 +323,10 @@ def linked_account_groups(spark, base):
     return cards.linked_account_groups(read_raw(spark, base, "credit_cards"), _tx(spark, base))
 
 
+def card_blocking_moments(spark, base):
+    return cards.card_blocking_moments(_tx(spark, base))
+
+
 def card_sessions(spark, base):
     return cards.card_sessions(_tx(spark, base))
 
