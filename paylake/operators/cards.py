@@ -120,31 +120,42 @@ def linked_account_groups(cards: DataFrame, tx: DataFrame) -> DataFrame:
 
 # -- time-ordered card activity -----------------------------------------------------
 
+def session_starts(rows: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
+    """Add ``start_ts``: the row's time when more than the gap separates it from
+    the previous row of its key, else null.
+
+    Rows are grouped in gap-wide time buckets per key.  The previous row is the
+    previous one in the same bucket or, for a bucket's first row, the last row
+    of the bucket before; anything older is more than a gap away.  So a task
+    holds one bucket of one key, and only the per-bucket latest times move
+    again, one row per key and bucket.
+    """
+    width = gap_minutes * 60 * 1_000_000
+    bucketed = rows.withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
+    w = Window.partitionBy(key, "_b").orderBy(ts)
+    with_prev = bucketed.withColumn("_prev", F.lag(ts).over(w))
+    last_of_bucket = bucketed.groupBy(key, "_b").agg(F.max(ts).alias("_prev_bucket"))
+    shifted = last_of_bucket.select(F.col(key).alias("_k"), (F.col("_b") + 1).alias("_kb"),
+                                    "_prev_bucket")
+    joined = with_prev.join(shifted, (F.col(key) == F.col("_k")) & (F.col("_b") == F.col("_kb")),
+                            "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket"))
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    starts = F.when(prev.isNull() | (F.col(ts) > prev + gap), F.col(ts))
+    return joined.withColumn("start_ts", starts).drop("_b", "_prev", "_k", "_kb", "_prev_bucket")
+
+
 def card_sessions(tx: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per card, split where more than ``gap_minutes`` pass without a row.
 
-    A row starts a session when no row of its card lies in the ``gap`` before
-    it; each row then belongs to the latest start at or before it.  Both steps
-    are running aggregates per card computed in time buckets, so a very busy
-    card is spread over many tasks.  The export is scanned once: each row
-    yields its own event plus a +1 just after it and a -1 once its gap has
-    passed, and the running sum of those counts the rows in the gap.
+    A row starts a session when the previous row of its card is more than the
+    gap before it; each row then belongs to the latest start at or before it,
+    a running maximum per card computed in day buckets.  Neither step gathers
+    a card's whole history in one task, so a very busy card is spread out.
     """
-    p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
-    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    tick = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
-    event = F.explode(F.array(
-        F.struct(F.col("ts").alias("at"), F.lit(0).alias("delta"), F.lit(True).alias("is_row")),
-        F.struct((F.col("ts") + tick).alias("at"), F.lit(1).alias("delta"),
-                 F.lit(False).alias("is_row")),
-        F.struct((F.col("ts") + gap + tick).alias("at"), F.lit(-1).alias("delta"),
-                 F.lit(False).alias("is_row"))))
-    events = p.select("card_id", "amt", event.alias("e")).select(
-        "card_id", "amt", F.col("e.at").alias("ts"), "e.delta", "e.is_row")
-    recent = keyed_running(events, ["card_id"], "ts", {"recent": "delta"}, "sum",
-                           bucket_seconds=gap_minutes * 60)
-    rows = recent.where("is_row").select(
-        "card_id", "ts", "amt", F.when(F.col("recent") == 0, F.col("ts")).alias("start_ts"))
+    p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull()) \
+        .select("card_id", "ts", "amt")
+    rows = session_starts(p, "card_id", "ts", gap_minutes)
     owned = keyed_running(rows, ["card_id"], "ts", {"session_start": "start_ts"}, "max",
                           bucket_seconds=86400)
     return (owned.groupBy("card_id", "session_start").agg(
