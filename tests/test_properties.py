@@ -175,3 +175,24 @@ def test_forecast_covers_next_days(spark, mid):
     last = runs.daily_sales(spark, mid).agg({"sales_date": "max"}).first()[0]
     assert (rows[0].sales_date - last).days == 1
     assert all(r.forecast_sales >= 0 for r in rows)
+
+
+def test_forecast_holds_out_last_month(spark, data_dir):
+    """Fit on all but the last 30 days; the forecast tracks the held-out days."""
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from paylake.operators import models, sales
+    tx = read_raw(spark, f"{data_dir}/sf0.1", "transactions")
+    history = tx.where(F.col("timestamp") < "2022-12-02")
+    forecast = {r.sales_date: float(r.forecast_sales)
+                for r in models.daily_sales_forecast(history).collect()}
+    actual = {r.sales_date: float(r.total_sales) for r in sales.daily_sales(tx).collect()}
+    days = sorted(d for d in forecast if d in actual)
+    assert len(days) >= 25
+    error = sum(abs(forecast[d] - actual[d]) / actual[d] for d in days) / len(days)
+    last_month = [v for d, v in actual.items() if date(2022, 11, 2) <= d < date(2022, 12, 2)]
+    flat = sum(last_month) / len(last_month)
+    flat_error = sum(abs(flat - actual[d]) / actual[d] for d in days) / len(days)
+    assert error < 0.25 and error <= 1.25 * flat_error
