@@ -4,8 +4,8 @@
   table tagged by ``region``;
 * silver: the cleaning transforms, published together (optionally behind the
   key gate);
-* gold: reporting tables computed with the report transforms from the stored
-  raw layer, so they read Parquet rather than the exports.
+* gold: reporting tables computed from the typed silver tables, so they read
+  compact typed columns and never re-parse text.
 
 Every job replaces its tables on a rerun; nothing is appended.
 """
@@ -16,7 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cards, cleaning, merchants, products, quality, sales
+from ..operators import cleaning, quality
+from . import gold
 from .store import TableStore
 
 BRONZE_TABLES = ("transactions", "companies", "credit_cards", "users", "products")
@@ -81,6 +82,7 @@ def build_silver_layer(spark: SparkSession, src: dict[str, DataFrame],
     """Clean the five silver tables and publish them together."""
     staged = stage_silver(src, store)
     store.publish("silver", staged)
+    store.register_views("silver")
     return _counts(spark, staged, SILVER_TABLES)
 
 
@@ -98,17 +100,18 @@ def publish_with_key_gate(spark: SparkSession, src: dict[str, DataFrame],
     report = store.stage("reports", "silver_key_violations", violations)
     if report["row_count"] == 0:
         store.publish("silver", staged)
+        store.register_views("silver")
     store.publish("reports", [report])
     return spark.read.parquet(report["path"])
 
 
-def gold_frames(spark: SparkSession, src: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    tx = src["transactions"]
+def gold_frames(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    tx = silver["transactions_clean"]
     return {
-        "product_sales_ranking": products.product_sales_ranking(tx, src["products"]),
-        "credit_card_status": cards.card_status(tx),
-        "daily_sales": sales.daily_sales(tx),
-        "transactions_flat": cleaning.flatten_transactions(tx, src["products"]),
+        "product_sales_ranking": gold.product_sales_ranking(tx, silver["products_clean"]),
+        "credit_card_status": gold.card_status(tx),
+        "daily_sales": gold.daily_sales(tx),
+        "transactions_flat": gold.transactions_flat(tx, silver["products_clean"]),
     }
 
 
@@ -131,16 +134,17 @@ def write_partitioned_fact(store: TableStore, clean: DataFrame, layer: str = "go
 
 def build_gold_layer(spark: SparkSession, src: dict[str, DataFrame],
                      store: TableStore) -> DataFrame:
-    """Build silver, then the six gold tables; the marketing table is a view."""
+    """Build silver, then the six gold tables from it; the marketing table is a view."""
     build_silver_layer(spark, src, store)
-    return build_gold_from(spark, src, store)
+    return build_gold_from(spark, store)
 
 
-def build_gold_from(spark: SparkSession, src: dict[str, DataFrame],
-                    store: TableStore) -> DataFrame:
-    staged = [store.stage("gold", n, df) for n, df in gold_frames(spark, src).items()]
-    staged.append(write_partitioned_fact(store, store.read("silver", "transactions_clean")))
-    kpis = create_marketing_view(spark, src)
+def build_gold_from(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The gold tables from the published silver tables."""
+    silver = {name: store.read("silver", name) for name in SILVER_TABLES}
+    staged = [store.stage("gold", n, df) for n, df in gold_frames(silver).items()]
+    staged.append(write_partitioned_fact(store, silver["transactions_clean"]))
+    kpis = create_marketing_view(spark, store)
     # The view has no folder; the manifest records it with its current size.
     staged.append({"table_name": "marketing_kpis", "path": "", "row_count": kpis.count(),
                    "partitioned_by": ""})
@@ -148,11 +152,40 @@ def build_gold_from(spark: SparkSession, src: dict[str, DataFrame],
     return _counts(spark, staged, GOLD_TABLES)
 
 
-def create_marketing_view(spark: SparkSession, src: dict[str, DataFrame],
-                          name: str = "gold_marketing_kpis") -> DataFrame:
-    """The marketing tiers as a named view, re-evaluated on every read."""
-    return merchants.create_view(spark, name, merchants.marketing_tiers(
-        src["transactions"], src["companies"]))
+MARKETING_VIEW_SQL = """
+WITH approved AS (
+    SELECT company_id, count(*) AS n, sum(amount) AS total
+    FROM silver_transactions_clean
+    WHERE declined = 0 AND company_id IS NOT NULL
+    GROUP BY company_id
+),
+merchants AS (
+    SELECT DISTINCT company_id, company_name, phone, country FROM silver_companies_clean
+),
+rounded AS (
+    SELECT a.*, CAST(200 * abs(a.total) + a.n AS DECIMAL(38,0)) DIV CAST(2 * a.n AS DECIMAL(38,0))
+               AS cents
+    FROM approved a
+)
+SELECT r.company_id, m.company_name, m.phone, m.country,
+       CAST(CAST(sign(r.total) * r.cents AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS avg_amount,
+       CASE WHEN r.total > {cut} * r.n THEN 'premium' ELSE 'standard' END AS client_tier
+FROM rounded r JOIN merchants m ON r.company_id = m.company_id
+ORDER BY client_tier, avg_amount DESC, company_id
+"""
+
+
+def create_marketing_view(spark: SparkSession, store: TableStore,
+                          name: str = "gold_marketing_kpis", cut: int = 250) -> DataFrame:
+    """The marketing tiers as a named view over silver, re-evaluated on every read.
+
+    A view defined by SQL text resolves ``silver_*`` names each time it is
+    read, and publishing silver re-points those names, so the view always
+    reads the current silver tables.
+    """
+    store.register_views("silver")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {MARKETING_VIEW_SQL.format(cut=cut)}")
+    return spark.table(name)
 
 
 def refresh_all_layers(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
@@ -176,7 +209,7 @@ def refresh_all_layers(spark: SparkSession, src: dict[str, DataFrame], store: Ta
         _finish_step(store, run_id, "gate", blocked=violations.limit(1).count() > 0)
     blocked = _finished_steps(store, run_id).get("gate", False)
     if not blocked and "gold" not in done:
-        build_gold_from(spark, raw, store)
+        build_gold_from(spark, store)
         _finish_step(store, run_id, "gold")
     frames = [store.counts(layer) for layer in ("bronze", "silver", "gold")]
     out = frames[0]

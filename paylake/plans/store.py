@@ -129,7 +129,12 @@ class TableStore:
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count long")
 
     def register_views(self, layer: str) -> None:
-        """Name every current table of a layer as ``<layer>_<table>`` for SQL."""
+        """Name every current table of a layer as ``<layer>_<table>`` for SQL.
+
+        The names are views defined by SQL text, which Spark resolves on each
+        read; views built on them follow when a publish re-points a name.
+        """
         for name, entry in self.current(layer).items():
-            if entry["path"]:
-                self.read(layer, name).createOrReplaceTempView(f"{layer}_{name}")
+            if entry["path"] and "," not in entry["path"]:
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {layer}_{name} AS "
+                               f"SELECT * FROM parquet.`{entry['path']}`")

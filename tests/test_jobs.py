@@ -109,3 +109,31 @@ def test_stream_skips_applied_batch(spark, small):
     # A retried batch with an id already recorded changes nothing.
     streams._upsert(store, "stream", "daily_sales", ["sales_date"], batch.limit(1), 0)
     assert sorted(store.read("stream", "daily_sales").collect()) == once
+
+
+def test_gold_matches_raw_queries(spark, data_dir):
+    from compare import diff, spark_rows
+    from paylake.plans import runs
+    folder = f"{data_dir}/odd"
+    store = fresh_store(spark)
+    layers.build_gold_layer(spark, load_sources(spark, folder), store)
+    pairs = {"product_sales_ranking": runs.product_sales_ranking,
+             "credit_card_status": runs.card_status, "daily_sales": runs.daily_sales,
+             "transactions_flat": runs.flatten_transactions}
+    for table, query in pairs.items():
+        assert diff(spark_rows(store.read("gold", table)), spark_rows(query(spark, folder))) == ""
+    assert diff(spark_rows(spark.table("gold_marketing_kpis")),
+                spark_rows(runs.marketing_tiers(spark, folder))) == ""
+
+
+def test_marketing_view_follows_silver(spark, small):
+    from pyspark.sql import functions as F
+    store = fresh_store(spark)
+    src = load_sources(spark, small)
+    layers.build_gold_layer(spark, src, store)
+    before = spark.table("gold_marketing_kpis").count()
+    # Republish silver with one merchant's rows removed; the view follows.
+    gone = spark.table("gold_marketing_kpis").first().company_id
+    layers.build_silver_layer(spark, dict(src, transactions=src["transactions"].where(
+        F.col("business_id") != gone)), store)
+    assert spark.table("gold_marketing_kpis").count() == before - 1
