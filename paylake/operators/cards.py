@@ -150,14 +150,14 @@ def card_sessions(tx: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A row starts a session when the previous row of its card is more than the
     gap before it; each row then belongs to the latest start at or before it,
-    a running maximum per card computed in day buckets.  Neither step gathers
+    a running maximum per card computed in hour buckets.  Neither step gathers
     a card's whole history in one task, so a very busy card is spread out.
     """
     p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull()) \
         .select("card_id", "ts", "amt")
     rows = session_starts(p, "card_id", "ts", gap_minutes)
     owned = keyed_running(rows, ["card_id"], "ts", {"session_start": "start_ts"}, "max",
-                          bucket_seconds=86400)
+                          bucket_seconds=3600)
     return (owned.groupBy("card_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("transactions"),
@@ -169,7 +169,7 @@ def card_trailing_30d_spend(tx: DataFrame, days: int = 30) -> DataFrame:
     """Each row with its card's total and count over (t - days, t].
 
     Every row adds its amount at t and removes it at t + days; the trailing
-    total is the running sum of these events, computed per card in day
+    total is the running sum of these events, computed per card in hour
     buckets so no single task holds a busy card's whole history.  The export
     is scanned once and each row yields both events.
     """
@@ -185,7 +185,7 @@ def card_trailing_30d_spend(tx: DataFrame, days: int = 30) -> DataFrame:
         "e.d_amt", "e.d_n", "e.is_row")
     run = keyed_running(events, ["card_id"], "ts",
                         {"spend_30d": "d_amt", "count_30d": "d_n"}, "sum",
-                        bucket_seconds=86400)
+                        bucket_seconds=3600)
     return run.where("is_row").select(
         "id", "card_id", F.col("ts").alias("timestamp"), F.col("amt").cast(MONEY).alias("amount"),
         F.col("spend_30d").cast(TOTAL).alias("spend_30d"),
