@@ -15,11 +15,13 @@ hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.money import TOTAL
-from ..operators import cards, cleaning
+from ..operators import cleaning
 from ..operators.common import payments
 from ..plans import maintenance
 from ..plans.store import TableStore
@@ -122,34 +124,77 @@ def stream_hourly_volume(spark: SparkSession, base: str, store: TableStore,
 
 # -- card status ----------------------------------------------------------------------
 
-def _status_batch(store: TableStore, layer: str, batch: DataFrame, batch_id: int,
-                  last_n: int) -> None:
-    if not _once(store, layer, "card_latest", batch_id):
+#: Stands for the group of rows without a card; a card id never holds a NUL.
+_NO_CARD = "\u0000"
+LATEST_STATE = "ts timestamp, id string, declined string"
+_STATE_SCHEMA = ", ".join(f"{f}{i} {t}" for i in (1, 2, 3)
+                          for f, t in (("ts", "timestamp"), ("id", "string"),
+                                       ("declined", "string")))
+_STATUS_SCHEMA = "card_id string, card_status string, n long"
+
+
+def _newest_first(row):
+    ts, ident, declined = row
+    # Valid time descending (missing last), id descending, flag text descending (missing last).
+    return (ts is not None, ts or 0, ident or "", declined is not None, declined or "")
+
+
+def _update_card(key, frames, state):
+    """Keep a card's latest three rows in state and emit its current status."""
+    rows = []
+    if state.exists:
+        old = state.get
+        rows = [(old[i * 3], old[i * 3 + 1], old[i * 3 + 2]) for i in range(3)
+                if old[i * 3 + 1] is not None]
+    for pdf in frames:
+        ts = pdf["ts"].astype(object).where(pdf["ts"].notna(), None)
+        rows.extend(zip((None if t is None else t.to_pydatetime() for t in ts),
+                        pdf["id"], pdf["declined"].astype(object).where(pdf["declined"].notna(),
+                                                                        None)))
+        rows = sorted(rows, key=_newest_first, reverse=True)[:3]
+    flat = []
+    for i in range(3):
+        flat.extend(rows[i] if i < len(rows) else (None, None, None))
+    state.update(tuple(flat))
+    declined = sum(1 for r in rows if r[2] is not None and r[2].strip() == "1")
+    status = "inactive" if len(rows) == 3 and declined == 3 else "active"
+    card = None if key[0] == _NO_CARD else key[0]
+    yield pd.DataFrame({"card_id": [card], "card_status": [status], "n": [len(rows)]})
+
+
+def _append_status(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> None:
+    if not _once(store, layer, "card_status_changes", batch_id):
         return
-    rows = payments(batch).select("card_id", "ts", "id", "declined", "is_declined")
-    if store.exists(layer, "card_latest"):
-        rows = store.read(layer, "card_latest").unionByName(rows)
-    w = Window.partitionBy("card_id").orderBy(*cards.latest_rows_order())
-    latest = rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= last_n).drop("rn")
-    entry = store.stage(layer, "card_latest", latest)
-    store.publish(layer, [entry, store.marker("_batch_card_latest", batch_id)])
+    changes_now = batch.select("card_id", "card_status", F.lit(batch_id).alias("batch_id"))
+    store.publish(layer, [store.appended(layer, "card_status_changes", changes_now),
+                          store.marker("_batch_card_status_changes", batch_id)])
 
 
-def stream_card_status(spark: SparkSession, base: str, store: TableStore, last_n: int = 3,
+def stream_card_status(spark: SparkSession, base: str, store: TableStore,
                        layer: str = "stream") -> DataFrame:
-    """Card status kept current: the state is each card's latest ``last_n`` rows.
+    """Card status kept current with per-card state in the streaming state store.
 
-    A late row enters the state only if it ranks among the card's latest rows,
-    so it changes the status exactly when it should.
+    Each card's state is its latest three rows (time, id, flag text); a
+    micro-batch updates only the cards it touches, and a late row changes the
+    status only if it ranks among the card's latest three.  Every batch
+    appends the touched cards' statuses; the current status of a card is its
+    latest appended one, so no batch rewrites the statuses of other cards.
     """
-    src = read_stream(spark, base, "transactions")
-    _run(src, store, "card_status", lambda b, i: _status_batch(store, layer, b, i, last_n))
-    latest = store.read(layer, "card_latest")
-    counts = latest.groupBy("card_id").agg(F.count(F.lit(1)).alias("n"),
-                                           F.count(F.when(F.col("is_declined"), 1)).alias("d"))
-    status = F.when((F.col("n") == last_n) & (F.col("d") == last_n), F.lit("inactive")) \
-        .otherwise(F.lit("active"))
-    return counts.select("card_id", status.alias("card_status"))
+    src = payments(read_stream(spark, base, "transactions")).select(
+        F.coalesce("card_id", F.lit(_NO_CARD)).alias("card_key"), "ts", "id", "declined")
+    statuses = src.groupBy("card_key").applyInPandasWithState(
+        _update_card, _STATUS_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    _run(statuses, store, "card_status", lambda b, i: _append_status(store, layer, b, i),
+         "update")
+    return current_card_status(store, layer)
+
+
+def current_card_status(store: TableStore, layer: str = "stream") -> DataFrame:
+    """The latest appended status per card."""
+    changes_all = store.read(layer, "card_status_changes")
+    # The null-card group is its own key; max_by keeps one status per card.
+    return (changes_all.groupBy("card_id")
+            .agg(F.max_by("card_status", "batch_id").alias("card_status")))
 
 
 # -- validation -----------------------------------------------------------------------
