@@ -33,19 +33,26 @@ def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     the last insert/delete decides presence (delete: gone; insert: present,
     holding the last change, which is that insert or a later update); with
     only updates, a present start row takes the last update.
+
+    Rows of ids without changes pass through an anti join against the changed
+    ids, which adaptive execution broadcasts when the change set is small, so
+    the start table is neither shuffled nor rewritten for a small batch.
     """
     order = change_order()
     row = F.struct(*TRANSACTION_COLUMNS)
     per_id = changes.groupBy("id").agg(
         F.max_by(row, order).alias("last_row"),
         F.max_by("op", F.when(F.col("op").isin("insert", "delete"), order)).alias("last_set_op"))
-    base = start.select("id", F.struct(*TRANSACTION_COLUMNS).alias("start_row"))
-    merged = base.join(per_id, "id", "full")
-    final = (F.when(F.col("last_row").isNull(), F.col("start_row"))
-             .when(F.col("last_set_op") == "delete", F.lit(None))
+    changed = per_id.select("id")
+    untouched = start.join(changed, "id", "left_anti").select(*TRANSACTION_COLUMNS)
+    before = start.join(changed, "id", "left_semi").select(
+        "id", F.struct(*TRANSACTION_COLUMNS).alias("start_row"))
+    merged = per_id.join(before, "id", "left")
+    final = (F.when(F.col("last_set_op") == "delete", F.lit(None))
              .when(F.col("last_set_op") == "insert", F.col("last_row"))
              .when(F.col("start_row").isNotNull(), F.col("last_row")))
-    return merged.select(final.alias("r")).where(F.col("r").isNotNull()).select("r.*")
+    changed_rows = merged.select(final.alias("r")).where(F.col("r").isNotNull()).select("r.*")
+    return untouched.unionByName(changed_rows)
 
 
 def apply_transaction_changes(raw_with_position: DataFrame, updates: DataFrame) -> DataFrame:

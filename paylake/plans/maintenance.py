@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import changes, cleaning, products, quality, sales
 from ..operators.common import payments
+from ..sources.schemas import TRANSACTION_COLUMNS
 from .store import TableStore
 
 
@@ -86,20 +87,36 @@ def refresh_daily_sales(spark: SparkSession, raw_with_position: DataFrame, updat
     return store.read(layer, "daily_sales")
 
 
+CHANGE_COLUMNS = ["change_id", "op", "received_at", *TRANSACTION_COLUMNS]
+
+
+def current_transactions(store: TableStore, layer: str) -> DataFrame:
+    """The transactions as of the last applied change: base folded with the changes.
+
+    Readers fold at read time (an aggregate per changed id and one join), so
+    applying a batch only appends its change rows instead of rewriting the
+    table; ``compact_transactions`` folds them into a new base.
+    """
+    base = store.read(layer, "transactions_base")
+    if store.exists(layer, "transaction_changes"):
+        return changes.fold_changes(base, store.read(layer, "transaction_changes"))
+    return base
+
+
 def apply_change_batch(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> bool:
-    """Fold one batch of the change log into the stored transactions, exactly once.
+    """Apply one batch of the change log, exactly once, by appending it.
 
-    The layer must hold ``transactions``, ``credit_cards`` and ``companies``.
     Changes at or before the last one applied are repeat deliveries and are
     skipped (the log arrives in (received_at, change_id) order); a batch id
     already recorded is skipped whole.  Inserts naming unknown cards or
     merchants add key-only parent rows, and updates or deletes that find no
     row are reported in ``ignored_changes``.  Everything is published in one
-    manifest, so a stop part way leaves the previous state.
+    manifest, so a stop part way leaves the previous state.  The work is
+    proportional to the batch, not to the table.
     """
     if store.marker_value(layer, "_batch_transactions") >= batch_id:
         return False
-    changes_now = changes.distinct_changes(batch)
+    changes_now = changes.distinct_changes(batch).select(*CHANGE_COLUMNS)
     if store.exists(layer, "applied_through"):
         last = store.read(layer, "applied_through").first()
         if last is not None and last.received_at is not None:
@@ -107,10 +124,12 @@ def apply_change_batch(store: TableStore, layer: str, batch: DataFrame, batch_id
                 (F.col("received_at") == F.lit(last.received_at))
                 & (F.col("change_id") > F.lit(last.change_id)))
             changes_now = changes_now.where(after)
-    current = store.read(layer, "transactions")
-    entries = [store.stage(layer, "transactions", changes.fold_changes(current, changes_now)),
+    # Only the ids this batch names matter for what it finds present.
+    present = current_transactions(store, layer).select("id") \
+        .join(changes_now.select("id").distinct(), "id", "left_semi")
+    entries = [store.appended(layer, "transaction_changes", changes_now),
                store.appended(layer, "ignored_changes",
-                              changes.ignored_changes(current, changes_now))]
+                              changes.ignored_changes(present, changes_now))]
     through = changes_now.agg(
         F.max_by("received_at", changes.change_order()).alias("received_at"),
         F.max_by("change_id", changes.change_order()).alias("change_id"))
@@ -126,13 +145,23 @@ def apply_change_batch(store: TableStore, layer: str, batch: DataFrame, batch_id
     return True
 
 
+def compact_transactions(store: TableStore, layer: str) -> None:
+    """Fold the appended changes into a new base and start an empty change list."""
+    if not store.exists(layer, "transaction_changes"):
+        return
+    merged = store.stage(layer, "transactions_base", current_transactions(store, layer))
+    empty = store.stage(layer, "transaction_changes",
+                        store.read(layer, "transaction_changes").limit(0))
+    store.publish(layer, [merged, empty])
+
+
 def ensure_change_targets(store: TableStore, layer: str, raw_with_position: DataFrame,
                           cards: DataFrame, companies: DataFrame) -> None:
     """Publish the start tables for change merging once: last delivered row per id."""
-    if store.exists(layer, "transactions"):
+    if store.exists(layer, "transactions_base"):
         return
     store.publish(layer, [
-        store.stage(layer, "transactions",
+        store.stage(layer, "transactions_base",
                     cleaning.deduplicate_transactions(raw_with_position)),
         store.stage(layer, "credit_cards", cards),
         store.stage(layer, "companies", companies)])
@@ -144,4 +173,5 @@ def apply_transaction_changes_job(store: TableStore, raw_with_position: DataFram
     """Merge the whole change log into the stored transactions; reruns change nothing."""
     ensure_change_targets(store, layer, raw_with_position, cards, companies)
     apply_change_batch(store, layer, updates, batch_id=0)
-    return store.read(layer, "transactions")
+    compact_transactions(store, layer)
+    return store.read(layer, "transactions_base")

@@ -221,6 +221,12 @@ def stream_quarantine_invalid_transactions(spark: SparkSession, base: str, store
 def stream_apply_transaction_changes(spark: SparkSession, base: str, store: TableStore,
                                      files_per_batch: int | None = None,
                                      layer: str = "stream") -> DataFrame:
+    """Apply the change log as it arrives, each change exactly once.
+
+    The table starts as the last delivered row per id.  Each micro-batch
+    appends its accepted changes (merge on read, see
+    :func:`paylake.plans.maintenance.apply_change_batch`); the returned
+    table folds them into the start rows.
     """Apply the change log as it arrives to the stored transaction table.
 
     The table starts as the last delivered row per id; every micro-batch of
@@ -232,4 +238,4 @@ def stream_apply_transaction_changes(spark: SparkSession, base: str, store: Tabl
     src = read_stream(spark, base, "transaction_updates", files_per_batch)
     _run(src, store, "transaction_changes",
          lambda b, i: maintenance.apply_change_batch(store, layer, b, i))
-    return store.read(layer, "transactions").select(*TRANSACTION_COLUMNS)
+    return maintenance.current_transactions(store, layer).select(*TRANSACTION_COLUMNS)
