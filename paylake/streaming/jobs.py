@@ -227,10 +227,6 @@ def stream_apply_transaction_changes(spark: SparkSession, base: str, store: Tabl
     appends its accepted changes (merge on read, see
     :func:`paylake.plans.maintenance.apply_change_batch`); the returned
     table folds them into the start rows.
-    """Apply the change log as it arrives to the stored transaction table.
-
-    The table starts as the last delivered row per id; every micro-batch of
-    changes is folded in (see :func:`changes.fold_changes`).
     """
     maintenance.ensure_change_targets(
         store, layer, read_raw(spark, base, "transactions", with_position=True),
