@@ -74,6 +74,23 @@ def _upsert(store: TableStore, layer: str, table: str, keys: list[str], batch: D
     store.publish(layer, [entry, store.marker(f"_batch_{table}", batch_id)])
 
 
+def _append_latest(store: TableStore, layer: str, table: str, batch: DataFrame,
+                   batch_id: int) -> None:
+    """Append the batch's updated rows, tagged with the batch id."""
+    if not _once(store, layer, table, batch_id):
+        return
+    entry = store.appended(layer, table, batch.withColumn("batch_id", F.lit(batch_id)))
+    store.publish(layer, [entry, store.marker(f"_batch_{table}", batch_id)])
+
+
+def latest_per_key(appended: DataFrame, keys: list[str]) -> DataFrame:
+    """The most recent appended row per key (the update-mode value is absolute)."""
+    values = [c for c in appended.columns if c not in keys and c != "batch_id"]
+    latest = appended.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
 # -- aggregates kept current ----------------------------------------------------------
 
 def stream_daily_sales(spark: SparkSession, base: str, store: TableStore,
@@ -89,15 +106,20 @@ def stream_daily_sales(spark: SparkSession, base: str, store: TableStore,
 
 def stream_merchant_totals(spark: SparkSession, base: str, store: TableStore,
                            layer: str = "stream") -> DataFrame:
-    """Running rows and approved amount per merchant key."""
+    """Running rows and approved amount per merchant key.
+
+    The merchants' running totals live in the streaming state store; each
+    micro-batch appends the totals of the merchants it touched, and a read
+    takes the latest per merchant, so no batch rewrites every merchant.
+    """
     p = payments(read_stream(spark, base, "transactions")).where(F.col("business_id").isNotNull())
     totals = p.groupBy(F.col("business_id").alias("company_id")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.coalesce(F.sum(F.when(F.col("approved"), F.col("amt"))), F.lit(0))
         .cast(TOTAL).alias("approved_amount"))
     _run(totals, store, "merchant_totals",
-         lambda b, i: _upsert(store, layer, "merchant_totals", ["company_id"], b, i), "update")
-    return store.read(layer, "merchant_totals")
+         lambda b, i: _append_latest(store, layer, "merchant_totals", b, i), "update")
+    return latest_per_key(store.read(layer, "merchant_totals"), ["company_id"])
 
 
 def stream_hourly_volume(spark: SparkSession, base: str, store: TableStore,
