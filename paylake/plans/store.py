@@ -31,29 +31,34 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- reading -----------------------------------------------------------------
-    def _manifests(self, layer: str) -> DataFrame | None:
+    def _latest_version(self, layer: str) -> int | None:
+        """Newest manifest version, from the folder listing alone.
+
+        Each version is a folder ``v=<n>``; listing them as a partitioned
+        file source and asking for the partition value reads no file content.
+        Folders of unfinished writes hold no JSON file and are not counted.
+        """
         try:
-            return (self.spark.read.schema(MANIFEST_SCHEMA)
-                    .json(f"{self.root}/{layer}/_manifest/v=*"))
+            listing = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+                       .load(f"{self.root}/{layer}/_manifest"))
         except AnalysisException:
             return None
+        return listing.agg(F.max("v")).first()[0]
 
     def current(self, layer: str) -> dict[str, dict]:
         """Table name -> {path, row_count, partitioned_by} of the newest manifest."""
-        m = self._manifests(layer)
-        if m is None:
-            return {}
-        latest = m.agg(F.max("version")).first()[0]
+        latest = self._latest_version(layer)
         if latest is None:
             return {}
-        rows = m.where(F.col("version") == latest).collect()  # one row per table
+        rows = (self.spark.read.schema(MANIFEST_SCHEMA)
+                .json(f"{self.root}/{layer}/_manifest/v={latest:08d}")
+                .collect())  # one small row per table
         return {r.table_name: {"path": r.path, "row_count": r.row_count,
                                "partitioned_by": r.partitioned_by, "version": r.version}
                 for r in rows}
 
     def version(self, layer: str) -> int:
-        tables = self.current(layer)
-        return max((t["version"] for t in tables.values()), default=0)
+        return self._latest_version(layer) or 0
 
     def read(self, layer: str, name: str) -> DataFrame:
         entry = self.current(layer).get(name)
