@@ -220,7 +220,7 @@ def apply_card_corrections(cards: DataFrame, changes: DataFrame) -> tuple[DataFr
     The latest non-null IBAN and PIN per card (by change time, then change id)
     replace the stored ones; a null in a change leaves the value as it is.
     """
-    base = cards.dropDuplicates(["id"])
+    base = cards.distinct()  # rows sharing an id are copies
     order = F.struct("changed_at", "change_id")
     latest = changes.groupBy(F.col("card_id").alias("id")).agg(
         F.max_by("iban", F.when(F.col("iban").isNotNull(), order)).alias("new_iban"),

@@ -21,8 +21,12 @@ def change_order():
 
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
-    """Rows delivered twice share a change id and count once."""
-    return updates.dropDuplicates(["change_id"])
+    """Rows delivered twice share a change id and count once.
+
+    A second delivery is a copy of the first, so a distinct over all columns
+    keeps one row per change id.
+    """
+    return updates.distinct()
 
 
 def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:

@@ -37,8 +37,12 @@ def time_text_between(lo: str, hi: str, col: str = "timestamp") -> Column:
 
 
 def distinct_companies(raw_co: DataFrame) -> DataFrame:
-    """One row per company_id; repeated rows are copies."""
-    return raw_co.dropDuplicates(["company_id"])
+    """One row per company_id.
+
+    Rows that share a company_id are copies, so a distinct over all columns
+    (a hash aggregate, combined map-side) leaves one row per key.
+    """
+    return raw_co.distinct()
 
 
 def distinct_users(eu: DataFrame, am: DataFrame) -> DataFrame:
@@ -49,8 +53,8 @@ def distinct_users(eu: DataFrame, am: DataFrame) -> DataFrame:
     """
     both = (eu.withColumn("origin", F.lit("european"))
             .unionByName(am.withColumn("origin", F.lit("american"))))
-    return (both.dropDuplicates(["id", "origin"])
-            .withColumn("user_num", parse.whole_number("id", signed=False)))
+    # Rows sharing an id within a file are copies, so distinct keeps one per (id, origin).
+    return both.distinct().withColumn("user_num", parse.whole_number("id", signed=False))
 
 
 def merchant_keys(tx: DataFrame, col: str = "business_id") -> DataFrame:

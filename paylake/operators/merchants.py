@@ -84,7 +84,8 @@ def average_by_iban(tx: DataFrame, cards: DataFrame, co: DataFrame,
     p = payments(tx)
     per_card = (p.join(keys, p.business_id == keys.company_id, "left_semi")
                 .groupBy("card_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("total")))
-    card_iban = cards.select(F.col("id").alias("card_id"), "iban").dropDuplicates(["card_id"])
+    # Rows sharing a card id are copies, so the (id, iban) pairs are one per card.
+    card_iban = cards.select(F.col("id").alias("card_id"), "iban").distinct()
     return (per_card.join(card_iban, "card_id")
             .groupBy("iban").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
             .select("iban", mean_half_up("total", "n").alias("avg_amount")))
