@@ -91,6 +91,20 @@ def latest_per_key(appended: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_latest(store: TableStore, layer: str, table: str, keys: list[str]) -> None:
+    """Rewrite an appended table as one segment holding the latest row per key.
+
+    Readers see the same values before and after; later appends continue on
+    top because the batch id is kept.  Run it while the stream is stopped
+    (one writer per layer).
+    """
+    appended = store.read(layer, table)
+    values = [c for c in appended.columns if c not in keys]
+    latest = (appended.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+              .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
+    store.publish(layer, [store.stage(layer, table, latest)])
+
+
 # -- aggregates kept current ----------------------------------------------------------
 
 def stream_daily_sales(spark: SparkSession, base: str, store: TableStore,

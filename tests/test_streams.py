@@ -99,3 +99,16 @@ def test_change_log_streamed_in_batches(spark, small):
 def pa_concat(a, b):
     import pyarrow as pa
     return pa.concat_tables([a, b])
+
+
+def test_compaction_keeps_results_and_later_batches(spark, landing):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="paylake-stream-"))
+    arrived = tempfile.mkdtemp(prefix="paylake-arrived-")
+    _stage(landing, arrived, 2)
+    first = spark_rows(streams.stream_card_status(spark, arrived, store))
+    streams.compact_latest(store, "stream", "card_status_changes", ["card_id"])
+    assert diff(spark_rows(streams.current_card_status(store)), first) == ""
+    assert "," not in store.current("stream")["card_status_changes"]["path"]
+    _stage(landing, arrived, PARTS)
+    got = spark_rows(streams.stream_card_status(spark, arrived, store))
+    assert diff(got, spark_rows(runs.card_status(spark, f"{landing}/all"))) == ""
