@@ -1,0 +1 @@
+"""Readers for the raw exports and their declared schemas."""

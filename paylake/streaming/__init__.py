@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep summaries and tables current as exports arrive."""
