@@ -22,8 +22,7 @@ def payments(raw_tx: DataFrame, *extra: str) -> DataFrame:
         parse.is_approved("declined").alias("approved"),
         parse.is_declined("declined").alias("is_declined"),
         parse.event_time("timestamp").alias("ts"),
-        parse.event_day("timestamp").alias("day"),
-    )
+    ).withColumn("day", F.to_date("ts"))
 
 
 def time_text_between(lo: str, hi: str, col: str = "timestamp") -> Column:
