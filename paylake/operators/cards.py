@@ -66,28 +66,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .where(F.col("u") != F.col("v")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64,
-                         checkpoint_every: int = 2) -> DataFrame:
+def _signature(edges: DataFrame):
+    """Count and 64-bit hash sum of an edge set, in one small aggregate job."""
+    return tuple(edges.agg(F.count(F.lit(1)),
+                           F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node on an edge; component = smallest node.
 
     Alternates large-star and small-star rounds (Kiveris et al., 2014), which
     converge in a logarithmic number of rounds.  Each round is a grouped
     minimum and a join, so a hub node is reduced map-side and never gathered.
-    Lineage is cut with reliable checkpoints in the session's checkpoint folder.
+    Every round's edges are written as a reliable checkpoint in the session's
+    checkpoint folder, which cuts the lineage and lets the next round and the
+    convergence test read them instead of recomputing.  The edge sets of two
+    rounds are compared by count and hash sum.
     """
-    e = edges.select(F.col("u").cast("string"), F.col("v").cast("string")) \
-        .where(F.col("u") != F.col("v")).distinct()
-    for i in range(max_rounds):
-        nxt = _small_star(_large_star(e))
-        if (i + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        # One job: the edge sets agree when no edge is in only one of them.
-        changed = (nxt.withColumn("_new", F.lit(True))
-                   .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full")
-                   .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        e = nxt
-        if changed.isEmpty():
+    e = (edges.select(F.col("u").cast("string"), F.col("v").cast("string"))
+         .where(F.col("u") != F.col("v")).distinct().checkpoint())
+    before = _signature(e)
+    for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
+        after = _signature(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     nodes = edges.select(F.col("u").alias("node")).union(edges.select(F.col("v").alias("node"))) \
