@@ -1,13 +1 @@
-WITH @TX@, @CO@, @PRODUCTS@, @ITEMS@,
-ranked AS (
-    SELECT card_id, row_number() OVER (PARTITION BY card_id ORDER BY ts DESC NULLS LAST, id DESC) AS rn
-    FROM tx
-)
-SELECT 'marketing_kpis' AS table_name,
-       CAST((SELECT count(DISTINCT co.company_id) FROM tx JOIN co ON tx.business_id = co.company_id
-             WHERE tx.approved) AS BIGINT) AS row_count
-UNION ALL SELECT 'product_sales_ranking', (SELECT count(*) FROM prod)
-UNION ALL SELECT 'credit_card_status', (SELECT count(DISTINCT COALESCE(card_id, '<null>')) FROM tx)
-UNION ALL SELECT 'fact_transactions', (SELECT count(*) FROM transactions)
-UNION ALL SELECT 'daily_sales', (SELECT count(DISTINCT day) FROM tx)
-UNION ALL SELECT 'transactions_flat', (SELECT count(*) FROM items JOIN prod ON items.product_id = prod.product_id)
+@GOLD_COUNTS@

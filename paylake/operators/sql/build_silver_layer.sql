@@ -1,5 +1 @@
-SELECT 'transactions_clean' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM transactions
-UNION ALL SELECT 'products_clean', count(*) FROM products
-UNION ALL SELECT 'users_combined', (SELECT count(*) FROM european_users) + (SELECT count(*) FROM american_users)
-UNION ALL SELECT 'companies_clean', count(*) FROM companies
-UNION ALL SELECT 'credit_cards_clean', count(*) FROM credit_cards
+@SILVER_COUNTS@

@@ -1,5 +1 @@
-SELECT 'transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM transactions
-UNION ALL SELECT 'companies', count(*) FROM companies
-UNION ALL SELECT 'credit_cards', count(*) FROM credit_cards
-UNION ALL SELECT 'users', (SELECT count(*) FROM european_users) + (SELECT count(*) FROM american_users)
-UNION ALL SELECT 'products', count(*) FROM products
+@BRONZE_COUNTS@

@@ -1,45 +1 @@
-WITH @TX@,
-tx_clean AS (
-    SELECT id AS transaction_id, business_id AS company_id, card_id, user_num AS user_id,
-           CASE WHEN product_ids IS NOT NULL THEN
-                list_transform(string_split(product_ids, ','),
-                               lambda x: CASE WHEN regexp_full_match(trim(x), '[+-]?[0-9]+') THEN TRY_CAST(trim(x) AS BIGINT) END)
-           END AS product_ids
-    FROM tx
-),
-users_clean AS (
-    SELECT CAST(CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END AS VARCHAR) AS k
-    FROM (SELECT id FROM european_users UNION ALL SELECT id FROM american_users)
-),
-products_clean AS (
-    SELECT CAST(CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END AS VARCHAR) AS k
-    FROM products
-),
-pk AS (
-    SELECT 'pk:transactions_clean' AS relation, transaction_id AS k FROM tx_clean
-    UNION ALL SELECT 'pk:companies_clean', company_id FROM companies
-    UNION ALL SELECT 'pk:credit_cards_clean', id FROM credit_cards
-    UNION ALL SELECT 'pk:users_combined', k FROM users_clean
-    UNION ALL SELECT 'pk:products_clean', k FROM products_clean
-),
-fk AS (
-    SELECT 'fk:transactions_clean.company_id' AS relation, company_id AS k,
-           company_id IN (SELECT company_id FROM companies WHERE company_id IS NOT NULL) AS found
-    FROM tx_clean WHERE company_id IS NOT NULL
-    UNION ALL SELECT 'fk:transactions_clean.card_id', card_id,
-           card_id IN (SELECT id FROM credit_cards WHERE id IS NOT NULL)
-    FROM tx_clean WHERE card_id IS NOT NULL
-    UNION ALL SELECT 'fk:transactions_clean.user_id', CAST(user_id AS VARCHAR),
-           CAST(user_id AS VARCHAR) IN (SELECT k FROM users_clean WHERE k IS NOT NULL)
-    FROM tx_clean WHERE user_id IS NOT NULL
-    UNION ALL SELECT 'fk:credit_cards_clean.user_id', k, k IN (SELECT k FROM users_clean WHERE k IS NOT NULL)
-    FROM (SELECT COALESCE(CAST(CASE WHEN regexp_full_match(trim(user_id), '[0-9]+') THEN TRY_CAST(trim(user_id) AS BIGINT) END AS VARCHAR), user_id) AS k
-          FROM credit_cards) WHERE k IS NOT NULL
-    UNION ALL SELECT 'fk:transactions_clean.product_ids', CAST(item AS VARCHAR),
-           CAST(item AS VARCHAR) IN (SELECT k FROM products_clean WHERE k IS NOT NULL)
-    FROM (SELECT unnest(product_ids) AS item FROM tx_clean) WHERE item IS NOT NULL
-)
-SELECT relation, k AS key_value, CAST(count(*) AS BIGINT) AS occurrences
-FROM pk GROUP BY relation, k HAVING k IS NULL OR count(*) > 1
-UNION ALL
-SELECT relation, k, CAST(count(*) AS BIGINT) FROM fk WHERE NOT found GROUP BY relation, k
+@GATE@
