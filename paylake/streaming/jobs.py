@@ -15,7 +15,10 @@ hour.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -206,6 +209,15 @@ def _append_status(store: TableStore, layer: str, batch: DataFrame, batch_id: in
                           store.marker("_batch_card_status_changes", batch_id)])
 
 
+def _state_functions_by_value() -> None:
+    """Ship this module's state functions to Python workers by value.
+
+    The per-card state function runs in executor Python workers; pickling its
+    module by value means the workers need pandas but not this library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def stream_card_status(spark: SparkSession, base: str, store: TableStore,
                        layer: str = "stream") -> DataFrame:
     """Card status kept current with per-card state in the streaming state store.
@@ -218,6 +230,7 @@ def stream_card_status(spark: SparkSession, base: str, store: TableStore,
     """
     src = payments(read_stream(spark, base, "transactions")).select(
         F.coalesce("card_id", F.lit(_NO_CARD)).alias("card_key"), "ts", "id", "declined")
+    _state_functions_by_value()
     statuses = src.groupBy("card_key").applyInPandasWithState(
         _update_card, _STATUS_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     _run(statuses, store, "card_status", lambda b, i: _append_status(store, layer, b, i),
