@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -45,6 +46,25 @@ def _byte_signs() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+#: Stands before the first token of a piece; every token fits it.
+_START = (1 << 20) - 1
+
+
+class _PairTests(dict):
+    """Results of the pair test by both tokens in one number, made when asked for."""
+
+    def __init__(self, test: Callable[[int, int], bool]):
+        super().__init__()
+        self._test = test
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) > 1_000_000:
+            self.clear()
+        left, right = pair >> 20, pair & _START
+        self[pair] = fit = left == _START or self._test(left, right)
+        return fit
+
+
 class PrefixEncoder:
     """Encoder and decoder for one vocabulary file (a JSON text)."""
 
@@ -64,7 +84,8 @@ class PrefixEncoder:
             self._merge[key] = rank
             made[vocab[left + right]] = (*key, rank)
         self._right_edge, self._left_edge = {}, {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits = _PairTests(self._pair_fits)
+        self._sizes = {i: len(t) for i, t in self.bytes.items()}
         automaton = ahocorasick.Automaton()
         for token in sorted(self.bytes.keys() - set(self.special.values()),
                             key=lambda t: made[t][2] if t in made else -1):
@@ -78,8 +99,7 @@ class PrefixEncoder:
             if left is not None and not self._pair_fits(left, right, rank):
                 continue
             self._right_edge[token], self._left_edge[token] = edges
-            automaton.add_word(self.bytes[token].decode("latin-1"),
-                               (token, len(self.bytes[token])))
+            automaton.add_word(self.bytes[token].decode("latin-1"), token)
         automaton.make_automaton()
         self._ending = automaton.iter
         self._cut = regex.compile(PIECES)
@@ -97,34 +117,22 @@ class PrefixEncoder:
                     return False
         return True
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
         """Ids of one piece: the last token of every prefix, then back from the end."""
         if piece in self.special:
-            return [self.special[piece]]
-        text = piece.encode()
-        last = [-1] * (len(text) + 1)
-        fits = self._fits
-        if len(fits) > 1_000_000:
-            fits.clear()
-        for end, (token, size) in self._ending(text.decode("latin-1")):
-            end += 1
-            if last[end] >= 0:
-                continue
-            before = last[end - size]
-            if end > size:
-                if before < 0:
-                    continue
-                fit = fits.get((before, token))
-                if fit is None:
-                    fit = fits[before, token] = self._pair_fits(before, token)
-                if not fit:
-                    continue
-            last[end] = token
-        ids, end = [], len(text)
-        while end:
+            return array("I", [self.special[piece]]).tobytes()
+        text = piece if piece.isascii() else piece.encode().decode("latin-1")
+        fits, sizes = self._fits, self._sizes
+        last = [-1] * len(text)
+        last.append(_START)  # at -1, before the first byte
+        for end, token in self._ending(text):
+            if last[end] < 0 and fits[last[end - sizes[token]] << 20 | token]:
+                last[end] = token
+        ids, end = [], len(text) - 1
+        while end >= 0:
             ids.append(last[end])
-            end -= len(self.bytes[last[end]])
-        return ids[::-1]
+            end -= sizes[last[end]]
+        return array("I", ids[::-1]).tobytes()
 
     def cut(self, text: str) -> list[str]:
         """The pieces of a text; strings of special tokens are pieces of their own."""
@@ -138,6 +146,10 @@ class PrefixEncoder:
         """Ids of a whole text."""
         return self._pieces.ids(self.cut(text))[0]
 
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text."""
+        return self._pieces.of_texts(map(self.cut, texts))
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included."""
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -157,8 +169,7 @@ def encoder(path: str) -> PrefixEncoder:
 def _digests(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text in batch.column(1):
-            ids = encoder(path).encode(text.as_py() or "")
+        for ids in encoder(path).encode_all(text.as_py() or "" for text in batch.column(1)):
             rows.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
                          hashlib.sha256(encoder(path).decode(ids).encode()).hexdigest()))
         counts, coded, decoded = zip(*rows) if rows else ((), (), ())
@@ -170,7 +181,8 @@ def _digests(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Record
 
 def _coded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = [encoder(path).encode(text.as_py() or "").tolist() for text in batch.column(1)]
+        texts = (text.as_py() or "" for text in batch.column(1))
+        ids = [ids.tolist() for ids in encoder(path).encode_all(texts)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))],
                                          names=["doc_id", "ids"])
 

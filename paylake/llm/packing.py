@@ -15,15 +15,19 @@ documents share is spread over tasks.
 
 from __future__ import annotations
 
+import json
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from paylake.llm.pieces import PieceIds
 from paylake.llm.tables import keep
@@ -33,22 +37,51 @@ BUCKETS = 256
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-_tokenizers: dict[str, PieceIds] = {}
+_workers: dict[str, PieceIds] = {}
 
 
-def word_ids(path: str) -> PieceIds:
-    """Ids by word (bytes without ASCII white space) for a tokenizer file.
+class WordEncoder:
+    """Encodes words with a tokenizer that lower-cases and drops white space.
 
-    The tokenizer must drop white space and never join text across it.
+    Such a tokenizer cuts a word into runs of letters, single digits and runs
+    of signs, and encodes each alone.  Many words share them, so their ids are
+    kept too.  Words with characters beyond Latin-1, where normal forms and
+    lower case have more to them, go through the library whole.
     """
-    if path not in _tokenizers:
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _tokenizers[path] = PieceIds(lambda words: [
-            e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words],
-                                                       add_special_tokens=False)])
-    return _tokenizers[path]
+
+    def __init__(self, path: str):
+        self._whole = Tokenizer.from_file(path)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self._cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._special = [t["content"] for t in spec["added_tokens"]]
+        self._model = Tokenizer(self._whole.model)
+        self._model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._parts: dict[str, bytes] = {}
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        texts = [w.decode() for w in words]
+        plain = [max(t) < "\u0100" and not any(s in t for s in self._special) for t in texts]
+        parts = [self._cut.findall(t.lower()) if p else None for t, p in zip(texts, plain)]
+        if len(self._parts) > 500_000:
+            self._parts = {}
+        known = self._parts
+        new = list({p for cut in parts if cut for p in cut if p not in known})
+        known.update(zip(new, (array("I", e.ids).tobytes() for e in self._model.encode_batch_fast(
+            new, add_special_tokens=False))))
+        rest = iter(self._whole.encode_batch_fast([t for t, p in zip(texts, plain) if not p],
+                                                  add_special_tokens=False))
+        return [array("I", next(rest).ids).tobytes() if cut is None
+                else b"".join([known[p] for p in cut]) for cut in parts]
+
+
+def word_ids(path: str) -> PieceIds:
+    """The worker's ids by word (bytes without ASCII white space) for a tokenizer file."""
+    if path not in _workers:
+        _workers[path] = PieceIds(WordEncoder(path))
+    return _workers[path]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, size: int,
@@ -56,8 +89,8 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, size: int,
     words = word_ids(path)
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids, _ = words.ids((text.as_py() or "").encode().split())
+        texts = ((text.as_py() or b"").split() for text in batch.column(1).cast(pa.binary()))
+        for doc_id, ids in zip(batch.column(0).to_pylist(), words.of_texts(texts)):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")
             rows += [(doc_id, i, at, len(part := ids[at:at + size]), zlib.crc32(part.tobytes()))
                      for i, at in enumerate(range(0, len(ids), size))]

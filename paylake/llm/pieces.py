@@ -7,19 +7,19 @@ ids together by array lookups.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 
 class PieceIds(dict):
-    """Ids by piece; ``encode`` gives the ids of a list of new pieces.
+    """Ids by piece; ``encode`` gives those of new pieces, as unsigned 32-bit bytes.
 
     Holds at most ``limit`` characters of pieces between calls and starts anew
     beyond that, so a worker's memory does not follow the vocabulary.
     """
 
-    def __init__(self, encode: Callable[[list], list[Sequence[int]]], limit: int = 8_000_000):
+    def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 8_000_000):
         super().__init__()
         self._encode, self._limit = encode, limit
         self._reset()
@@ -39,15 +39,14 @@ class PieceIds(dict):
 
     def _learn(self) -> None:
         lists = self._encode(self._new)
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
         used = self._ends[self._known - 1] if self._known else 0
         ends = used + np.cumsum(sizes)
         while len(self._ids) < ends[-1]:
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         while len(self._ends) < len(self):
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        self._ids[used:ends[-1]] = np.fromiter(
-            (i for ids in lists for i in ids), np.uint32, int(ends[-1] - used))
+        self._ids[used:ends[-1]] = np.frombuffer(b"".join(lists), np.uint32)
         self._ends[self._known:len(self)] = ends
         self._known = len(self)
         self._held += sum(map(len, self._new))
@@ -67,3 +66,25 @@ class PieceIds(dict):
         ends = np.cumsum(sizes)
         at = np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1])
         return self._ids[at], ends
+
+    def of_texts(self, texts: Iterable[list], together: int = 200_000) -> Iterator[np.ndarray]:
+        """The ids of each text, given as its list of pieces.
+
+        Texts are looked up together until they hold ``together`` pieces.
+        """
+        pieces: list = []
+        sizes: list[int] = []
+
+        def flush() -> Iterator[np.ndarray]:
+            ids, ends = self.ids(pieces)
+            bounds = np.concatenate([[0], ends])[np.cumsum([0, *sizes])]
+            for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                yield ids[first:last]
+
+        for text in texts:
+            pieces += text
+            sizes.append(len(text))
+            if len(pieces) >= together:
+                yield from flush()
+                pieces, sizes = [], []
+        yield from flush()
