@@ -1,8 +1,8 @@
 """Hashes of fixed-length windows over token sequences, in numpy.
 
 Tasks hold texts as one UTF-8 byte array with row offsets, straight from the
-Arrow column, and treat whole slices of it at once.  The slices have a fixed
-size, so memory does not grow with the length of a text.
+Arrow column, and treat slices of whole rows at once, so memory follows the
+longest single text and not the size of a partition.
 
 ``runs`` is what both repeated-span operators start from.  Each window is
 represented by the smallest of the k-token hashes inside it, its anchor.
@@ -20,8 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Longest token slice that is hashed at once.
-SLICE = 1 << 20
+#: Bytes of text that are treated at once, unless one text is longer.
+SLICE = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64((1 << 21) - 1)
@@ -138,17 +138,18 @@ def runs(tokens: np.ndarray, offsets: np.ndarray, size: int, k: int):
     in the token array, the number of windows, and the anchor's hash.
     """
     rolling = Rolling(tokens)
-    if len(tokens) < size:
-        none = np.zeros(0, np.int64)
-        return none, none, none, np.zeros(0, np.uint64), rolling
+    n = max(0, len(tokens) - size + 1)
     h = rolling.fixed(k)
-    ranked = (h & ~_LOW) | np.arange(len(h), dtype=np.uint64)
-    anchor = (_sliding_min(ranked, size - k + 1) & _LOW).astype(np.int64)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
-    inside = np.arange(len(anchor)) + size <= offsets[row + 1]
-    new = np.ones(len(anchor), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
-    new &= inside
+    at = np.zeros(n, np.int64)
+    for first in range(0, n, 1 << 20):
+        part = h[first:first + (1 << 20) + size - k]
+        ranked = (part & ~_LOW) | np.arange(len(part), dtype=np.uint64)
+        lowest = (_sliding_min(ranked, size - k + 1) & _LOW).astype(np.int64)
+        at[first:first + len(lowest)] = lowest + first
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
+    new = np.ones(n, bool)
+    new[1:] = (at[1:] != at[:-1]) | (row[1:] != row[:-1])
+    new &= np.arange(n) + size <= offsets[row + 1]
     start = np.flatnonzero(new)
-    stop = np.minimum(np.append(start[1:], len(anchor)), offsets[row[start] + 1] - size + 1)
-    return row[start], start, stop - start, h[anchor[start]], rolling
+    stop = np.minimum(np.append(start, n)[1:], offsets[row[start] + 1] - size + 1)
+    return row[start], start, stop - start, h[at[start]], rolling
