@@ -59,6 +59,17 @@ def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(changed_rows)
 
 
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """Per id the last change and the last insert or delete, all that a fold looks at."""
+    order = change_order()
+    row = F.struct(*changes.columns)
+    last = changes.groupBy("id").agg(
+        F.max_by(row, order).alias("last"),
+        F.max_by(row, F.when(F.col("op").isin("insert", "delete"), order)).alias("last_set"))
+    return (last.select(F.explode(F.array_distinct(F.array("last", "last_set"))).alias("c"))
+            .where(F.col("c").isNotNull()).select("c.*"))
+
+
 def apply_transaction_changes(raw_with_position: DataFrame, updates: DataFrame) -> DataFrame:
     """The transaction table after the whole change log, one row per id."""
     start = deduplicate_transactions(raw_with_position)

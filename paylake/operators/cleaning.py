@@ -105,11 +105,14 @@ def redate_transactions(clean: DataFrame, as_of: str = "2023-01-01 00:00:00",
 
 
 def distinct_products(raw: DataFrame) -> DataFrame:
-    """One catalogue row per numeric product id (repeated rows are copies)."""
+    """One catalogue row per numeric product id (repeated rows are copies).
+
+    The distinct covers all columns, so a join on the id shuffles its result
+    anew and Spark can split a product that many rows name.
+    """
     return (raw.select(parse.whole_number("id").alias("product_id"), "product_name", "price",
                        "colour")
-            .where(F.col("product_id").isNotNull())
-            .dropDuplicates(["product_id"]))
+            .where(F.col("product_id").isNotNull()).distinct())
 
 
 def basket_item_rows(raw: DataFrame, *cols: str | Column) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import MONEY, TOTAL, mean_half_up, tax_inclusive
+from ..functions.money import MONEY, TOTAL, tax_inclusive
 
 
 def _products(products_clean: DataFrame) -> DataFrame:
@@ -56,17 +56,3 @@ def transactions_flat(tx_clean: DataFrame, products_clean: DataFrame) -> DataFra
                     F.col("product_id").alias("product_sku"), F.col("name").alias("product_name"),
                     F.col("price").cast(MONEY).alias("product_price"),
                     tax_inclusive("price").alias("product_price_tax_inc")))
-
-
-def marketing_tiers(tx_clean: DataFrame, companies_clean: DataFrame, cut: int = 250) -> DataFrame:
-    approved = (tx_clean.where((F.col("declined") == 0) & F.col("company_id").isNotNull())
-                .groupBy("company_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
-    merchants = companies_clean.dropDuplicates(["company_id"]).select(
-        "company_id", "company_name", "phone", "country")
-    tier = F.when(F.col("total") > F.lit(cut) * F.col("n"), F.lit("premium")) \
-        .otherwise(F.lit("standard"))
-    return (approved.join(merchants, "company_id")
-            .select("company_id", "company_name", "phone", "country",
-                    mean_half_up("total", "n").alias("avg_amount"), tier.alias("client_tier"))
-            .orderBy("client_tier", F.col("avg_amount").desc(), "company_id"))

@@ -16,7 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.parse import PLAIN_DECIMAL_RE
 from ..operators import cleaning, quality
+from ..sources.raw import table_path
 from . import gold
 from .store import TableStore
 
@@ -155,12 +157,12 @@ def build_gold_from(spark: SparkSession, store: TableStore) -> DataFrame:
 MARKETING_VIEW_SQL = """
 WITH approved AS (
     SELECT company_id, count(*) AS n, sum(amount) AS total
-    FROM silver_transactions_clean
+    FROM {transactions}
     WHERE declined = 0 AND company_id IS NOT NULL
     GROUP BY company_id
 ),
 merchants AS (
-    SELECT DISTINCT company_id, company_name, phone, country FROM silver_companies_clean
+    SELECT DISTINCT company_id, company_name, phone, country FROM {companies}
 ),
 rounded AS (
     SELECT a.*, CAST(200 * abs(a.total) + a.n AS DECIMAL(38,0)) DIV CAST(2 * a.n AS DECIMAL(38,0))
@@ -179,12 +181,41 @@ def create_marketing_view(spark: SparkSession, store: TableStore,
                           name: str = "gold_marketing_kpis", cut: int = 250) -> DataFrame:
     """The marketing tiers as a named view over silver, re-evaluated on every read.
 
-    A view defined by SQL text resolves ``silver_*`` names each time it is
-    read, and publishing silver re-points those names, so the view always
-    reads the current silver tables.
+    The view is SQL text over the store's own silver names, which publishing
+    silver re-points, so it always reads that store's current tables.  Besides
+    ``name``, which the latest store in the session holds, it gets a name with
+    the store's tag.  Another session opens it by calling this function.
     """
     store.register_views("silver")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {MARKETING_VIEW_SQL.format(cut=cut)}")
+    text = MARKETING_VIEW_SQL.format(cut=cut, transactions=store.view("silver", "transactions_clean"),
+                                     companies=store.view("silver", "companies_clean"))
+    for view in (name, store.view("gold", "marketing_kpis")):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {text}")
+    return spark.table(store.view("gold", "marketing_kpis"))
+
+
+#: Raw transactions in the columns that the marketing view reads.
+_RAW_PAYMENTS_SQL = """(
+    SELECT business_id AS company_id, CASE WHEN trim(declined) = '0' THEN 0 END AS declined,
+           coalesce(CASE WHEN trim(amount) RLIKE r'{decimal}' THEN try_cast(round(try_cast(
+               trim(amount) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END, 0) AS amount
+    FROM parquet.`{path}`)"""
+
+
+def marketing_view_of_exports(spark: SparkSession, base: str, name: str, cut: int = 250,
+                              tiers: bool = True) -> DataFrame:
+    """The marketing tiers as a named view over the raw exports.
+
+    The view is SQL text over the folder, so files that arrive later show on
+    the next read.
+    """
+    payments = _RAW_PAYMENTS_SQL.format(decimal=PLAIN_DECIMAL_RE,
+                                        path=table_path(base, "transactions"))
+    text = MARKETING_VIEW_SQL.format(cut=cut, transactions=payments,
+                                     companies=f"parquet.`{table_path(base, 'companies')}`")
+    if not tiers:
+        text = f"SELECT company_id, company_name, phone, country, avg_amount FROM ({text})"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
     return spark.table(name)
 
 

@@ -103,56 +103,64 @@ def current_transactions(store: TableStore, layer: str) -> DataFrame:
     return base
 
 
-def apply_change_batch(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> bool:
+def _unseen(store: TableStore, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    """Rows whose change id the stored table does not hold yet."""
+    if not store.exists(layer, name):
+        return rows
+    return rows.join(store.read(layer, name).select("change_id").distinct(), "change_id",
+                     "left_anti")
+
+
+def apply_change_batch(store: TableStore, layer: str, batch: DataFrame,
+                       batch_id: int | None = None) -> bool:
     """Apply one batch of the change log, exactly once, by appending it.
 
-    Changes at or before the last one applied are repeat deliveries and are
-    skipped (the log arrives in (received_at, change_id) order); a batch id
-    already recorded is skipped whole.  Inserts naming unknown cards or
-    merchants add key-only parent rows, and updates or deletes that find no
-    row are reported in ``ignored_changes``.  Everything is published in one
-    manifest, so a stop part way leaves the previous state.  The work is
-    proportional to the batch, not to the table.
+    A change is known by its change id, so repeat deliveries add nothing, while
+    a change that arrives after newer ones still takes its place in the order
+    of the log.  A stream also passes its ``batch_id``; one already recorded is
+    skipped whole.  Inserts naming unknown cards or merchants add key-only
+    parent rows, and updates or deletes that find no row are reported in
+    ``ignored_changes``.  Everything is published in one manifest, so a stop
+    part way leaves the previous state.
     """
-    if store.marker_value(layer, "_batch_transactions") >= batch_id:
+    if batch_id is not None and store.marker_value(layer, "_batch_transactions") >= batch_id:
         return False
-    changes_now = changes.distinct_changes(batch).select(*CHANGE_COLUMNS)
-    if store.exists(layer, "applied_through"):
-        last = store.read(layer, "applied_through").first()
-        if last is not None and last.received_at is not None:
-            after = (F.col("received_at") > F.lit(last.received_at)) | (
-                (F.col("received_at") == F.lit(last.received_at))
-                & (F.col("change_id") > F.lit(last.change_id)))
-            changes_now = changes_now.where(after)
+    changes_now = _unseen(store, layer, "transaction_changes",
+                          changes.distinct_changes(batch).select(*CHANGE_COLUMNS)) \
+        .select(*CHANGE_COLUMNS)
     # Only the ids this batch names matter for what it finds present.
     present = current_transactions(store, layer).select("id") \
         .join(changes_now.select("id").distinct(), "id", "left_semi")
+    ignored = _unseen(store, layer, "ignored_changes",
+                      changes.ignored_changes(present, changes_now))
     entries = [store.appended(layer, "transaction_changes", changes_now),
                store.appended(layer, "ignored_changes",
-                              changes.ignored_changes(present, changes_now))]
-    through = changes_now.agg(
-        F.max_by("received_at", changes.change_order()).alias("received_at"),
-        F.max_by("change_id", changes.change_order()).alias("change_id"))
-    if changes_now.limit(1).count() > 0:
-        entries.append(store.stage(layer, "applied_through", through))
+                              ignored.select("change_id", "op", "received_at", "id"))]
     cards_t, companies_t = store.read(layer, "credit_cards"), store.read(layer, "companies")
     missing = quality.add_missing_parents(changes_now, cards_t, companies_t)
     entries.append(store.appended(layer, "credit_cards", quality.key_only_rows(
         missing.where(F.col("table_name") == "credit_cards"), cards_t, "id")))
     entries.append(store.appended(layer, "companies", quality.key_only_rows(
         missing.where(F.col("table_name") == "companies"), companies_t, "company_id")))
-    store.publish(layer, entries + [store.marker("_batch_transactions", batch_id)])
+    if batch_id is not None:
+        entries.append(store.marker("_batch_transactions", batch_id))
+    store.publish(layer, entries)
     return True
 
 
 def compact_transactions(store: TableStore, layer: str) -> None:
-    """Fold the appended changes into a new base and start an empty change list."""
+    """Fold the appended changes into a new base and keep only those that still count.
+
+    Per id these are the last change and the last insert or delete.  An older
+    change that arrives later is weighed against them and changes the outcome
+    only if it would have done so in its proper place.
+    """
     if not store.exists(layer, "transaction_changes"):
         return
+    log = store.read(layer, "transaction_changes")
     merged = store.stage(layer, "transactions_base", current_transactions(store, layer))
-    empty = store.stage(layer, "transaction_changes",
-                        store.read(layer, "transaction_changes").limit(0))
-    store.publish(layer, [merged, empty])
+    kept = store.stage(layer, "transaction_changes", changes.deciding_changes(log))
+    store.publish(layer, [merged, kept])
 
 
 def ensure_change_targets(store: TableStore, layer: str, raw_with_position: DataFrame,
@@ -170,8 +178,8 @@ def ensure_change_targets(store: TableStore, layer: str, raw_with_position: Data
 def apply_transaction_changes_job(store: TableStore, raw_with_position: DataFrame,
                                   updates: DataFrame, cards: DataFrame, companies: DataFrame,
                                   layer: str = "silver") -> DataFrame:
-    """Merge the whole change log into the stored transactions; reruns change nothing."""
+    """Merge a change log into the stored transactions; a log applied before changes nothing."""
     ensure_change_targets(store, layer, raw_with_position, cards, companies)
-    apply_change_batch(store, layer, updates, batch_id=0)
+    apply_change_batch(store, layer, updates)
     compact_transactions(store, layer)
     return store.read(layer, "transactions_base")

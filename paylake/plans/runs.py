@@ -3,7 +3,9 @@
 These are the entry points a scheduler or a notebook calls.  They read the
 exports, run one transform or job with its default arguments and return the
 result as a DataFrame.  Jobs that write tables write under the shared folder
-named by ``spark.checkpoint.dir``, one fresh folder per run.
+named by ``spark.checkpoint.dir``, one fresh folder per run.  With a ``root``
+folder they keep their tables, stream checkpoints and finished steps there: a
+rerun replaces its tables, and a stopped stream or refresh goes on.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (cards, changes, cleaning, customers, merchants, models, products,
                          quality, sales, sketches)
-from ..session import run_dir
+from ..session import run_dir, shared_dir
 from ..sources.raw import load_sources, read_raw
 from ..streaming import jobs as streams
 from . import layers, maintenance
@@ -27,60 +29,63 @@ def _tx(spark: SparkSession, base: str, with_position: bool = False) -> DataFram
     return read_raw(spark, base, "transactions", with_position=with_position)
 
 
-def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, run_dir(spark, name))
+def _store(spark: SparkSession, name: str, root: str | None = None) -> TableStore:
+    """The job's tables: below ``root`` if given, else in a new folder."""
+    return TableStore(spark, f"{root.rstrip('/')}/{name}" if root else run_dir(spark, name))
 
 
-def _written(spark: SparkSession, layer: str, name: str, df: DataFrame, **kwargs) -> DataFrame:
+def _written(spark: SparkSession, layer: str, name: str, df: DataFrame,
+             root: str | None = None) -> DataFrame:
     """Store ``df`` as a published table and return the stored rows."""
-    store = _store(spark, name)
-    store.write(layer, name, df, **kwargs)
+    store = _store(spark, name, root)
+    store.write(layer, name, df)
     return store.read(layer, name)
 
 
 # -- loading and layers -------------------------------------------------------------
 
-def load_bronze_tables(spark, base):
-    return layers.load_bronze_tables(spark, _src(spark, base), _store(spark, "bronze"))
+def load_bronze_tables(spark, base, root=None):
+    return layers.load_bronze_tables(spark, _src(spark, base), _store(spark, "bronze", root))
 
 
-def store_raw_transactions(spark, base):
-    store = _store(spark, "raw-copy")
+def store_raw_transactions(spark, base, root=None):
+    store = _store(spark, "raw-copy", root)
     store.write("bronze", "transactions_raw_native", _tx(spark, base))
     return store.read("bronze", "transactions_raw_native")
 
 
-def transaction_id_scan(spark, base):
-    store = _store(spark, "id-scan")
+def transaction_id_scan(spark, base, root=None):
+    store = _store(spark, "id-scan", root)
     store.write("bronze", "transactions_raw_native", _tx(spark, base))
     return maintenance.transaction_id_scan(store.read("bronze", "transactions_raw_native"))
 
 
-def build_silver_layer(spark, base):
-    return layers.build_silver_layer(spark, _src(spark, base), _store(spark, "silver"))
+def build_silver_layer(spark, base, root=None):
+    return layers.build_silver_layer(spark, _src(spark, base), _store(spark, "silver", root))
 
 
-def publish_with_key_gate(spark, base):
-    return layers.publish_with_key_gate(spark, _src(spark, base), _store(spark, "gate"))
+def publish_with_key_gate(spark, base, root=None):
+    return layers.publish_with_key_gate(spark, _src(spark, base), _store(spark, "gate", root))
 
 
-def build_gold_layer(spark, base):
-    return layers.build_gold_layer(spark, _src(spark, base), _store(spark, "gold"))
+def build_gold_layer(spark, base, root=None):
+    return layers.build_gold_layer(spark, _src(spark, base), _store(spark, "gold", root))
 
 
-def refresh_all_layers(spark, base):
-    store = _store(spark, "refresh")
-    return layers.refresh_all_layers(spark, _src(spark, base), store, run_id="run")
+def refresh_all_layers(spark, base, root=None, run_id="run"):
+    """With a ``root``, a stopped run goes on under its ``run_id``; a new refresh needs a new one."""
+    store = _store(spark, "refresh", root)
+    return layers.refresh_all_layers(spark, _src(spark, base), store, run_id=run_id)
 
 
-def describe_tables(spark, base):
-    store = _store(spark, "describe")
+def describe_tables(spark, base, root=None):
+    store = _store(spark, "describe", root)
     layers.build_silver_layer(spark, _src(spark, base), store)
     return maintenance.describe_layer(spark, store, "silver", layers.SILVER_TABLES)
 
 
-def write_partitioned_fact(spark, base):
-    store = _store(spark, "fact")
+def write_partitioned_fact(spark, base, root=None):
+    store = _store(spark, "fact", root)
     entry = layers.write_partitioned_fact(store, cleaning.clean_transactions(_tx(spark, base)),
                                           layer="silver")
     store.publish("silver", [entry])
@@ -95,54 +100,54 @@ def export_product_ranking(spark, base):
 
 # -- cleaning -----------------------------------------------------------------------
 
-def clean_transactions(spark, base):
+def clean_transactions(spark, base, root=None):
     return _written(spark, "silver", "transactions_clean",
-                    cleaning.clean_transactions(_tx(spark, base)))
+                    cleaning.clean_transactions(_tx(spark, base)), root=root)
 
 
-def clean_products(spark, base):
+def clean_products(spark, base, root=None):
     return _written(spark, "silver", "products_clean",
-                    cleaning.clean_products(read_raw(spark, base, "products")))
+                    cleaning.clean_products(read_raw(spark, base, "products")), root=root)
 
 
-def combine_users(spark, base):
+def combine_users(spark, base, root=None):
     users = cleaning.combine_users({"european": read_raw(spark, base, "european_users"),
                                     "american": read_raw(spark, base, "american_users")})
-    return _written(spark, "silver", "users_combined", users)
+    return _written(spark, "silver", "users_combined", users, root=root)
 
 
-def clean_companies(spark, base):
+def clean_companies(spark, base, root=None):
     return _written(spark, "silver", "companies_clean",
-                    cleaning.clean_companies(read_raw(spark, base, "companies")))
+                    cleaning.clean_companies(read_raw(spark, base, "companies")), root=root)
 
 
-def clean_cards(spark, base):
+def clean_cards(spark, base, root=None):
     return _written(spark, "silver", "credit_cards_clean",
-                    cleaning.clean_cards(read_raw(spark, base, "credit_cards")))
+                    cleaning.clean_cards(read_raw(spark, base, "credit_cards")), root=root)
 
 
-def transaction_product_bridge(spark, base):
+def transaction_product_bridge(spark, base, root=None):
     return _written(spark, "silver", "transaction_products",
-                    cleaning.transaction_product_bridge(_tx(spark, base)))
+                    cleaning.transaction_product_bridge(_tx(spark, base)), root=root)
 
 
-def flatten_transactions(spark, base):
+def flatten_transactions(spark, base, root=None):
     return _written(spark, "gold", "transactions_flat", cleaning.flatten_transactions(
-        _tx(spark, base), read_raw(spark, base, "products")))
+        _tx(spark, base), read_raw(spark, base, "products")), root=root)
 
 
-def redate_transactions(spark, base):
+def redate_transactions(spark, base, root=None):
     return _written(spark, "silver", "transactions_recent", cleaning.redate_transactions(
-        cleaning.clean_transactions(_tx(spark, base))))
+        cleaning.clean_transactions(_tx(spark, base))), root=root)
 
 
-def deduplicate_transactions(spark, base):
+def deduplicate_transactions(spark, base, root=None):
     return _written(spark, "silver", "transactions_dedup",
-                    cleaning.deduplicate_transactions(_tx(spark, base, with_position=True)))
+                    cleaning.deduplicate_transactions(_tx(spark, base, with_position=True)), root=root)
 
 
-def quarantine_invalid_transactions(spark, base):
-    store = _store(spark, "quarantine")
+def quarantine_invalid_transactions(spark, base, root=None):
+    store = _store(spark, "quarantine", root)
     valid, invalid = cleaning.split_invalid(_tx(spark, base))
     store.publish("silver", [store.stage("silver", "transactions_valid", valid),
                              store.stage("silver", "transactions_quarantine", invalid)])
@@ -167,10 +172,19 @@ def orphan_keys(spark, base):
     return quality.orphan_keys(_src(spark, base))
 
 
-def add_missing_parents(spark, base):
+def add_missing_parents(spark, base, root=None):
+    """Store cards and merchants with a key-only row for each missing parent; list those."""
     src = _src(spark, base)
-    return quality.add_missing_parents(src["transaction_updates"], src["credit_cards"],
-                                       src["companies"])
+    store = _store(spark, "missing-parents", root)
+    missing = quality.add_missing_parents(src["transaction_updates"], src["credit_cards"],
+                                          src["companies"])
+    store.write("silver", "missing_parents", missing)
+    missing = store.read("silver", "missing_parents")
+    store.publish("silver", [
+        store.stage("silver", name, src[name].unionByName(quality.key_only_rows(
+            missing.where(missing.table_name == name), src[name], key)))
+        for name, key in (("credit_cards", "id"), ("companies", "company_id"))])
+    return missing
 
 
 def shared_iban_cards(spark, base):
@@ -179,31 +193,31 @@ def shared_iban_cards(spark, base):
 
 # -- row changes --------------------------------------------------------------------
 
-def apply_transaction_changes(spark, base):
+def apply_transaction_changes(spark, base, root=None):
     return maintenance.apply_transaction_changes_job(
-        _store(spark, "changes"), _tx(spark, base, with_position=True),
+        _store(spark, "changes", root), _tx(spark, base, with_position=True),
         read_raw(spark, base, "transaction_updates"), read_raw(spark, base, "credit_cards"),
         read_raw(spark, base, "companies"))
 
 
-def apply_card_corrections(spark, base):
+def apply_card_corrections(spark, base, root=None):
     corrected, unknown = cards.apply_card_corrections(read_raw(spark, base, "credit_cards"),
                                                       read_raw(spark, base, "card_changes"))
-    store = _store(spark, "card-corrections")
+    store = _store(spark, "card-corrections", root)
     store.publish("silver", [store.stage("silver", "credit_cards", corrected),
                              store.stage("silver", "card_changes_unknown_card", unknown)])
     return store.read("silver", "credit_cards")
 
 
-def drop_card_pan(spark, base):
-    store = _store(spark, "drop-pan")
+def drop_card_pan(spark, base, root=None):
+    store = _store(spark, "drop-pan", root)
     store.write("silver", "credit_cards", read_raw(spark, base, "credit_cards"))
     store.write("silver", "credit_cards", cards.drop_card_pan(store.read("silver", "credit_cards")))
     return store.read("silver", "credit_cards")
 
 
-def delete_transactions(spark, base):
-    store = _store(spark, "delete")
+def delete_transactions(spark, base, root=None):
+    store = _store(spark, "delete", root)
     store.write("silver", "transactions", _tx(spark, base))
     ids = changes.delete_ids_from_log(read_raw(spark, base, "transaction_updates"))
     # The new version is written beside the old one, which readers keep using
@@ -225,8 +239,8 @@ def preview_rows(spark, base):
     return maintenance.preview_rows(_tx(spark, base), 10)
 
 
-def refresh_daily_sales(spark, base):
-    store = _store(spark, "daily")
+def refresh_daily_sales(spark, base, root=None):
+    store = _store(spark, "daily", root)
     return maintenance.refresh_daily_sales(
         spark, _tx(spark, base, with_position=True),
         read_raw(spark, base, "transaction_updates"), store)
@@ -276,13 +290,13 @@ def company_volume_bands(spark, base):
 
 
 def marketing_summary(spark, base):
-    return merchants.create_view(spark, "marketing_summary",
-                                 merchants.marketing_summary(*_tx_co(spark, base)))
+    """A view that reads the exports anew each time."""
+    return layers.marketing_view_of_exports(spark, base, "marketing_summary", tiers=False)
 
 
 def marketing_tiers(spark, base):
-    return merchants.create_view(spark, "marketing_kpis",
-                                 merchants.marketing_tiers(*_tx_co(spark, base)))
+    """A view that reads the exports anew each time."""
+    return layers.marketing_view_of_exports(spark, base, "marketing_kpis")
 
 
 def country_day_transactions(spark, base):
@@ -311,8 +325,8 @@ def unusual_amounts(spark, base):
 
 # -- card reports -------------------------------------------------------------------
 
-def card_status(spark, base):
-    return _written(spark, "gold", "credit_card_status", cards.card_status(_tx(spark, base)))
+def card_status(spark, base, root=None):
+    return _written(spark, "gold", "credit_card_status", cards.card_status(_tx(spark, base)), root=root)
 
 
 def active_card_count(spark, base):
@@ -320,6 +334,7 @@ def active_card_count(spark, base):
 
 
 def linked_account_groups(spark, base):
+    shared_dir(spark)  # the rounds write checkpoints
     return cards.linked_account_groups(read_raw(spark, base, "credit_cards"), _tx(spark, base))
 
 
@@ -375,9 +390,9 @@ def product_transaction_counts(spark, base):
     return products.product_transaction_counts(*_tx_products(spark, base))
 
 
-def product_sales_ranking(spark, base):
+def product_sales_ranking(spark, base, root=None):
     return _written(spark, "gold", "product_sales_ranking",
-                    products.product_sales_ranking(*_tx_products(spark, base)))
+                    products.product_sales_ranking(*_tx_products(spark, base)), root=root)
 
 
 def tax_inclusive_prices(spark, base):
@@ -400,8 +415,8 @@ def product_pair_counts(spark, base):
 
 # -- sales --------------------------------------------------------------------------
 
-def daily_sales(spark, base):
-    return _written(spark, "gold", "daily_sales", sales.daily_sales(_tx(spark, base)))
+def daily_sales(spark, base, root=None):
+    return _written(spark, "gold", "daily_sales", sales.daily_sales(_tx(spark, base)), root=root)
 
 
 def daily_sales_change(spark, base):
@@ -458,26 +473,26 @@ def daily_sales_forecast(spark, base):
 
 # -- streams ------------------------------------------------------------------------
 
-def stream_daily_sales(spark, base):
-    return streams.stream_daily_sales(spark, base, _store(spark, "stream-daily"))
+def stream_daily_sales(spark, base, root=None):
+    return streams.stream_daily_sales(spark, base, _store(spark, "stream-daily", root))
 
 
-def stream_card_status(spark, base):
-    return streams.stream_card_status(spark, base, _store(spark, "stream-status"))
+def stream_card_status(spark, base, root=None):
+    return streams.stream_card_status(spark, base, _store(spark, "stream-status", root))
 
 
-def stream_apply_transaction_changes(spark, base):
-    return streams.stream_apply_transaction_changes(spark, base, _store(spark, "stream-changes"))
+def stream_apply_transaction_changes(spark, base, root=None):
+    return streams.stream_apply_transaction_changes(spark, base, _store(spark, "stream-changes", root))
 
 
-def stream_merchant_totals(spark, base):
-    return streams.stream_merchant_totals(spark, base, _store(spark, "stream-merchants"))
+def stream_merchant_totals(spark, base, root=None):
+    return streams.stream_merchant_totals(spark, base, _store(spark, "stream-merchants", root))
 
 
-def stream_hourly_volume(spark, base):
-    return streams.stream_hourly_volume(spark, base, _store(spark, "stream-hourly"))
+def stream_hourly_volume(spark, base, root=None):
+    return streams.stream_hourly_volume(spark, base, _store(spark, "stream-hourly", root))
 
 
-def stream_quarantine_invalid_transactions(spark, base):
+def stream_quarantine_invalid_transactions(spark, base, root=None):
     return streams.stream_quarantine_invalid_transactions(spark, base,
-                                                          _store(spark, "stream-quarantine"))
+                                                          _store(spark, "stream-quarantine", root))

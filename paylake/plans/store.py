@@ -13,6 +13,7 @@ job removes them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -133,13 +134,18 @@ class TableStore:
                 if not n.startswith("_")]
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count long")
 
+    def view(self, layer: str, name: str) -> str:
+        """SQL name of a table; stores in one session do not share names."""
+        tag = hashlib.sha256(self.root.encode()).hexdigest()[:8]
+        return f"{layer}_{tag}_{name}"
+
     def register_views(self, layer: str) -> None:
-        """Name every current table of a layer as ``<layer>_<table>`` for SQL.
+        """Name every current table of a layer for SQL, as ``view`` spells it.
 
         The names are views defined by SQL text, which Spark resolves on each
         read; views built on them follow when a publish re-points a name.
         """
         for name, entry in self.current(layer).items():
             if entry["path"] and "," not in entry["path"]:
-                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {layer}_{name} AS "
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.view(layer, name)} AS "
                                f"SELECT * FROM parquet.`{entry['path']}`")

@@ -33,7 +33,9 @@ def recreate_table(spark: SparkSession, name: str, schema: StructType, path: str
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Columns and types of a catalog table."""
-    return spark.sql(f"DESCRIBE TABLE {name}").where(~F.col("col_name").startswith("#"))
+    fields = spark.table(name).schema
+    rows = [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in fields]
+    return spark.createDataFrame(rows, "col_name string, data_type string, comment string")
 
 
 def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:

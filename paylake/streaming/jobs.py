@@ -40,7 +40,7 @@ def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.parquet(path[:-1] + "[" + path[-1] + "]*")
+    df = reader.parquet(path[:-1] + "[" + path[-1] + "]")
     if with_position:
         df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
                                               F.col("_metadata.row_index").alias("row")))
