@@ -31,18 +31,16 @@ def statistics(text: Column) -> dict[str, Column]:
     size = F.greatest(F.length(text), F.lit(1))
 
     def share(signs: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, signs, ""))) / size
+        return F.regexp_count(text, F.lit(signs)) / size
 
     words = F.split(F.trim(text), r"[ \t\n\x0B\f\r]+")
     lines = F.split(text, "\n")
     return {
         "length": F.length(text).cast("double"),
-        "symbols": share("#*$%&|<>{}[]\\^~_=+@"),
-        "exclamations": share("!?"),
-        "capitals": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        "digits": share("0123456789"),
-        "stops": share(".,;:"),
-        "blanks": share(" \t\n"),
+        "symbols": share(r"[#*$%&|<>{}\[\]\\^~_=+@]"),
+        "capitals": share("[A-Z]"),
+        "digits": share("[0-9]"),
+        "word_length": size / F.greatest(F.size(words), F.lit(1)),
         "distinct_words": F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)),
         "distinct_lines": F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1)),
     }
