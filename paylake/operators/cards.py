@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, TOTAL
 from ..functions.prefix import keyed_running
-from .common import payments
+from .common import join_spread, payments
 
 
 def latest_rows_order():
@@ -202,12 +202,13 @@ def card_blocking_moments(tx: DataFrame, min_declines: int = 3) -> DataFrame:
     Per card, the last approved time; then the declined attempts after it.
     A card is listed when at least ``min_declines`` declines follow and no
     approval does: ``blocked_since`` is the first of those declines.  Both
-    steps are per-card aggregates, so a busy card is combined map-side.
+    steps are per-card aggregates, so a busy card is combined map-side, and
+    its rows are spread where they meet the last approved time.
     """
     p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
     last_ok = p.groupBy("card_id").agg(
         F.max(F.when(F.col("approved"), F.col("ts"))).alias("last_approved"))
-    after = (p.join(last_ok, "card_id")
+    after = (join_spread(p, last_ok, "card_id", "id")
              .where(F.col("last_approved").isNull() | (F.col("ts") > F.col("last_approved"))))
     blocked = after.groupBy("card_id", "last_approved").agg(
         F.min(F.when(F.col("is_declined"), F.col("ts"))).alias("blocked_since"),

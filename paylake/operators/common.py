@@ -65,13 +65,30 @@ def merchant_keys(tx: DataFrame, col: str = "business_id") -> DataFrame:
     return tx.select(F.col(col).alias("company_id")).where(F.col("company_id").isNotNull()).distinct()
 
 
-def exact_ratio_key(num_cents, den, digits: int = 18) -> Column:
-    """floor(num * 10^digits / den) as an exact integer, for comparing means.
+def mean_key(num_cents: Column, den: Column) -> Column:
+    """An exact sort key for ``num_cents / den``: equal keys mean equal means.
 
-    Two different means over at most 10^9 rows each differ by more than one
-    unit of this key, so equal keys mean equal means.
+    Long division in three steps gives the whole part and 36 decimal places.
+    Different means over fewer than 10^18 rows each differ by more than that.
     """
-    n = (num_cents if isinstance(num_cents, Column) else F.col(num_cents)).cast("decimal(38,0)")
-    d = (den if isinstance(den, Column) else F.col(den)).cast("decimal(38,0)")
-    scaled = (n * F.lit(10 ** digits).cast("decimal(38,0)")).cast("decimal(38,0)")
-    return ((scaled - F.pmod(scaled, d)) / d).cast("decimal(38,0)")
+    rest, rows = num_cents.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    parts = []
+    for step in ("whole", "places", "more_places"):
+        left = F.pmod(rest, rows)
+        parts.append(((rest - left) / rows).cast("decimal(38,0)").alias(step))
+        rest = (left * F.lit(10 ** 18).cast("decimal(38,0)")).cast("decimal(38,0)")
+    return F.struct(*parts)
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str,
+                parts: int = 32) -> DataFrame:
+    """Join rows to a table with one row per key, each key's rows over ``parts`` tasks.
+
+    A table that was just aggregated by the key is already dealt out by it, and
+    then Spark cannot split a key that holds a large share of the rows.  So the
+    rows of a key are parted by ``spread_by``, and its one row is repeated for
+    every part.  Rows with a null key drop out.
+    """
+    copies = per_key.withColumn("_part", F.explode(F.expr(f"sequence(0, {parts - 1})")))
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    return rows.withColumn("_part", part).join(copies, [key, "_part"]).drop("_part")

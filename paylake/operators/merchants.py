@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, TOTAL, cents, mean_half_up, round_cents
-from .common import (distinct_companies, exact_ratio_key, merchant_keys, payments,
+from .common import (distinct_companies, join_spread, mean_key, merchant_keys, payments,
                      time_text_between)
 
 
@@ -46,7 +46,7 @@ def best_average_company(tx: DataFrame, co: DataFrame) -> DataFrame:
                .join(distinct_companies(co).select("company_id", "company_name"), "company_id")
                .groupBy("company_name")
                .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-               .withColumn("key", exact_ratio_key(cents("total"), "n")))
+               .withColumn("key", mean_key(cents("total"), F.col("n"))))
     best = by_name.agg(F.max("key").alias("key"))
     return (by_name.join(best, "key", "left_semi")
             .select("company_name", mean_half_up("total", "n").alias("avg_amount")))
@@ -195,15 +195,16 @@ def unusual_amounts(tx: DataFrame) -> DataFrame:
     """Rows more than three population standard deviations above their merchant's mean.
 
     The merchant statistics are one row per merchant and join back to the
-    rows; a merchant whose amounts are all equal yields nothing, which the
+    rows, which are spread so that a busy merchant fills no single task; a merchant whose amounts are all equal yields nothing, which the
     exact test ``amount * n > total`` guarantees despite floating point.
     """
-    p = payments(tx).where(F.col("business_id").isNotNull())
-    stats = (p.groupBy(F.col("business_id").alias("company_id"))
+    p = payments(tx).where(F.col("business_id").isNotNull()).select(
+        "id", F.col("business_id").alias("company_id"), "amt")
+    stats = (p.groupBy("company_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("total"),
                   F.stddev_pop(F.col("amt").cast("double")).alias("merchant_stddev"))
              .withColumn("merchant_mean", (F.col("total") / F.col("n")).cast("double")))
-    joined = p.join(stats, p.business_id == stats.company_id)
+    joined = join_spread(p, stats, "company_id", "id")
     above = (F.col("amt") * F.col("n") > F.col("total")) & (
         F.col("amt").cast("double") > F.col("merchant_mean") + 3 * F.col("merchant_stddev"))
     return joined.where(above).select(
