@@ -109,3 +109,25 @@ def monthly_sales_by_origin(tx: DataFrame, eu: DataFrame, am: DataFrame) -> Data
     return (per_user_month.join(users, "user_num")
             .groupBy("month", "origin")
             .agg(F.sum("n").alias("transactions"), F.sum("total").cast(TOTAL).alias("total_amount")))
+
+
+def purchase_retention(tx: DataFrame) -> DataFrame:
+    """Share of each month's new buyers that buys again in each later month.
+
+    A user belongs to the month of their first approved purchase.  Rows shrink
+    to one per user and month before they are compared, so a user with a large
+    share of all rows costs one row per task.
+    """
+    months = (_with_user_num(tx).where(F.col("approved") & F.col("ts").isNotNull())
+              .select("user_num", F.trunc("day", "month").alias("month")).distinct())
+    cohort = F.min("month").over(Window.partitionBy("user_num"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (months.withColumn("cohort_month", cohort)
+              .groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # Everyone in a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_users",
+        (F.col("active_users") / F.col("cohort_size")).alias("retention"))

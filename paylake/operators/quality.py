@@ -248,3 +248,30 @@ def silver_violations(silver: dict[str, DataFrame]) -> DataFrame:
                       .select(F.lit(f"fk:{rel}").alias("relation"), F.col("k").alias("key_value"),
                               "occurrences"))
     return _union_all(frames)
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, blanks, distinct values, shortest and longest text.
+
+    Columns become (column, value) rows that are counted map-side, so a value
+    that fills a column costs one row per task, and distinct counts are exact.
+    A column without values, or of an empty table, still has its row.
+    """
+    profiles = []
+    for name, table in tables.items():
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in table.columns]))
+        counted = table.select(cells.alias("cell")).select("cell.*").groupBy(
+            "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        columns = table.sparkSession.createDataFrame(
+            [(c, None, 0) for c in table.columns], "column_name string, value string, n long")
+        size, blank = F.length("value"), F.trim("value") == ""
+        profiles.append(counted.unionByName(columns).groupBy("column_name").agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+            F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_count"),
+            F.count("value").alias("distinct_count"),
+            F.min(size).alias("min_length"), F.max(size).alias("max_length"))
+            .select(F.lit(name).alias("table_name"), "*"))
+    return _union_all(profiles)

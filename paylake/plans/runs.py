@@ -172,6 +172,13 @@ def orphan_keys(spark, base):
     return quality.orphan_keys(_src(spark, base))
 
 
+def profile_raw_tables(spark, base):
+    """What the exports hold before any cleaning, change logs left out."""
+    names = ("transactions", "companies", "credit_cards", "european_users", "american_users",
+             "products")
+    return quality.profile_tables({name: read_raw(spark, base, name) for name in names})
+
+
 def add_missing_parents(spark, base, root=None):
     """Store cards and merchants with a key-only row for each missing parent; list those."""
     src = _src(spark, base)
@@ -376,6 +383,10 @@ def user_spend_summary(spark, base):
     return customers.user_spend_summary(_tx(spark, base))
 
 
+def purchase_retention(spark, base):
+    return customers.purchase_retention(_tx(spark, base))
+
+
 def monthly_sales_by_origin(spark, base):
     return customers.monthly_sales_by_origin(_tx(spark, base), *_users(spark, base))
 

@@ -121,3 +121,42 @@ def test_refresh_daily_sales_equals_rebuild(spark, edge):
         read_raw(spark, edge, "transactions", with_position=True),
         read_raw(spark, edge, "transaction_updates"))
     assert refreshed == rows(sales.daily_sales(after), "sales_date", "total_sales")
+
+
+def test_retention_by_first_month(spark, edge):
+    got = rows(runs.purchase_retention(spark, edge), "months_since", "cohort_size",
+               "active_users", "retention")
+    assert got == [(0, 2, 2, 1.0), (1, 2, 1, 0.5)]
+
+
+def test_profile_counts_cells(spark):
+    from paylake.operators import quality
+    table = spark.createDataFrame([("é", None), ("E ", None), ("é", None), (" ", None), ("", None)],
+                                  "a string, b string")
+    got = quality.profile_tables({"t": table, "empty": table.limit(0)}).collect()
+    assert {tuple(r) for r in got} == {
+        ("t", "a", 5, 0, 2, 4, 0, 2), ("t", "b", 5, 5, 0, 0, None, None),
+        ("empty", "a", 0, 0, 0, 0, None, None), ("empty", "b", 0, 0, 0, 0, None, None)}
+
+
+def test_mean_keys_tell_close_means_apart(spark):
+    from pyspark.sql import functions as F
+    from paylake.operators.common import mean_key
+    n = 10 ** 16  # rows per name, far more than a mean's leading decimals can tell apart
+    means = spark.createDataFrame([(n + 1, n), (n + 2, n + 1), (2 * n + 2, 2 * n), (-1, 3)],
+                                  "cents long, n long")
+    a, b, same, low = (r.k for r in means.select(mean_key(F.col("cents"), F.col("n"))
+                                                 .alias("k")).collect())
+    assert a > b > low and a == same
+
+
+def test_hot_keys_are_spread_over_join_tasks(spark):
+    from pyspark.sql import functions as F
+    from paylake.operators.common import join_spread
+    sales = spark.range(2000).select(F.col("id").cast("string").alias("id"), F.when(
+        F.col("id") > 20, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("shop"))
+    totals = sales.groupBy("shop").agg(F.count(F.lit(1)).alias("n"))
+    spread = join_spread(sales, totals.hint("merge"), "shop", "id")
+    assert "hashpartitioning(shop" in (text := spread._jdf.queryExecution().toString())
+    assert "_part" in text.split("SortMergeJoin", 1)[1].splitlines()[0]
+    assert rows(spread, "id", "shop", "n") == rows(sales.join(totals, "shop"), "id", "shop", "n")
