@@ -152,6 +152,31 @@ def deduplicate_transactions(raw_with_position: DataFrame) -> DataFrame:
             .select("r.*"))
 
 
+def last_delivered(raw_with_position: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw tables with one row per primary key: the last in file order.
+
+    American users count as delivered after European ones, so an id in both
+    files keeps its American row.  Ids that read as the same number are one key.
+    """
+    def last(df: DataFrame, key: Column, order: Column) -> DataFrame:
+        row = F.struct(*[c for c in df.columns if c != POSITION])
+        return df.groupBy(key.alias("_key")).agg(F.max_by(row, order).alias("r")).select("r.*")
+
+    src, at = raw_with_position, F.col(POSITION)
+    american = F.col("_american")
+    users = last(src["european_users"].withColumn("_american", F.lit(False)).unionByName(
+        src["american_users"].withColumn("_american", F.lit(True))),
+        parse.whole_number("id"), F.struct(american, at))
+    return {
+        "transactions": last(src["transactions"], F.col("id"), at),
+        "companies": last(src["companies"], F.col("company_id"), at),
+        "credit_cards": last(src["credit_cards"], F.col("id"), at),
+        "products": last(src["products"], parse.whole_number("id"), at),
+        "european_users": users.where(~american).drop("_american"),
+        "american_users": users.where(american).drop("_american"),
+    }
+
+
 QUARANTINE_REASONS = ["bad_amount", "bad_basket", "bad_declined", "bad_timestamp", "missing_key"]
 
 
@@ -188,6 +213,6 @@ __all__ = [
     "CLEAN_TRANSACTION_COLUMNS", "MONEY", "clean_transactions", "clean_products",
     "combine_users", "clean_companies", "clean_cards", "transaction_product_bridge",
     "with_tx_date", "redate_transactions", "distinct_products", "basket_item_rows",
-    "flatten_transactions", "deduplicate_transactions", "validation_reasons",
-    "split_invalid", "quarantine_invalid_transactions",
+    "flatten_transactions", "deduplicate_transactions", "last_delivered",
+    "validation_reasons", "split_invalid", "quarantine_invalid_transactions",
 ]

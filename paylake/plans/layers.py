@@ -12,11 +12,13 @@ Every job replaces its tables on a rerun; nothing is appended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import PLAIN_DECIMAL_RE
+from ..functions.parse import PLAIN_DECIMAL_RE, whole_number
 from ..operators import cleaning, quality
 from ..sources.raw import table_path
 from . import gold
@@ -79,6 +81,30 @@ def stage_silver(src: dict[str, DataFrame], store: TableStore) -> list[dict]:
     return [store.stage("silver", n, df) for n, df in silver_frames(src).items()]
 
 
+def stage_repaired_silver(delivered: dict[str, DataFrame], store: TableStore) -> list[dict]:
+    """Silver with one row per primary key and a parent for every foreign key.
+
+    ``delivered`` are the raw tables with their file positions.  Keys that
+    transactions or cards name but no table holds get a row of their own, null
+    but for the key.
+    """
+    frames = silver_frames(cleaning.last_delivered(delivered))
+    staged = [store.stage("silver", "transactions_clean", frames["transactions_clean"])]
+    tx = store.spark.read.parquet(staged[0]["path"])
+    owners = frames["credit_cards_clean"].select(whole_number("user_id", signed=False))
+    named = {"companies_clean": ("company_id", tx.select("company_id")),
+             "credit_cards_clean": ("card_id", tx.select("card_id")),
+             "users_combined": ("user_id", tx.select("user_id").union(owners)),
+             "products_clean": ("product_id", tx.select(F.explode("product_ids")))}
+    for name, (key, children) in named.items():
+        table = frames[name]
+        missing = children.toDF("key_value").where(F.col("key_value").isNotNull()).distinct().join(
+            table.select(F.col(key).alias("key_value")), "key_value", "left_anti")
+        staged.append(store.stage("silver", name, table.unionByName(
+            quality.key_only_rows(missing, table, key))))
+    return staged
+
+
 def build_silver_layer(spark: SparkSession, src: dict[str, DataFrame],
                        store: TableStore) -> DataFrame:
     """Clean the five silver tables and publish them together."""
@@ -88,15 +114,16 @@ def build_silver_layer(spark: SparkSession, src: dict[str, DataFrame],
     return _counts(spark, staged, SILVER_TABLES)
 
 
-def publish_with_key_gate(spark: SparkSession, src: dict[str, DataFrame],
-                          store: TableStore) -> DataFrame:
+def publish_with_key_gate(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
+                          stage: Callable = stage_silver) -> DataFrame:
     """Publish silver only when its keys hold; return the blocking violations.
 
     The candidates are written first and checked as written, so the check
     and the publish see the same rows.  On any violation nothing is published
-    and the previous silver tables keep reading as before.
+    and the previous silver tables keep reading as before.  ``stage`` writes
+    the candidates.
     """
-    staged = stage_silver(src, store)
+    staged = stage(src, store)
     candidates = {e["table_name"]: spark.read.parquet(e["path"]) for e in staged}
     violations = quality.silver_violations(candidates)
     report = store.stage("reports", "silver_key_violations", violations)
@@ -220,13 +247,13 @@ def marketing_view_of_exports(spark: SparkSession, base: str, name: str, cut: in
 
 
 def refresh_all_layers(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
-                       run_id: str) -> DataFrame:
+                       run_id: str, stage: Callable = stage_silver) -> DataFrame:
     """Raw to bronze, silver (behind the key gate) and gold, resumable by ``run_id``.
 
     Each finished step is recorded under the run; a restarted run skips the
     steps already recorded, so it ends with the same tables as an
     uninterrupted one.  When the gate refuses, silver and gold stay as they
-    were and gold is not rebuilt.
+    were and gold is not rebuilt.  ``stage`` writes the silver candidates.
     """
     done = _finished_steps(store, run_id)
     if "bronze" not in done:
@@ -236,7 +263,7 @@ def refresh_all_layers(spark: SparkSession, src: dict[str, DataFrame], store: Ta
     if "gate" not in done:
         audit = quality.audit_keys(raw)
         store.write("reports", "key_audit", audit)
-        violations = publish_with_key_gate(spark, raw, store)
+        violations = publish_with_key_gate(spark, raw, store, stage)
         _finish_step(store, run_id, "gate", blocked=violations.limit(1).count() > 0)
     blocked = _finished_steps(store, run_id).get("gate", False)
     if not blocked and "gold" not in done:

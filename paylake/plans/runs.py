@@ -78,6 +78,16 @@ def refresh_all_layers(spark, base, root=None, run_id="run"):
     return layers.refresh_all_layers(spark, _src(spark, base), store, run_id=run_id)
 
 
+def refresh_all_layers_deduplicated(spark, base, root=None, run_id="run"):
+    """The full refresh for exports with repeated keys or missing parents, repaired in silver."""
+    delivered = {name: read_raw(spark, base, name, with_position=True) for name in
+                 ("transactions", "companies", "credit_cards", "european_users",
+                  "american_users", "products")}
+    return layers.refresh_all_layers(
+        spark, _src(spark, base), _store(spark, "refresh-deduplicated", root), run_id,
+        stage=lambda _, store: layers.stage_repaired_silver(delivered, store))
+
+
 def describe_tables(spark, base, root=None):
     store = _store(spark, "describe", root)
     layers.build_silver_layer(spark, _src(spark, base), store)

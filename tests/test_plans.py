@@ -17,7 +17,8 @@ BATCH_QUERIES = [n for n, f in inspect.getmembers(runs, inspect.isfunction)
                  if f.__module__ == runs.__name__ and not n.startswith("_")
                  and not n.startswith("stream_")
                  and n not in ("load_bronze_tables", "build_silver_layer", "build_gold_layer",
-                               "publish_with_key_gate", "refresh_all_layers", "describe_tables",
+                               "publish_with_key_gate", "refresh_all_layers", "refresh_all_layers_deduplicated",
+                               "describe_tables",
                                "write_partitioned_fact", "export_product_ranking",
                                "refresh_daily_sales", "store_raw_transactions",
                                "transaction_id_scan", "linked_account_groups",

@@ -89,3 +89,18 @@ def test_missing_parents_are_on_file_afterwards(spark, data_dir, root):
                    companies=store.read("silver", "companies"))
     assert quality.add_missing_parents(sources["transaction_updates"], sources["credit_cards"],
                                        sources["companies"]).count() == 0
+
+
+def test_repaired_exports_publish_every_layer(spark, data_dir, root):
+    folder = f"{data_dir}/odd"
+    got = rows(runs.refresh_all_layers_deduplicated(spark, folder, root=root))
+    store = TableStore(spark, f"{root}/refresh-deduplicated")
+    assert set(store.current("silver")) == set(layers.SILVER_TABLES)
+    assert set(store.current("gold")) == set(layers.GOLD_TABLES)
+    tx = store.read("silver", "transactions_clean")
+    raw = read_raw(spark, folder, "transactions")
+    assert tx.count() == raw.select("id").distinct().count() < raw.count()
+    american = {r[0] for r in read_raw(spark, folder, "american_users").select("id").collect()}
+    users = store.read("silver", "users_combined").where("origin = 'european'").collect()
+    assert not american & {str(r.user_id) for r in users}
+    assert rows(runs.refresh_all_layers_deduplicated(spark, folder, root=root)) == got
