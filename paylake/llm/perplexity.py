@@ -33,7 +33,7 @@ TABLE_BITS = 21
 SYMBOLS = b"#*$%&|<>"
 
 _GRAMS = "lang string, gram long, n long"
-_RULES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
+_RULES = ("doc_id long, lang string, text_key long, n_words long, word_chars long, n_symbols long, "
           "n_dup_lines long, n_repeat_words long, surprise double")
 
 
@@ -66,7 +66,7 @@ def _distinct_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, group:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]):
-    """Slices of rows: ids, language codes and names, bytes, and row offsets."""
+    """Slices of rows: first column, language codes and names, bytes, and row offsets."""
     for batch in batches:
         data, offsets = windows.utf8(batch.column(2))
         codes, names = _language_codes(batch.column(1))
@@ -163,13 +163,21 @@ def _sorted_table(entries: DataFrame, order: int) -> tuple[np.ndarray, np.ndarra
     return at[rank], values[rank]
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """One row per language and text.  Only texts that repeat are grouped."""
+    repeated = keep(docs.groupBy("text_key").count().where("count > 1").select("text_key"),
+                    "repeated-texts")
+    return docs.join(repeated, "text_key", "left_anti").unionByName(
+        docs.join(repeated, "text_key", "left_semi").dropDuplicates(["text_key"]))
+
+
 def train(docs: DataFrame) -> Model:
-    """Modified Kneser-Ney model of all texts, one set of n-grams per language.
+    """Modified Kneser-Ney model of the distinct texts, one set of n-grams per language.
 
     Counts of lower orders are numbers of different bytes seen before the
     n-gram.  At most ``2 ** TABLE_BITS`` entries per order reach the driver.
     """
-    grams = keep(docs.select("doc_id", "lang", "text").mapInArrow(_count, _GRAMS)
+    grams = keep(_distinct_texts(docs).select("text_key", "lang", "text").mapInArrow(_count, _GRAMS)
                  .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
     orders = [grams]
     for order in range(ORDER - 1, 0, -1):
@@ -242,7 +250,7 @@ def _measure(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     space = windows.is_space()
-    for ids, codes, names, data, offsets in _slices(batches):
+    for rows, codes, names, data, offsets in _slices(batches):
         start, end, words = windows.word_spans(data, offsets)
         sizes = np.diff(words)
         group = np.repeat(codes, sizes)
@@ -258,9 +266,10 @@ def _measure(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
                    _per_row(symbol[data], offsets), _repeated_lines(data, offsets),
                    _repeated_words(windows.word_hashes(data, start, end), words)]
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(names, pa.string()).take(pa.array(codes)),
+            [rows.field("doc_id"), pa.array(names, pa.string()).take(pa.array(codes)),
+             rows.field("text_key"),
              *(pa.array(c.astype(np.int64)) for c in columns), pa.array(surprise)],
-            names=["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+            names=["doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                    "n_repeat_words", "surprise"])
 
 
@@ -271,20 +280,24 @@ def judge_documents(docs: DataFrame, reach: float = 4.0, least_words: int = 50,
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated`` percent of them in repeated three-word windows.  Other
     documents are ``kept`` if their perplexity lies in their language's band:
-    the quartiles of the language's documents that pass the base rules, widened
-    by ``reach`` times the distance between them.
+    the quartiles of the language's distinct texts that pass the base rules,
+    widened by ``reach`` times the distance between them.  The model and the
+    band count copies once, or a text that is copied often would set both.
 
     Null texts read as empty.  Documents without a language form a language of
     their own.  Rows are judged one by one, copies alike.
     """
+    docs = docs.select("doc_id", "lang", "text", F.xxhash64("lang", "text").alias("text_key"))
     model = train(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = keep(docs.select("doc_id", "lang", "text").mapInArrow(
+    rows = keep(docs.select(F.struct("doc_id", "text_key"), "lang", "text").mapInArrow(
         lambda b: _measure(b, shared.value), _RULES), "document-measures").withColumn(
         "base_failed", (F.col("n_words") < least_words)
         | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 1000)
-    bands = (rows.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
+    texts = rows.where(~F.col("base_failed")).groupBy("lang", "text_key").agg(
+        F.min("surprise").alias("surprise"))
+    bands = (texts.groupBy("lang").agg(quartiles.alias("q"))
              .select(F.col("lang").alias("of"),
                      (F.col("q")[0] - reach * (F.col("q")[1] - F.col("q")[0])).alias("low"),
                      (F.col("q")[1] + reach * (F.col("q")[1] - F.col("q")[0])).alias("high")))

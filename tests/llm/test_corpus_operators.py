@@ -145,6 +145,18 @@ def test_text_counts(docs, rows):
         assert not (r.base_failed and r.kept)
 
 
+def test_copies_leave_the_perplexity_band_alone(spark):
+    # Made-up texts: one of them is most of the language's rows.
+    draw = random.Random(3)
+    vocabulary = ["".join(draw.choices("abcdeéß", k=draw.randint(1, 7))) for _ in range(400)]
+    plain = [" ".join(draw.choices(vocabulary, k=100)) for _ in range(60)]
+    tables.ship_package(spark)
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(plain + plain[:1] * 200)],
+                               "doc_id long, text string, lang string")
+    kept = perplexity.judge_documents(df).where("kept").count()
+    assert kept == df.count()
+
+
 def test_held_out_quality(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
