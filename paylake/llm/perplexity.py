@@ -2,10 +2,13 @@
 
 The language model is a modified Kneser-Ney model (Chen and Goodman, 1999) over
 the bytes of words.  Each word stands between blanks, so a word's probability
-does not depend on its neighbours and is worked out once per slice of texts.
-Spark counts the n-grams of all documents and derives the probabilities order
-by order.  The finished model is a pair of sorted hash arrays per order with a
-fixed largest size, whatever the corpus.
+does not depend on its neighbours.  Spark counts the n-grams of all documents
+and derives the probabilities order by order.  The finished model is a table
+with a row for every n-gram, which grows with the corpus.
+
+Texts are scored by a join with that table.  A slice of texts sends each of its
+n-grams once, with the places of the texts that hold it, so the join moves few
+rows; the texts themselves stay where they are.
 
 A document's score is the mean negative log-probability of its words.  Text of
 one language keeps close to one value; noise, upper case and repeated words
@@ -27,14 +30,16 @@ from paylake.llm.tables import keep
 
 #: Bytes in an n-gram of the highest order.
 ORDER = 4
-#: Entries per order are merged into at most two to the power of this.
-TABLE_BITS = 21
+#: Bytes of text whose n-grams are sorted at once, unless one text is longer.
+SLICE = 1 << 22
 #: Characters that are counted as symbols.
 SYMBOLS = b"#*$%&|<>"
 
 _GRAMS = "lang string, gram long, n long"
+_USES = "slice long, lang string, gram long, places binary"
+_SUMS = "slice long, place long, total double, text_key long"
 _RULES = ("doc_id long, lang string, text_key long, n_words long, word_chars long, n_symbols long, "
-          "n_dup_lines long, n_repeat_words long, surprise double")
+          "n_dup_lines long, n_repeat_words long")
 
 
 def _language_codes(lang: pa.Array) -> tuple[np.ndarray, list[str | None]]:
@@ -43,51 +48,134 @@ def _language_codes(lang: pa.Array) -> tuple[np.ndarray, list[str | None]]:
     return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
 
 
-def _distinct_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, group: np.ndarray):
-    """``(first, inverse, grams, edges)`` of the distinct (word, group) pairs.
+def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of highest order as integers, and the row of each.
 
-    ``grams`` packs the bytes of each n-gram of highest order into an integer,
-    word after word; ``edges`` are the words' bounds in it.
+    They end at the bytes of words and at one blank after each word.
     """
-    h = windows.word_hashes(data, start, end) ^ windows.mix(group.astype(np.uint64) + np.uint64(1))
-    _, first, inverse = np.unique(h, return_index=True, return_inverse=True)
-    size = end[first] - start[first]
-    edges = np.concatenate([[0], np.cumsum(size + 1)])
-    # Each word is preceded by ORDER - 1 blanks and followed by one.
-    padded = np.full(int(size.sum()) + ORDER * len(first), 32, np.uint8)
-    place = np.arange(len(first)) * ORDER + np.cumsum(size) - size + ORDER - 1
-    inside = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-    padded[np.repeat(place, size) + inside] = data[np.repeat(start[first], size) + inside]
-    at = np.repeat(place - edges[:-1], size + 1) + np.arange(edges[-1])
-    grams = np.zeros(len(at), np.int64)
-    for back in range(ORDER - 1, -1, -1):
-        grams = grams << 8 | padded[at - back]
-    return first, inverse, grams, edges
-
-
-def _slices(batches: Iterator[pa.RecordBatch]):
+    space = windows.is_space()[data]
+    last = np.zeros(len(data), bool)
+    last[offsets[1:][np.diff(offsets) > 0] - 1] = True
+    # Of a stretch of white space the first byte stays; a row's end gets a blank.
+    stay = ~space
+    stay[1:] |= ~space[:-1] & ~last[:-1]
+    size = stay + (last & ~space).astype(np.int64)
+    row = np.repeat(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), size)
+    text = np.repeat(np.where(space, 32, data).astype(np.uint8), size)
+    text[(np.cumsum(size) - 1)[last & ~space]] = 32
+    grams = text.astype(np.uint64)
+    border = np.zeros(len(text), bool)
+    for back in range(1, ORDER):
+        before = np.full(len(text), 32, np.uint8)
+        before[back:] = text[:-back]
+        border |= before == 32
+        grams |= np.where(border, 32, before).astype(np.uint64) << np.uint64(8 * back)
+    return grams, row
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int = windows.SLICE):
     """Slices of rows: first column, language codes and names, bytes, and row offsets."""
     for batch in batches:
         data, offsets = windows.utf8(batch.column(2))
         codes, names = _language_codes(batch.column(1))
-        for a, b in windows.row_slices(offsets, windows.SLICE):
+        for a, b in windows.row_slices(offsets, size):
             yield (batch.column(0)[a:b], codes[a:b], names, data[offsets[a]:offsets[b]],
                    offsets[a:b + 1] - offsets[a])
 
 
+def _languages(batches: Iterator[pa.RecordBatch]):
+    """Per slice and language: its name, the texts' keys, n-grams, and their rows."""
+    for keys, codes, names, data, offsets in _slices(batches, SLICE):
+        grams, row = _grams(data, offsets)
+        keys = keys.to_numpy()
+        for code in np.unique(codes):
+            inside = codes == code
+            mine = inside[row]
+            yield names[code], keys[inside], grams[mine], (np.cumsum(inside) - 1)[row[mine]]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, codes, names, data, offsets in _slices(batches):
-        start, end, words = windows.word_spans(data, offsets)
-        group = np.repeat(codes, np.diff(words))
-        first, inverse, grams, edges = _distinct_words(data, start, end, group)
-        uses = np.repeat(np.bincount(inverse, minlength=len(first)), np.diff(edges))
-        key = np.repeat(group[first].astype(np.int64), np.diff(edges)) << 8 * ORDER | grams
-        key, at = np.unique(key, return_inverse=True)
-        total = np.bincount(at, uses, len(key)).astype(np.int64)
-        lang = pa.array(names, pa.string()).take(pa.array(key >> 8 * ORDER))
+    for lang, _, grams, _ in _languages(batches):
+        grams, n = np.unique(grams, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
+             pa.array(n)], names=["lang", "gram", "n"])
+
+
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each n-gram of a slice with the places of its texts, one for every use.
+
+    Places ascend and are stored as steps from the one before; a byte of 255
+    says that the step goes on in the next byte.  A row with a negative n-gram
+    holds the keys of the slice's texts instead.
+    """
+    for lang, keys, grams, place in _languages(batches):
+        # Five bytes of n-gram and three of place: a slice has fewer rows than those can count.
+        both = np.sort(grams << np.uint64(24) | place.astype(np.uint64))
+        grams, place = both >> np.uint64(24), (both & np.uint64(0xFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        step = np.diff(place, prepend=0)
+        step[first] = place[first]
+        ends = np.cumsum(step // 255 + 1)
+        steps = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+        steps[ends - 1] = step % 255
+        # Equal slices share a number; their sums and copies then add up alike.
+        number = windows.Rolling(keys.astype(np.uint64)).of(np.array([0]), np.array([len(keys)]))
+        bounds = np.concatenate([[0], ends[np.append(first, len(grams))[1:] - 1]]) \
+            if len(grams) else np.array([0])
+        places = pa.Array.from_buffers(pa.binary(), len(first), [
+            None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(steps)])
+        rows = len(first) + 1
         yield pa.RecordBatch.from_arrays(
-            [lang, pa.array(key & ((1 << 8 * ORDER) - 1)), pa.array(total)],
-            names=["lang", "gram", "n"])
+            [pa.array(np.repeat(number.astype(np.int64), rows)), pa.array([lang] * rows, pa.string()),
+             pa.array(np.append(grams[first].astype(np.int64), -1 - (number >> np.uint64(1)).astype(
+                 np.int64))),
+             pa.concat_arrays([places, pa.array([keys.tobytes()], pa.binary())])],
+            names=["slice", "lang", "gram", "places"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums per text of the n-grams in a partition, and the texts' keys."""
+    def rows(number, place, total, key):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(place), number)), pa.array(place), total, key],
+            names=["slice", "place", "total", "text_key"])
+
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        numbers, values = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+        header = batch.column(3).to_numpy(zero_copy_only=False)
+        for at in np.flatnonzero(header):
+            keys = np.frombuffer(batch.column(1)[at].as_py(), np.int64)
+            yield rows(numbers[at], np.arange(len(keys)), pa.nulls(len(keys), pa.float64()),
+                       pa.array(keys))
+        use = pa.array(~header)
+        numbers, values = numbers[~header], values[~header]
+        steps, bounds = windows.utf8(batch.column(1).filter(use))
+        total = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
+        ends = np.flatnonzero(steps != 255)
+        gram = np.searchsorted(bounds, ends, "right") - 1
+        place = total[ends + 1] - total[bounds[gram]]
+        order = np.argsort(numbers[gram], kind="stable")
+        gram, place = gram[order], place[order]
+        found, first = np.unique(numbers[gram], return_index=True)
+        for number, a, b in zip(found.tolist(), first, np.append(first, len(gram))[1:]):
+            new = np.bincount(place[a:b], values[gram[a:b]])
+            old = sums.get(number, new[:0])
+            if len(old) < len(new):
+                old, new = new, old
+            old[:len(new)] += new
+            sums[number] = old
+        if sum(map(len, sums.values())) > 1 << 22:
+            yield from _drain(sums, rows)
+    yield from _drain(sums, rows)
+
+
+def _drain(sums: dict[int, np.ndarray], rows) -> Iterator[pa.RecordBatch]:
+    while sums:
+        number, total = sums.popitem()
+        place = np.flatnonzero(total)
+        yield rows(number, place, pa.array(total[place]), pa.nulls(len(place), pa.int64()))
 
 
 def _discounts(grams: DataFrame) -> list[float]:
@@ -101,68 +189,6 @@ def _discounts(grams: DataFrame) -> list[float]:
     return [min(max(d, 0.1), 0.95 * i) for i, d in zip((1, 2, 3), raw)]
 
 
-
-class Model:
-    """Sorted hash arrays per order: log-probabilities, and weights of contexts."""
-
-    def __init__(self, seen: list[tuple[np.ndarray, np.ndarray]],
-                 contexts: list[tuple[np.ndarray, np.ndarray]]):
-        self.seen, self.contexts = seen, contexts
-
-    @staticmethod
-    def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray):
-        slots, values = table
-        at = np.minimum(np.searchsorted(slots, keys), len(slots) - 1)
-        return slots[at] == keys, values[at]
-
-    def score(self, langs: np.ndarray, grams: np.ndarray, slot) -> np.ndarray:
-        """Log-probability of each n-gram's last byte after the others."""
-        result = np.zeros(len(grams))
-        open_ = np.arange(len(grams))
-        for order in range(ORDER, 0, -1):
-            part = grams[open_] & ((1 << 8 * order) - 1)
-            found, value = self._find(self.seen[order - 1], slot(langs[open_], part, order))
-            result[open_[found]] += value[found]
-            open_, part = open_[~found], part[~found]
-            if not len(open_):
-                return result
-            known, weight = self._find(self.contexts[order - 1],
-                                       slot(langs[open_], part >> 8, -order))
-            result[open_] += np.where(known, weight, 0)
-        result[open_] += np.log(1 / 256)
-        return result
-
-
-def _hash(langs: np.ndarray, grams: np.ndarray, order: int) -> np.ndarray:
-    """The table slot of an entry; the same in tasks that build and that score."""
-    h = windows.mix(grams.astype(np.uint64) ^ windows.mix(
-        langs ^ np.uint64((order + 64) * 0x9E3779B97F4A7C15 % (1 << 64))))
-    return (h >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
-
-
-def _name_hash(name: str | None) -> np.uint64:
-    """A number for a language that all tasks agree on."""
-    value = 0 if name is None else int.from_bytes(name.encode()[:64], "little") * 2 + 1
-    return np.uint64(value * 0xD6E8FEB86659FD93 % ((1 << 64) - 59))
-
-
-def _sorted_table(entries: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """``lang, gram, value`` rows as sorted slots with values; equal slots keep the largest."""
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, names = _language_codes(batch.column(0))
-            langs = np.array([_name_hash(n) for n in names], np.uint64)[codes]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_hash(langs, batch.column(1).to_numpy(), order)),
-                 batch.column(2).cast(pa.float32())], names=["slot", "value"])
-
-    table = (entries.mapInArrow(slots, "slot int, value float")
-             .groupBy("slot").agg(F.max("value").alias("value")).toArrow())
-    at, values = table["slot"].to_numpy(), table["value"].to_numpy()
-    rank = np.argsort(at)
-    return at[rank], values[rank]
-
-
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     """One row per language and text.  Only texts that repeat are grouped."""
     repeated = keep(docs.groupBy("text_key").count().where("count > 1").select("text_key"),
@@ -171,11 +197,11 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
         docs.join(repeated, "text_key", "left_semi").dropDuplicates(["text_key"]))
 
 
-def train(docs: DataFrame) -> Model:
+def train(docs: DataFrame) -> DataFrame:
     """Modified Kneser-Ney model of the distinct texts, one set of n-grams per language.
 
     Counts of lower orders are numbers of different bytes seen before the
-    n-gram.  At most ``2 ** TABLE_BITS`` entries per order reach the driver.
+    n-gram.  Returns ``lang, gram, p`` for every n-gram of the highest order.
     """
     grams = keep(_distinct_texts(docs).select("text_key", "lang", "text").mapInArrow(_count, _GRAMS)
                  .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
@@ -184,7 +210,7 @@ def train(docs: DataFrame) -> Model:
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
         orders.insert(0, orders[0].select("lang", shorter.alias("gram"))
                       .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")))
-    seen, contexts, below = [], [], None
+    below = None
     for order, counted in enumerate(orders, 1):
         d1, d2, d3 = _discounts(counted)
         cut = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
@@ -204,10 +230,22 @@ def train(docs: DataFrame) -> Model:
                 "a.lang", "a.gram", "weight", "own", F.col("b.p").alias("lower"))
         below = keep(rows.select("lang", "gram", (F.col("own") + F.col("weight") * F.col("lower"))
                                  .alias("p")), "ngram-probabilities")
-        seen.append(_sorted_table(below.select("lang", "gram", F.log("p").alias("value")), order))
-        contexts.append(_sorted_table(
-            context.select("lang", "context", F.log("weight").alias("value")), -order))
-    return Model(seen, contexts)
+    return below
+
+
+def text_surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """``text_key, total``: the negative log-probability of each distinct text.
+
+    The model must come from the same texts, so that it has all their n-grams.
+    """
+    uses = docs.select("text_key", "lang", "text").mapInArrow(_uses, _USES)
+    same = F.col("a.lang").eqNullSafe(F.col("b.lang")) & (F.col("a.gram") == F.col("b.gram"))
+    scored = uses.alias("a").join(model.alias("b"), same, "left").select(
+        "slice", "places", (-F.log("p")).alias("value"), (F.col("a.gram") < 0).alias("header"))
+    places = scored.mapInArrow(_add_up, _SUMS).groupBy("slice", "place").agg(
+        F.sum("total").alias("total"), F.max("text_key").alias("text_key"),
+        F.count("text_key").alias("copies"))
+    return places.groupBy("text_key").agg((F.sum("total") / F.sum("copies")).alias("total"))
 
 
 def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -246,31 +284,22 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(row, minlength=rows) - np.bincount(row[first], minlength=rows)
 
 
-def _measure(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     space = windows.is_space()
     for rows, codes, names, data, offsets in _slices(batches):
         start, end, words = windows.word_spans(data, offsets)
         sizes = np.diff(words)
-        group = np.repeat(codes, sizes)
-        first, inverse, grams, edges = _distinct_words(data, start, end, group)
-        langs = np.array([_name_hash(n) for n in names], np.uint64)
-        scores = model.score(np.repeat(langs[group[first]], np.diff(edges)), grams, _hash) \
-            if len(grams) else np.zeros(0)
-        total = np.concatenate([[0], np.cumsum(scores)])
-        each = (total[edges[1:]] - total[edges[:-1]])[inverse]
-        summed = np.concatenate([[0], np.cumsum(each)])
-        surprise = -(summed[words[1:]] - summed[words[:-1]]) / np.maximum(sizes, 1)
         columns = [sizes, _per_row(~space[data] & (data & 0xC0 != 0x80), offsets),
                    _per_row(symbol[data], offsets), _repeated_lines(data, offsets),
                    _repeated_words(windows.word_hashes(data, start, end), words)]
         yield pa.RecordBatch.from_arrays(
             [rows.field("doc_id"), pa.array(names, pa.string()).take(pa.array(codes)),
              rows.field("text_key"),
-             *(pa.array(c.astype(np.int64)) for c in columns), pa.array(surprise)],
+             *(pa.array(c.astype(np.int64)) for c in columns)],
             names=["doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                   "n_repeat_words", "surprise"])
+                   "n_repeat_words"])
 
 
 def judge_documents(docs: DataFrame, reach: float = 4.0, least_words: int = 50,
@@ -288,10 +317,11 @@ def judge_documents(docs: DataFrame, reach: float = 4.0, least_words: int = 50,
     their own.  Rows are judged one by one, copies alike.
     """
     docs = docs.select("doc_id", "lang", "text", F.xxhash64("lang", "text").alias("text_key"))
-    model = train(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = keep(docs.select(F.struct("doc_id", "text_key"), "lang", "text").mapInArrow(
-        lambda b: _measure(b, shared.value), _RULES), "document-measures").withColumn(
+    totals = text_surprise(docs, train(docs))
+    rows = docs.select(F.struct("doc_id", "text_key"), "lang", "text").mapInArrow(_measure, _RULES)
+    rows = keep(rows.join(totals, "text_key", "left").withColumn(
+        "surprise", F.coalesce("total", F.lit(0)) / F.greatest("n_words", F.lit(1))),
+        "document-measures").withColumn(
         "base_failed", (F.col("n_words") < least_words)
         | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 1000)

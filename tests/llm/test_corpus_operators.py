@@ -145,6 +145,38 @@ def test_text_counts(docs, rows):
         assert not (r.base_failed and r.kept)
 
 
+def test_perplexity_uses_every_ngram_exactly(docs, rows):
+    order = perplexity.ORDER
+    langs = {i: "en" if i % 3 else None for i, _ in rows}
+
+    def grams(text):
+        blanks = b" " * (order - 1)
+        for padded in (blanks + w.encode() + b" " for w in WORD.findall(text or "")):
+            yield from (padded[a:a + order] for a in range(len(padded) - order + 1))
+
+    counts = [Counter((lang, g) for lang, t in {(langs[i], t) for i, t in rows} for g in grams(t))]
+    for _ in range(order - 1):
+        counts.insert(0, Counter((lang, g[1:]) for lang, g in counts[0]))
+    chance = {}
+    for seen in counts:
+        n = Counter(seen.values())
+        y = n[1] / (n[1] + 2 * n[2]) if all(n[i] for i in (1, 2, 3, 4)) else None
+        cut = [0.5, 0.75, 0.9] if y is None else [
+            min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.1), 0.95 * i) for i in (1, 2, 3)]
+        total, given = Counter(), Counter()
+        for (lang, g), c in seen.items():
+            total[lang, g[:-1]] += c
+            given[lang, g[:-1]] += cut[min(c, 3) - 1]
+        for (lang, g), c in seen.items():
+            context = lang, g[:-1]
+            chance[lang, g] = (c - cut[min(c, 3) - 1] + given[context] * chance.get(
+                (lang, g[1:]), 1 / 256)) / total[context]
+    for r in perplexity.judge_documents(docs).collect():
+        text = dict(rows)[r.doc_id]
+        total = -sum(np.log(chance[r.lang, g]) for g in grams(text))
+        assert np.log(r.perplexity) == pytest.approx(total / max(r.n_words, 1), rel=1e-9)
+
+
 def test_copies_leave_the_perplexity_band_alone(spark):
     # Made-up texts: one of them is most of the language's rows.
     draw = random.Random(3)
