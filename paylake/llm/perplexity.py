@@ -1,17 +1,19 @@
 """Quality rules with language-specific perplexity bands.
 
 The language model is a modified Kneser-Ney model (Chen and Goodman, 1999) over
-the bytes of words.  Each word stands between blanks, so a word's probability
-does not depend on its neighbours.  Spark counts the n-grams of all documents
-and derives the probabilities order by order.  The finished model is a table
-with a row for every n-gram, which grows with the corpus.
+the bytes of texts, with one blank between words.  Its n-grams cross the blanks,
+so a word's probability depends on the word before it.  Spark counts the n-grams
+of all documents and derives the probabilities order by order.  The finished
+model is a table with a row for every n-gram, which grows with the corpus.
 
 Texts are scored by a join with that table.  A slice of texts sends each of its
 n-grams once, with the places of the texts that hold it, so the join moves few
 rows; the texts themselves stay where they are.
 
-A document's score is the mean negative log-probability of its words.  Text of
-one language keeps close to one value; noise, upper case and repeated words
+A document's score is its negative log-probability per word with a letter or
+digit.  Signs that stand alone add to the sum but are no words, or the easily
+guessed bars of a menu would make up for its rare words.  Text
+of one language keeps close to one value; noise, upper case and repeated words
 move away from it on either side.  The bands come from the quartiles of each
 language's scores.
 """
@@ -29,7 +31,7 @@ from paylake.llm import windows
 from paylake.llm.tables import keep
 
 #: Bytes in an n-gram of the highest order.
-ORDER = 4
+ORDER = 5
 #: Bytes of text whose n-grams are sorted at once, unless one text is longer.
 SLICE = 1 << 22
 #: Characters that are counted as symbols.
@@ -39,7 +41,7 @@ _GRAMS = "lang string, gram long, n long"
 _USES = "slice long, lang string, gram long, places binary"
 _SUMS = "slice long, place long, total double, text_key long"
 _RULES = ("doc_id long, lang string, text_key long, n_words long, word_chars long, n_symbols long, "
-          "n_dup_lines long, n_repeat_words long")
+          "n_dup_lines long, n_repeat_words long, n_lettered long")
 
 
 def _language_codes(lang: pa.Array) -> tuple[np.ndarray, list[str | None]]:
@@ -51,7 +53,7 @@ def _language_codes(lang: pa.Array) -> tuple[np.ndarray, list[str | None]]:
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of highest order as integers, and the row of each.
 
-    They end at the bytes of words and at one blank after each word.
+    A stretch of white space counts as one blank, and blanks stand before each text.
     """
     space = windows.is_space()[data]
     last = np.zeros(len(data), bool)
@@ -64,12 +66,13 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     text = np.repeat(np.where(space, 32, data).astype(np.uint8), size)
     text[(np.cumsum(size) - 1)[last & ~space]] = 32
     grams = text.astype(np.uint64)
-    border = np.zeros(len(text), bool)
+    start = np.searchsorted(row, np.arange(len(offsets) - 1))
+    inside = np.arange(len(text)) - start[row]
     for back in range(1, ORDER):
         before = np.full(len(text), 32, np.uint8)
         before[back:] = text[:-back]
-        border |= before == 32
-        grams |= np.where(border, 32, before).astype(np.uint64) << np.uint64(8 * back)
+        before[inside < back] = 32
+        grams |= before.astype(np.uint64) << np.uint64(8 * back)
     return grams, row
 
 
@@ -288,21 +291,24 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     space = windows.is_space()
+    letter = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
     for rows, codes, names, data, offsets in _slices(batches):
         start, end, words = windows.word_spans(data, offsets)
         sizes = np.diff(words)
+        letters = np.concatenate([[0], np.cumsum(letter[data])])
         columns = [sizes, _per_row(~space[data] & (data & 0xC0 != 0x80), offsets),
                    _per_row(symbol[data], offsets), _repeated_lines(data, offsets),
-                   _repeated_words(windows.word_hashes(data, start, end), words)]
+                   _repeated_words(windows.word_hashes(data, start, end), words),
+                   _per_row(letters[end] > letters[start], words)]
         yield pa.RecordBatch.from_arrays(
             [rows.field("doc_id"), pa.array(names, pa.string()).take(pa.array(codes)),
              rows.field("text_key"),
              *(pa.array(c.astype(np.int64)) for c in columns)],
             names=["doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                   "n_repeat_words"])
+                   "n_repeat_words", "n_lettered"])
 
 
-def judge_documents(docs: DataFrame, reach: float = 4.0, least_words: int = 50,
+def judge_documents(docs: DataFrame, reach: float = 3.5, least_words: int = 50,
                     most_repeated: int = 50) -> DataFrame:
     """Counts, perplexity and verdict of every document.
 
@@ -320,7 +326,7 @@ def judge_documents(docs: DataFrame, reach: float = 4.0, least_words: int = 50,
     totals = text_surprise(docs, train(docs))
     rows = docs.select(F.struct("doc_id", "text_key"), "lang", "text").mapInArrow(_measure, _RULES)
     rows = keep(rows.join(totals, "text_key", "left").withColumn(
-        "surprise", F.coalesce("total", F.lit(0)) / F.greatest("n_words", F.lit(1))),
+        "surprise", F.coalesce("total", F.lit(0)) / F.greatest("n_lettered", F.lit(1))),
         "document-measures").withColumn(
         "base_failed", (F.col("n_words") < least_words)
         | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))

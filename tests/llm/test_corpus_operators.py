@@ -150,9 +150,9 @@ def test_perplexity_uses_every_ngram_exactly(docs, rows):
     langs = {i: "en" if i % 3 else None for i, _ in rows}
 
     def grams(text):
-        blanks = b" " * (order - 1)
-        for padded in (blanks + w.encode() + b" " for w in WORD.findall(text or "")):
-            yield from (padded[a:a + order] for a in range(len(padded) - order + 1))
+        padded = b" " * (order - 1) + re.sub(r"[ \t-\r]+|(?<=[^ \t-\r])$", " ",
+                                                   (text or "").lstrip(" \t\n\v\f\r")).encode()
+        return [padded[a:a + order] for a in range(len(padded) - order + 1)]
 
     counts = [Counter((lang, g) for lang, t in {(langs[i], t) for i, t in rows} for g in grams(t))]
     for _ in range(order - 1):
@@ -174,7 +174,19 @@ def test_perplexity_uses_every_ngram_exactly(docs, rows):
     for r in perplexity.judge_documents(docs).collect():
         text = dict(rows)[r.doc_id]
         total = -sum(np.log(chance[r.lang, g]) for g in grams(text))
-        assert np.log(r.perplexity) == pytest.approx(total / max(r.n_words, 1), rel=1e-9)
+        words = sum(any(c.isalnum() for c in w) for w in WORD.findall(text or ""))
+        assert np.log(r.perplexity) == pytest.approx(total / max(words, 1), rel=1e-9)
+
+
+def test_perplexity_band_rejects_junk(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    tables.ship_package(spark)
+    judged = perplexity.judge_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    shares = dict(judged.where("not base_failed").join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").groupBy("quality").agg(
+        {"*": "count", "kept": "count_if"}).selectExpr(
+        "quality", "`count_if(kept)` / `count(1)`").collect())
+    assert shares[0] <= 0.1 and shares[1] >= 0.95
 
 
 def test_copies_leave_the_perplexity_band_alone(spark):
