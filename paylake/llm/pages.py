@@ -4,7 +4,9 @@ Every block of text passes points to the elements around it: more for length
 and commas, less the more of it is link text.  The element with the most points
 holds the article, and neighbours that score like it belong to it.  Elements
 that never hold article text (menus, forms, adverts, comments and the like) are
-known by their tag, role, class or id and are left out before scoring.
+known by their tag, role, class or id and are left out before scoring.  A class,
+id or role may also describe a wrapper of the whole page, as in "has-sidebar", so
+it only counts against elements that hold at most half of the text around them.
 """
 
 from __future__ import annotations
@@ -55,11 +57,27 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
 
+def _marked(rest: str) -> bool:
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if "=" in rest else ""
+    return any(w.lower() in MARKS for w in _WORDS.findall(names))
+
+
+def _hidden(rest: str) -> bool:
+    return ("=" in rest or "hidden" in rest) and _HIDDEN.search(
+        re.sub(r"\"[^\"]*\"|'[^']*'", lambda m: m[0] if "display" in m[0] else "", rest)) is not None
+
+
 class _Page:
     """Elements of a page by number, with their text blocks in page order."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, left_out: frozenset[int] = frozenset()):
         self.tags, self.parents = ["html"], [-1]
+        #: Places in the page of marked elements that are dropped.
+        self.left_out = left_out
+        #: Place in the page of each marked element that is not dropped.
+        self.marked: dict[int, int] = {}
+        #: Length of plain text straight inside each element.
+        self.plain: dict[int, int] = {}
         self.blocks: list[tuple[int, str, int]] = []
         self._parts: list[str] = []
         self._linked = 0
@@ -71,17 +89,19 @@ class _Page:
             self.blocks.append((element, text, min(self._linked, len(text))))
         self._parts, self._linked = [], 0
 
-    def _add(self, text: str, link: bool) -> None:
+    def _add(self, text: str, link: bool, element: int) -> None:
         self._parts.append(text)
         if link:
             self._linked += len(text.strip())
+        else:
+            self.plain[element] = self.plain.get(element, 0) + len(text.strip())
 
     def _read(self, text: str) -> None:
         stack, dropped, link, at = [0], 0, False, 0
         while match := _TOKEN.search(text, at):
             if not dropped and match.start() > at:
-                self._add(text[at:match.start()], link)
-            at = match.end()
+                self._add(text[at:match.start()], link, stack[-1])
+            begin, at = match.span()
             end, tag, rest = match.group(1, 2, 3) if match.group(2) else match.group(4, 5, 6)
             if tag is None:
                 continue
@@ -93,7 +113,8 @@ class _Page:
                 link = not end
             elif tag == "br":
                 self._parts.append(" ")
-            elif tag in VOID or tag not in BLOCKS and not self._marked(rest):
+            elif tag in VOID or tag not in BLOCKS and not (
+                    _hidden(rest) or _marked(rest)):
                 if end:
                     self._close(stack, tag, only=True)
                     if len(stack) < dropped:
@@ -114,21 +135,15 @@ class _Page:
                 self.tags.append(tag)
                 self.parents.append(stack[-1])
                 stack.append(len(self.tags) - 1)
-                if not dropped and tag not in ("body", "html", "main") and \
-                        (tag in DROPPED or self._marked(rest)):
-                    dropped = len(stack)
+                if not dropped and tag not in ("body", "html", "main"):
+                    if tag in DROPPED or _hidden(rest) or begin in self.left_out:
+                        dropped = len(stack)
+                    elif tag != "article" and _marked(rest):
+                        self.marked[stack[-1]] = begin
         if not dropped:
-            self._add(text[at:], link)
+            self._add(text[at:], link, stack[-1])
             self._flush(stack[-1])
 
-    def _marked(self, rest: str) -> bool:
-        if "=" not in rest and "hidden" not in rest:
-            return False
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest))
-        return any(w.lower() in MARKS for w in _WORDS.findall(names)) or \
-            _HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", lambda m: m[0] if "display" in m[0]
-                                  else "", rest)) is not None
-
     def _close(self, stack: list[int], tag: str, only: bool = False) -> None:
         for depth in range(len(stack) - 1, 0, -1):
             open_tag = self.tags[stack[depth]]
@@ -159,6 +174,27 @@ class _Page:
             element = self.parents[element]
 
 
+    def small_marked(self) -> frozenset[int]:
+        """Places of the marked elements that do not hold the article.
+
+        They hold at most half of the plain text of the article or main element
+        around them, or of the page, or stand beside such an element.
+        """
+        inside = [0] * len(self.tags)
+        for element, size in self.plain.items():
+            for around in self.above(element):
+                inside[around] += size
+        wholes = [e for e, t in enumerate(self.tags) if t in ("article", "main") and inside[e]]
+        wrappers = {around for e in wholes for around in self.above(e)}
+        small = set()
+        for element, place in self.marked.items():
+            whole = next((e for e in self.above(element) if self.tags[e] in ("article", "main")), 0)
+            beside = wholes and not whole and element not in wrappers
+            if beside or 2 * inside[element] <= inside[whole]:
+                small.add(place)
+        return frozenset(small)
+
+
 def _points(text: str, linked: int) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
 
@@ -170,6 +206,8 @@ def main_text(page: str) -> str:
     one blank.  A page without text gives an empty string.
     """
     tree = _Page(page)
+    if tree.marked:
+        tree = _Page(page, tree.small_marked())
     scores: dict[int, float] = {}
     for element, text, linked in tree.blocks:
         holder = tree.parents[element] if tree.tags[element] in ("p", "li", "td", "pre") \

@@ -242,6 +242,15 @@ def test_main_text_leaves_page_furniture_out():
     assert pages.main_text("") == "" and pages.main_text("a < b") == "a < b"
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='site has-sidebar'", "div class='content no-sidebar'",
+    "article class='post tag-social'", "span class='with-menu'"])
+def test_wrappers_keep_their_article(wrapper):
+    page = f"""<body><{wrapper}><p>Tea, milk and sugar, in this order.</p><p>Then stir, and wait.</p>
+    <div class=share><p>Tell all</p></div></{wrapper.split()[0]}></body>"""
+    assert pages.main_text(page) == "Tea, milk and sugar, in this order.\nThen stir, and wait."
+
+
 def test_digests_follow_the_ids(docs, rows):
     for r in bpe.encoding_digests(docs, BYTES).collect():
         assert r.decoded_sha256 == hashlib.sha256((dict(rows)[r.doc_id] or "").encode()).hexdigest()
