@@ -2,7 +2,8 @@
 
 Every block of text passes points to the elements around it: more for length
 and commas, less the more of it is link text.  The element with the most points
-holds the article, and neighbours that score like it belong to it.  Elements
+holds the article.  Without an article or main element, its neighbours with few
+links belong to it too, however short.  Elements
 that never hold article text (menus, forms, adverts, comments and the like) are
 known by their tag, role, class or id and are left out before scoring.  A class,
 id or role may also describe a wrapper of the whole page, as in "has-sidebar", so
@@ -195,6 +196,16 @@ class _Page:
         return frozenset(small)
 
 
+    def plain_children(self, parent: int) -> set[int]:
+        """Unmarked elements right inside another with at most a quarter of their text in links."""
+        sizes: dict[int, int] = {}
+        for element, text, linked in self.blocks:
+            for child in self.above(element):
+                if self.parents[child] == parent:
+                    sizes[child] = sizes.get(child, 0) + len(text) - 4 * linked
+        return {e for e, size in sizes.items() if size >= 0 and e not in self.marked}
+
+
 def _points(text: str, linked: int) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
 
@@ -225,6 +236,8 @@ def main_text(page: str) -> str:
     kept = {best} | {e for e, score in scores.items()
                      if tree.parents[e] == around and around >= 0
                      and tree.tags[e] == tree.tags[best] and score >= scores.get(best, 0) / 5}
+    if not whole and around >= 0:
+        kept |= tree.plain_children(around)
     inside: dict[int, bool] = {}
     for element, _, _ in tree.blocks:
         if element not in inside:

@@ -251,6 +251,15 @@ def test_wrappers_keep_their_article(wrapper):
     assert pages.main_text(page) == "Tea, milk and sugar, in this order.\nThen stir, and wait."
 
 
+def test_short_neighbours_of_the_article_are_kept():
+    page = """<body><h1>Tea</h1><div><p>Boil water, wait, pour, stir, and wait again.</p>
+    <p>Add milk, sugar, or lemon, as you like.</p></div><div><p>Serve hot.</p></div>
+    <div><a href=x>More</a> <a href=y>recipes</a></div><p>Enjoy.</p></body>"""
+    assert pages.main_text(page).split("\n") == [
+        "Tea", "Boil water, wait, pour, stir, and wait again.",
+        "Add milk, sugar, or lemon, as you like.", "Serve hot.", "Enjoy."]
+
+
 def test_digests_follow_the_ids(docs, rows):
     for r in bpe.encoding_digests(docs, BYTES).collect():
         assert r.decoded_sha256 == hashlib.sha256((dict(rows)[r.doc_id] or "").encode()).hexdigest()
