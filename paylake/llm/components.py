@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from paylake.llm.tables import keep
 
 
-def _roots(parents: DataFrame) -> DataFrame:
+def chain_ends(parents: DataFrame) -> DataFrame:
     """Follow ``node -> parent`` until every node names the end of its chain.
 
-    Parents are smaller than their nodes, so there are no circles, and each
-    step halves the distance that is left.
+    There must be no circles, as when parents are smaller than their nodes.
+    Each step halves the distance that is left.
     """
     while True:
         up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
@@ -39,9 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .where("a > b").distinct(), "component-links")
     steps = []
     while not links.isEmpty():
-        steps.append(_roots(keep(links.groupBy("a").agg(F.min("b").alias("parent"))
-                                 .select(F.col("a").alias("node"), "parent"),
-                                 "component-parents")))
+        steps.append(chain_ends(keep(links.groupBy("a").agg(F.min("b").alias("parent"))
+                                     .select(F.col("a").alias("node"), "parent"),
+                                     "component-parents")))
         for end in ("a", "b"):
             links = links.join(steps[-1].withColumnRenamed("node", end), end, "left").withColumn(
                 end, F.coalesce("parent", end)).drop("parent")
