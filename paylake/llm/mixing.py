@@ -80,6 +80,7 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
 
 def _pick(lengths: pd.DataFrame) -> pd.DataFrame:
     """Whole repeats and extra documents for each length of one source."""
+    lengths = lengths.sort_values("size", ignore_index=True)  # a rerun must choose alike
     words, target = int(lengths["source_size"][0]), round(lengths["target"][0])
     repeats, rest = divmod(target, words) if words else (0, 0)
     counts = {s: n for s, n in zip(lengths["size"].tolist(), lengths["n"].tolist()) if s}
