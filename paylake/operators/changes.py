@@ -29,6 +29,17 @@ def distinct_changes(updates: DataFrame) -> DataFrame:
     return updates.distinct()
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Per id ``last_row``, the last change's values, and ``last_set_op``.
+
+    The latter is the last insert or delete, null if there are only updates.
+    """
+    order = change_order()
+    return changes.groupBy("id").agg(
+        F.max_by(F.struct(*TRANSACTION_COLUMNS), order).alias("last_row"),
+        F.max_by("op", F.when(F.col("op").isin("insert", "delete"), order)).alias("last_set_op"))
+
+
 def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply ``changes`` to ``start`` (one row per id, the 19 text columns).
 
@@ -42,11 +53,7 @@ def fold_changes(start: DataFrame, changes: DataFrame) -> DataFrame:
     ids, which adaptive execution broadcasts when the change set is small, so
     the start table is neither shuffled nor rewritten for a small batch.
     """
-    order = change_order()
-    row = F.struct(*TRANSACTION_COLUMNS)
-    per_id = changes.groupBy("id").agg(
-        F.max_by(row, order).alias("last_row"),
-        F.max_by("op", F.when(F.col("op").isin("insert", "delete"), order)).alias("last_set_op"))
+    per_id = last_changes(changes)
     changed = per_id.select("id")
     untouched = start.join(changed, "id", "left_anti").select(*TRANSACTION_COLUMNS)
     before = start.join(changed, "id", "left_semi").select(

@@ -19,7 +19,7 @@ VIOLATION_SCHEMA = "table_name string, column_name string, kind string, key_valu
                    "occurrences bigint"
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -86,7 +86,7 @@ def key_values(src: dict[str, DataFrame], kinds=("pk", "fk"),
     if want_fk and with_card_changes:
         frames.append(_keys_of(src["card_changes"], "card_changes",
                                [_entry("fk", "card_id", F.col("card_id"))]))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def _relations(spark) -> DataFrame:
@@ -101,7 +101,7 @@ def parent_keys(src: dict[str, DataFrame]) -> DataFrame:
     Parent tables are scanned once each; the six-row relation list is
     broadcast, as its size is fixed.
     """
-    parents = _union_all([
+    parents = union_all([
         src["companies"].select(F.lit("companies").alias("parent_table"),
                                 F.lit("company_id").alias("parent_column"),
                                 F.col("company_id").alias("k")),
@@ -247,7 +247,7 @@ def silver_violations(silver: dict[str, DataFrame]) -> DataFrame:
                                      parent.where(F.col("k").isNotNull()))
                       .select(F.lit(f"fk:{rel}").alias("relation"), F.col("k").alias("key_value"),
                               "occurrences"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -274,4 +274,4 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
             F.count("value").alias("distinct_count"),
             F.min(size).alias("min_length"), F.max(size).alias("max_length"))
             .select(F.lit(name).alias("table_name"), "*"))
-    return _union_all(profiles)
+    return union_all(profiles)

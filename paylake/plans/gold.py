@@ -22,8 +22,17 @@ def _items(tx_clean: DataFrame, *cols) -> DataFrame:
             .where(F.col("product_id").isNotNull()))
 
 
+def units_sold(tx_clean: DataFrame) -> DataFrame:
+    """``product_id, units`` over all baskets."""
+    return _items(tx_clean).groupBy("product_id").agg(F.count(F.lit(1)).alias("units"))
+
+
 def product_sales_ranking(tx_clean: DataFrame, products_clean: DataFrame) -> DataFrame:
-    units = _items(tx_clean).groupBy("product_id").agg(F.count(F.lit(1)).alias("units"))
+    return ranking(products_clean, units_sold(tx_clean))
+
+
+def ranking(products_clean: DataFrame, units: DataFrame) -> DataFrame:
+    """Every product with its units, 0 where it was never sold."""
     return (_products(products_clean).join(units, "product_id", "left")
             .select("product_id", "name", "price", "colour",
                     F.coalesce("units", F.lit(0)).cast("bigint").alias("total_sold")))

@@ -84,27 +84,41 @@ def stage_silver(src: dict[str, DataFrame], store: TableStore) -> list[dict]:
 def stage_repaired_silver(delivered: dict[str, DataFrame], store: TableStore) -> list[dict]:
     """Silver with one row per primary key and a parent for every foreign key.
 
+    Transactions are stored by day, so that later changes can replace single days.
+
     ``delivered`` are the raw tables with their file positions.  Keys that
     transactions or cards name but no table holds get a row of their own, null
     but for the key.
     """
     frames = silver_frames(cleaning.last_delivered(delivered))
-    staged = [store.stage("silver", "transactions_clean", frames["transactions_clean"])]
-    tx = store.spark.read.parquet(staged[0]["path"])
-    owners = frames["credit_cards_clean"].select(whole_number("user_id", signed=False))
-    named = {"companies_clean": ("company_id", tx.select("company_id")),
-             "credit_cards_clean": ("card_id", tx.select("card_id")),
-             "users_combined": ("user_id", tx.select("user_id").union(owners)),
-             "products_clean": ("product_id", tx.select(F.explode("product_ids")))}
-    for name, (key, children) in named.items():
-        table = frames[name]
-        missing = children.toDF("key_value").where(F.col("key_value").isNotNull()).distinct().join(
-            table.select(F.col(key).alias("key_value")), "key_value", "left_anti")
-        staged.append(store.stage("silver", name, table.unionByName(
-            quality.key_only_rows(missing, table, key))))
+    staged = [write_partitioned_fact(store, frames["transactions_clean"], "silver",
+                                     "transactions_clean")]
+    tx = store.frame(staged[0])
+    for name, (key, named) in named_parents(tx, frames["credit_cards_clean"]).items():
+        staged.append(store.stage("silver", name, frames[name].unionByName(quality.key_only_rows(
+            missing_keys(named, frames[name], key), frames[name], key))))
     return staged
 
 
+def named_parents(tx: DataFrame, cards: DataFrame) -> dict[str, tuple[str, DataFrame]]:
+    """Silver table -> its key column, and the distinct keys that rows name.
+
+    Transactions name merchants, cards, users and products, and cards name users.
+    """
+    owners = cards.select(whole_number("user_id", signed=False))
+    keys = {"companies_clean": ("company_id", tx.select("company_id")),
+            "credit_cards_clean": ("card_id", tx.select("card_id")),
+            "users_combined": ("user_id", tx.select("user_id").union(owners)),
+            "products_clean": ("product_id", tx.select(F.explode("product_ids")))}
+    return {name: (key, named.toDF("key_value").where("key_value IS NOT NULL").distinct())
+            for name, (key, named) in keys.items()}
+
+
+def missing_keys(named: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The named keys that a table does not hold."""
+    return named.join(table.select(F.col(key).alias("key_value")), "key_value", "left_anti")
+
+
 def build_silver_layer(spark: SparkSession, src: dict[str, DataFrame],
                        store: TableStore) -> DataFrame:
     """Clean the five silver tables and publish them together."""
@@ -144,6 +158,11 @@ def gold_frames(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+#: How the fact table is dealt out: days, and merchants within days.
+FACT_BY_DAY = {"repartition_by": ["tx_date", "company_id", "timestamp", "transaction_id"],
+               "sort_within": ["tx_date", "company_id", "timestamp"]}
+
+
 def write_partitioned_fact(store: TableStore, clean: DataFrame, layer: str = "gold",
                            name: str = "fact_transactions") -> dict:
     """Write the fact table partitioned by day, rows clustered by merchant.
@@ -155,10 +174,18 @@ def write_partitioned_fact(store: TableStore, clean: DataFrame, layer: str = "go
     share of a day is still split over several tasks.  Rows without a time
     land in the null-day partition.
     """
-    fact = cleaning.with_tx_date(clean)
-    return store.stage(layer, name, fact, partition_by=["tx_date"],
-                       repartition_by=["tx_date", "company_id", "timestamp", "transaction_id"],
-                       sort_within=["tx_date", "company_id", "timestamp"])
+    return store.stage(layer, name, cleaning.with_tx_date(clean), partition_by=["tx_date"],
+                       **FACT_BY_DAY)
+
+
+#: How the flat item table is dealt out within days.
+FLAT_BY_DAY = {"repartition_by": ["tx_date", "transaction_id"], "sort_within": ["tx_date"]}
+
+
+def write_flat_by_day(store: TableStore, flat: DataFrame) -> dict:
+    """Stage the flat item table, partitioned by day like the transactions."""
+    return store.stage("gold", "transactions_flat", flat.withColumn("tx_date", F.col("timestamp")),
+                       partition_by=["tx_date"], **FLAT_BY_DAY)
 
 
 def build_gold_layer(spark: SparkSession, src: dict[str, DataFrame],
@@ -171,8 +198,15 @@ def build_gold_layer(spark: SparkSession, src: dict[str, DataFrame],
 def build_gold_from(spark: SparkSession, store: TableStore) -> DataFrame:
     """The gold tables from the published silver tables."""
     silver = {name: store.read("silver", name) for name in SILVER_TABLES}
-    staged = [store.stage("gold", n, df) for n, df in gold_frames(silver).items()]
-    staged.append(write_partitioned_fact(store, silver["transactions_clean"]))
+    frames = gold_frames(silver)
+    stored = store.current("silver")["transactions_clean"]
+    if stored["partitioned_by"]:
+        # Silver transactions lie by day and merchant already: they are the fact table.
+        staged = [dict(stored, table_name="fact_transactions"),
+                  write_flat_by_day(store, frames.pop("transactions_flat"))]
+    else:
+        staged = [write_partitioned_fact(store, silver["transactions_clean"])]
+    staged += [store.stage("gold", n, df) for n, df in frames.items()]
     kpis = create_marketing_view(spark, store)
     # The view has no folder; the manifest records it with its current size.
     staged.append({"table_name": "marketing_kpis", "path": "", "row_count": kpis.count(),

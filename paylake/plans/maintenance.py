@@ -103,7 +103,7 @@ def current_transactions(store: TableStore, layer: str) -> DataFrame:
     return base
 
 
-def _unseen(store: TableStore, layer: str, name: str, rows: DataFrame) -> DataFrame:
+def unseen_changes(store: TableStore, layer: str, name: str, rows: DataFrame) -> DataFrame:
     """Rows whose change id the stored table does not hold yet."""
     if not store.exists(layer, name):
         return rows
@@ -125,13 +125,13 @@ def apply_change_batch(store: TableStore, layer: str, batch: DataFrame,
     """
     if batch_id is not None and store.marker_value(layer, "_batch_transactions") >= batch_id:
         return False
-    changes_now = _unseen(store, layer, "transaction_changes",
+    changes_now = unseen_changes(store, layer, "transaction_changes",
                           changes.distinct_changes(batch).select(*CHANGE_COLUMNS)) \
         .select(*CHANGE_COLUMNS)
     # Only the ids this batch names matter for what it finds present.
     present = current_transactions(store, layer).select("id") \
         .join(changes_now.select("id").distinct(), "id", "left_semi")
-    ignored = _unseen(store, layer, "ignored_changes",
+    ignored = unseen_changes(store, layer, "ignored_changes",
                       changes.ignored_changes(present, changes_now))
     entries = [store.appended(layer, "transaction_changes", changes_now),
                store.appended(layer, "ignored_changes",

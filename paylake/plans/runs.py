@@ -17,7 +17,7 @@ from ..operators import (cards, changes, cleaning, customers, merchants, models,
 from ..session import run_dir, shared_dir
 from ..sources.raw import load_sources, read_raw
 from ..streaming import jobs as streams
-from . import layers, maintenance
+from . import layers, maintenance, updates
 from .store import TableStore
 
 
@@ -80,14 +80,30 @@ def refresh_all_layers(spark, base, root=None, run_id="run"):
 
 def refresh_all_layers_deduplicated(spark, base, root=None, run_id="run"):
     """The full refresh for exports with repeated keys or missing parents, repaired in silver."""
+    return _refresh_repaired(spark, base, _store(spark, "refresh-deduplicated", root), run_id)
+
+
+def _refresh_repaired(spark, base, store, run_id):
     delivered = {name: read_raw(spark, base, name, with_position=True) for name in
                  ("transactions", "companies", "credit_cards", "european_users",
                   "american_users", "products")}
     return layers.refresh_all_layers(
-        spark, _src(spark, base), _store(spark, "refresh-deduplicated", root), run_id,
+        spark, _src(spark, base), store, run_id,
         stage=lambda _, store: layers.stage_repaired_silver(delivered, store))
 
 
+def update_all_layers(spark, base, root=None):
+    """Publish all layers once, then carry the change log and the card corrections into them.
+
+    With a ``root``, later runs bring in only what the logs hold since.
+    """
+    store = _store(spark, "update-layers", root)
+    _refresh_repaired(spark, base, store, "first")
+    updates.update_layers(store, read_raw(spark, base, "transaction_updates"),
+                          read_raw(spark, base, "card_changes"))
+    return updates.control_totals(store)
+
+
 def describe_tables(spark, base, root=None):
     store = _store(spark, "describe", root)
     layers.build_silver_layer(spark, _src(spark, base), store)

@@ -7,6 +7,10 @@ manifest version is one small JSON file written in a single task, so a
 publish is visible completely or not at all; readers resolve names through
 the newest manifest and keep reading the old folders until then.
 
+A table partitioned by one column can have some partitions replaced: the new
+ones go to a folder of their own, and the manifest tells which partitions of
+the older folders no longer count.
+
 One writer per layer is assumed.  Old folders stay on disk until a cleanup
 job removes them.
 """
@@ -14,6 +18,7 @@ job removes them.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "version long, table_name string, path string, row_count long, " \
-                  "partitioned_by string"
+                  "partitioned_by string, replaced string"
 
 
 class TableStore:
@@ -47,15 +52,16 @@ class TableStore:
         return listing.agg(F.max("v")).first()[0]
 
     def current(self, layer: str) -> dict[str, dict]:
-        """Table name -> {path, row_count, partitioned_by} of the newest manifest."""
+        """Table name -> its entry in the newest manifest."""
         latest = self._latest_version(layer)
         if latest is None:
             return {}
         rows = (self.spark.read.schema(MANIFEST_SCHEMA)
                 .json(f"{self.root}/{layer}/_manifest/v={latest:08d}")
                 .collect())  # one small row per table
-        return {r.table_name: {"path": r.path, "row_count": r.row_count,
-                               "partitioned_by": r.partitioned_by, "version": r.version}
+        return {r.table_name: {"table_name": r.table_name, "path": r.path, "row_count": r.row_count,
+                               "partitioned_by": r.partitioned_by, "version": r.version,
+                               "replaced": r.replaced}
                 for r in rows}
 
     def version(self, layer: str) -> int:
@@ -65,9 +71,32 @@ class TableStore:
         entry = self.current(layer).get(name)
         if entry is None or not entry["path"]:
             raise KeyError(f"{layer}.{name} is not a published table")
+        return self.frame(entry)
+
+    def frame(self, entry: dict) -> DataFrame:
+        """The rows of a table entry, published or only staged."""
+        if entry.get("replaced"):
+            return self.spark.sql(self._query(entry))
         # An appended table lists one folder per append.
         return self.spark.read.parquet(*entry["path"].split(","))
 
+    @staticmethod
+    def _query(entry: dict) -> str:
+        """SQL for a table's rows; replaced partitions are pruned, not read."""
+        replaced, column = json.loads(entry.get("replaced") or "{}"), entry.get("partitioned_by")
+        parts = []
+        for path in entry["path"].split(","):
+            part = f"SELECT * FROM parquet.`{path}`"
+            if replaced:
+                # A folder that holds only rows without a day has no typed partition column.
+                part = (f"SELECT * EXCEPT ({column}), CAST({column} AS DATE) AS {column} "
+                        f"FROM parquet.`{path}`")
+            if path in replaced:
+                gone = ", ".join(f"'{v}'" for v in replaced[path])
+                part += f" WHERE coalesce(CAST({column} AS STRING), '') NOT IN ({gone})"
+            parts.append(part)
+        return " UNION ALL ".join(parts)
+
     def exists(self, layer: str, name: str) -> bool:
         entry = self.current(layer).get(name)
         return entry is not None and bool(entry["path"])
@@ -88,7 +117,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         # Parquet footers hold the row counts, so this count reads no data pages.
-        count = self.spark.read.parquet(path).count()
+        count = self.spark.read.schema(df.schema).parquet(path).count()
         return {"table_name": name, "path": path, "row_count": count,
                 "partitioned_by": ",".join(partition_by or [])}
 
@@ -98,8 +127,8 @@ class TableStore:
         version = self.version(layer) + 1
         for entry in staged:
             tables[entry["table_name"]] = entry
-        rows = [(version, name, t["path"], int(t["row_count"]), t.get("partitioned_by") or "")
-                for name, t in sorted(tables.items())]
+        rows = [(version, name, t["path"], int(t["row_count"]), t.get("partitioned_by") or "",
+                 t.get("replaced") or "") for name, t in sorted(tables.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/{layer}/_manifest/v={version:08d}"))
         return version
@@ -113,6 +142,22 @@ class TableStore:
                      "row_count": int(old["row_count"]) + int(entry["row_count"])}
         return entry
 
+    def with_days(self, layer: str, name: str, df: DataFrame, days: list[str], **kwargs) -> dict:
+        """Stage ``df`` in place of some days of a table partitioned by day.
+
+        ``days`` are dates as text, ``''`` for rows without one; days that
+        ``df`` has no rows for become empty.  All other days stay in their files.
+        """
+        old = self.current(layer)[name]
+        if not days:
+            return old
+        new = self.stage(layer, name, df, partition_by=[old["partitioned_by"]], **kwargs)
+        folders, replaced = old["path"].split(","), json.loads(old["replaced"] or "{}")
+        entry = {**new, "path": ",".join(folders + [new["path"]] * (new["row_count"] > 0)),
+                 "replaced": json.dumps({f: sorted({*replaced.get(f, ()), *days})
+                                         for f in folders})}
+        return {**entry, "row_count": self.frame(entry).count()}
+
     @staticmethod
     def marker(name: str, value: int) -> dict:
         """A manifest entry without data, e.g. the last micro-batch applied."""
@@ -146,6 +191,6 @@ class TableStore:
         read; views built on them follow when a publish re-points a name.
         """
         for name, entry in self.current(layer).items():
-            if entry["path"] and "," not in entry["path"]:
+            if entry["path"]:
                 self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.view(layer, name)} AS "
-                               f"SELECT * FROM parquet.`{entry['path']}`")
+                               f"{self._query(entry)}")
