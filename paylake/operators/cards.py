@@ -3,11 +3,13 @@ and corrections to the card table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import parse
 from ..functions.money import MONEY, TOTAL
-from ..functions.prefix import keyed_running
+from ..functions.prefix import keyed_running, previous_value
+from .cleaning import deduplicate_transactions
 from .common import join_spread, payments
 
 
@@ -217,6 +219,36 @@ def card_blocking_moments(tx: DataFrame, min_declines: int = 3) -> DataFrame:
         .select("card_id", "last_approved", "blocked_since", "declined_after")
 
 
+EARTH_RADIUS_KM = 6371
+
+
+def impossible_travel(raw_with_position: DataFrame, max_speed: float = 900) -> DataFrame:
+    """Payments too far from the card's previous one for the time between.
+
+    ``max_speed`` is in km/h, over the great circle between the two places.
+    Approved and declined attempts count, each id by its last delivered row;
+    those without a card, a valid time or a place on earth are left out.
+    """
+    tx = deduplicate_transactions(raw_with_position).select(
+        "id", "card_id", parse.event_time("timestamp").alias("time"),
+        parse.number("lat").alias("lat"), parse.number("longitude").alias("lon")).where(
+        "card_id IS NOT NULL AND time IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180")
+    pairs = previous_value(tx, ["card_id"], ["time", "id"], F.to_date("time"),
+                           F.struct("id", "time", "lat", "lon"), "previous")
+
+    def half_chord(a: Column, b: Column) -> Column:
+        return F.pow(F.sin(F.radians(a - b) / 2), 2)
+
+    before = F.col("previous")
+    chord = half_chord(F.col("lat"), before["lat"]) + F.cos(F.radians("lat")) * F.cos(
+        F.radians(before["lat"])) * half_chord(F.col("lon"), before["lon"])
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
+    hours = (F.unix_timestamp("time") - F.unix_timestamp(before["time"])) / 3600
+    return pairs.withColumn("distance_km", distance).where(F.col("distance_km") > hours * max_speed) \
+        .select("id", "card_id", before["id"].alias("previous_id"), "time",
+                before["time"].alias("previous_time"), "distance_km")
+
+
 # -- corrections -------------------------------------------------------------------
 
 def apply_card_corrections(cards: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.prefix import previous_value, running_count
 from ..sources.schemas import TRANSACTION_COLUMNS
 from .cleaning import deduplicate_transactions
 
@@ -113,3 +114,73 @@ def delete_transactions(raw: DataFrame, ids: DataFrame | list[str]) -> DataFrame
 def delete_ids_from_log(updates: DataFrame) -> DataFrame:
     """Ids that the change log deletes."""
     return updates.where(F.col("op") == "delete").select("id").distinct()
+
+
+#: Changes of one id that are put in order together: those of one day.
+_DAY = "CAST(received_at AS DATE)"
+
+
+def changes_under_keys(on_file: DataFrame, updates: DataFrame,
+                       parents: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Every change once, with ``outcome`` and ``reasons``, under the declared keys.
+
+    ``on_file`` holds the ids at the start.  ``parents`` maps a foreign key column
+    to the reason for refusing it and the keys it may name.  An update or delete
+    of an absent id is ``ignored``; an insert of a present one, or a value that no
+    parent has, is ``refused``; all else is ``applied``.
+
+    Whether an id is present follows from the last change before that settles it:
+    after an insert with known parents it is, whether or not that insert was a
+    duplicate, and after a delete it is not.  So no change has to wait for the
+    outcome of another.
+    """
+    log = distinct_changes(updates)
+    reasons = []
+    for column, (reason, keys) in parents.items():
+        # Unknown keys are few, while a known one may stand in a third of the log.
+        unknown = log.select(F.col(column).alias("_key")).where("_key IS NOT NULL").distinct().join(
+            keys.toDF("_key"), "_key", "left_anti").withColumn(reason, F.lit(True))
+        log = log.join(unknown, F.col(column) == F.col("_key"), "left").drop("_key")
+        reasons.append(F.when((F.col("op") != "delete") & F.col(reason), F.lit(reason)))
+    named = F.array_compact(F.array(*reasons))
+    settles = F.when(F.col("op") == "delete", False).when(
+        (F.col("op") == "insert") & (F.size(named) == 0), True)
+    log = previous_value(log, ["id"], ["received_at", "change_id"], F.expr(_DAY), settles, "present")
+    start = on_file.select("id").distinct().withColumn("at_first", F.lit(True))
+    present = F.coalesce("present", "at_first", F.lit(False))
+    log = log.join(start, "id", "left").withColumn("present", present)
+    duplicate = F.when((F.col("op") == "insert") & F.col("present"), F.lit("duplicate_id"))
+    log = log.withColumn("reasons", F.array_sort(F.array_compact(F.array(duplicate, *reasons))))
+    ignored = (F.col("op") != "insert") & ~F.col("present")
+    outcome = (F.when(ignored, "ignored").when(F.size("reasons") > 0, "refused")
+               .otherwise("applied"))
+    return log.withColumn("outcome", outcome).select(
+        *updates.columns, "outcome",
+        F.when(F.col("outcome") == "refused", F.col("reasons"))
+        .otherwise(F.array().cast("array<string>")).alias("reasons"))
+
+
+def transaction_history(raw_with_position: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each transaction, with the time span in which it was valid.
+
+    The last delivered row is an id's first version, valid from the start.  An
+    insert, or an update of a present id, ends the version before and begins a
+    new one; a delete only ends it.  ``valid_to`` is null while a version stands.
+    """
+    order = ["received_at", "change_id"]
+    first = deduplicate_transactions(raw_with_position).select(
+        F.lit(None).cast("long").alias("change_id"), F.lit("insert").alias("op"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"), *TRANSACTION_COLUMNS)
+    events = first.unionByName(distinct_changes(updates).select(first.columns))
+    # The first versions come before all changes, in a day of their own.
+    day = F.coalesce(F.expr(_DAY), F.lit("0001-01-01").cast("date"))
+    settles = F.when(F.col("op") != "update", F.col("op") == "insert")
+    events = previous_value(events, ["id"], order, day, settles, "present")
+    events = events.where((F.col("op") == "insert") | F.col("present"))
+    begins = F.col("op") != "delete"
+    events = running_count(events, ["id"], order, day, begins, "version")
+    events = previous_value(events, ["id"], order, day, F.col("received_at"), "valid_to", back=True)
+    return events.where(begins).select(
+        *TRANSACTION_COLUMNS, F.col("version").cast("int").alias("version"),
+        F.col("received_at").cast("timestamp").alias("valid_from"),
+        F.col("valid_to").cast("timestamp").alias("valid_to"))

@@ -190,6 +190,47 @@ def add_missing_parents(updates: DataFrame, cards: DataFrame, companies: DataFra
     return missing_cards.unionByName(missing_companies)
 
 
+#: Parent tables with their key, as :func:`delete_parents` knows them.
+PARENTS = {"companies": "company_id", "credit_cards": "id", "users": "id", "products": "id"}
+
+
+def delete_parents(src: dict[str, DataFrame], requests: DataFrame | None = None) -> DataFrame:
+    """What becomes of requests to delete merchants, cards, users and products.
+
+    ``requests`` has ``table_name, key_value``; by default every key on file.
+    ``used_by`` counts the transactions that name the key, and for users also
+    their cards, but for those that these requests delete.  A request is
+    ``unknown`` if the key is not on file, ``refused`` if something uses it, and
+    else ``deleted``.  Uses are counted per key before they meet the requests.
+    """
+    tx, cards = src["transactions"], src["credit_cards"]
+    tables = dict(src, users=users_keys(src["european_users"], src["american_users"]))
+    on_file = union_all([tables[name].select(F.lit(name).alias("table_name"),
+                                             F.col(key).alias("key_value"))
+                         for name, key in PARENTS.items()]).where("key_value IS NOT NULL").distinct()
+    asked = on_file if requests is None else requests.select("table_name", "key_value").distinct()
+    items = F.array_distinct(F.coalesce(parse.basket_pieces("product_ids"),
+                                        F.array().cast("array<string>")))
+    named = [_entry("", table, F.col(column)) for table, column in (
+        ("companies", "business_id"), ("credit_cards", "card_id"), ("users", "user_id"))]
+    uses = (tx.select(F.explode(F.concat(F.array(*named), F.transform(
+        items, lambda x: _entry("", "products", x)))).alias("e"))
+        .groupBy(F.col("e.column_name").alias("table_name"), F.col("e.k").alias("key_value"))
+        .agg(F.count(F.lit(1)).alias("used_by")))
+    counted = asked.join(on_file.withColumn("known", F.lit(True)), ["table_name", "key_value"],
+                         "left").join(uses, ["table_name", "key_value"], "left")
+    gone = counted.where("table_name = 'credit_cards' AND known AND used_by IS NULL").select(
+        F.col("key_value").alias("id"))
+    owners = cards.select("id", "user_id").distinct().join(gone, "id", "left_anti").groupBy(
+        F.lit("users").alias("table_name"), F.col("user_id").alias("key_value")).agg(
+        F.countDistinct("id").alias("cards"))
+    used = F.coalesce("used_by", F.lit(0)) + F.coalesce("cards", F.lit(0))
+    return counted.join(owners, ["table_name", "key_value"], "left").select(
+        "table_name", "key_value", used.alias("used_by"),
+        F.when(F.col("known").isNull(), "unknown").when(used > 0, "refused").otherwise("deleted")
+        .alias("outcome"))
+
+
 def key_only_rows(keys: DataFrame, table: DataFrame, key_col: str) -> DataFrame:
     """Rows holding only the key, every other column null, in the table's layout."""
     return keys.select(*[F.col("key_value").alias(c) if c == key_col

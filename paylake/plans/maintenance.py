@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import changes, cleaning, products, quality, sales
+from ..functions.money import TOTAL
+from ..operators import changes, cleaning, products, quality
 from ..operators.common import payments
 from ..sources.schemas import TRANSACTION_COLUMNS
 from .store import TableStore
@@ -61,30 +62,65 @@ def export_product_ranking(spark: SparkSession, tx: DataFrame, raw_products: Dat
 
 def refresh_daily_sales(spark: SparkSession, raw_with_position: DataFrame, updates: DataFrame,
                         store: TableStore, layer: str = "gold") -> DataFrame:
-    """Build the daily summary, apply the change log, refresh only the touched days.
+    """Build the daily summary, apply the change log, correct only the touched days.
 
-    Touched days are those of every row of a changed id, before and after the
-    change (a moved row touches two days), plus ids whose repeated rows
-    collapse when the log is applied.  Those days are recomputed from the
-    changed table; a day left without rows disappears; other days keep their
-    stored totals.
+    Only rows of changed ids, and of repeated ones that collapse when the log is
+    applied, can alter a day.  Their amounts are added up before and after, and
+    the summary moves by the difference.
     """
     raw = raw_with_position.drop("_position")
-    store.write(layer, "daily_sales", sales.daily_sales(raw))
-    stored = store.read(layer, "daily_sales")
-
-    after = changes.apply_transaction_changes(raw_with_position, updates)
-    changed_ids = (changes.distinct_changes(updates).select("id")
-                   .unionByName(raw.groupBy("id").count().where("count > 1").select("id"))
-                   .distinct())
-    touched = (payments(raw.join(changed_ids, "id", "left_semi")).select("day")
-               .unionByName(payments(after.join(changed_ids, "id", "left_semi")).select("day"))
-               .where(F.col("day").isNotNull()).distinct()
-               .withColumnRenamed("day", "sales_date"))
-    recomputed = sales.daily_sales(after).join(touched, "sales_date", "left_semi")
-    kept = stored.join(touched, "sales_date", "left_anti")
-    store.write(layer, "daily_sales", kept.unionByName(recomputed))
-    return store.read(layer, "daily_sales")
+    store.write(layer, "daily_sales", day_totals(raw))
+    ids = (updates.select("id")
+           .unionByName(raw.groupBy("id").count().where("count > 1").select("id")).distinct())
+    before = raw_with_position.join(ids, "id", "left_semi")
+    after = changes.apply_transaction_changes(before, updates)
+    store.write(layer, "daily_sales", corrected_totals(store.read(layer, "daily_sales"), before,
+                                                       after))
+    return store.read(layer, "daily_sales").select("sales_date", "total_sales")
+
+
+def day_totals(tx: DataFrame) -> DataFrame:
+    """``sales_date, total_sales, payments`` of raw transactions with a valid time."""
+    return (payments(tx).where(F.col("day").isNotNull()).groupBy(F.col("day").alias("sales_date"))
+            .agg(F.sum("amt").cast(TOTAL).alias("total_sales"),
+                 F.count(F.lit(1)).alias("payments")))
+
+
+def corrected_totals(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Stored day totals moved by what some rows add up to after a change, less before.
+
+    A day without any payment left disappears.
+    """
+    less = day_totals(before).select("sales_date", -F.col("total_sales"), -F.col("payments"))
+    return (stored.union(day_totals(after)).union(less).groupBy("sales_date")
+            .agg(F.sum("total_sales").cast(TOTAL).alias("total_sales"),
+                 F.sum("payments").alias("payments")).where("payments > 0"))
+
+
+def refresh_daily_sales_batch(store: TableStore, layer: str, batch: DataFrame,
+                              batch_id: int) -> None:
+    """Correct the stored day totals for one delivery of the change log, exactly once.
+
+    The rows of the ids it names are folded twice, with the log as known so far
+    and with the delivery added.  So a change that comes late still counts in
+    its place, and the summary ends up the same for any order of deliveries.
+    """
+    if store.marker_value(layer, "_batch_daily_sales") >= batch_id:
+        return
+    new = unseen_changes(store, layer, "transaction_changes",
+                         changes.distinct_changes(batch)).select(*CHANGE_COLUMNS)
+    log = store.appended(layer, "transaction_changes", new)
+    new = store.spark.read.parquet(log["path"].split(",")[-1])
+    ids = new.select("id").distinct()
+    rows = store.read(layer, "transactions_base").join(ids, "id", "left_semi")
+    after = changes.fold_changes(rows, store.frame(log).join(ids, "id", "left_semi"))
+    before = rows
+    if store.exists(layer, "transaction_changes"):
+        known = store.read(layer, "transaction_changes").join(ids, "id", "left_semi")
+        before = changes.fold_changes(rows, known)
+    totals = corrected_totals(store.read(layer, "daily_sales"), before, after)
+    store.publish(layer, [log, store.stage(layer, "daily_sales", totals),
+                          store.marker("_batch_daily_sales", batch_id)])
 
 
 CHANGE_COLUMNS = ["change_id", "op", "received_at", *TRANSACTION_COLUMNS]

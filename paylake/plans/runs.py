@@ -10,10 +10,12 @@ rerun replaces its tables, and a stopped stream or refresh goes on.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (cards, changes, cleaning, customers, merchants, models, products,
-                         quality, sales, sketches)
+                         quality, sales, sharing, sketches)
 from ..session import run_dir, shared_dir
 from ..sources.raw import load_sources, read_raw
 from ..streaming import jobs as streams
@@ -233,6 +235,55 @@ def apply_transaction_changes(spark, base, root=None):
         read_raw(spark, base, "companies"))
 
 
+def apply_changes_under_keys(spark, base, root=None):
+    """Write the transactions after all changes that the keys allow; list each change's outcome."""
+    src = _src(spark, base)
+    parents = {"business_id": ("unknown_merchant", src["companies"].select("company_id")),
+               "card_id": ("unknown_card", src["credit_cards"].select("id")),
+               "user_id": ("unknown_user", quality.users_keys(src["european_users"],
+                                                              src["american_users"]))}
+    store = _store(spark, "changes-under-keys", root)
+    outcomes = store.stage("silver", "change_outcomes", changes.changes_under_keys(
+        src["transactions"], src["transaction_updates"], parents))
+    judged = store.frame(outcomes)
+    applied = changes.fold_changes(
+        cleaning.deduplicate_transactions(_tx(spark, base, with_position=True)),
+        judged.where("outcome = 'applied'"))
+    store.publish("silver", [
+        outcomes, store.stage("silver", "transactions", applied),
+        store.stage("silver", "refused_changes", judged.where("outcome = 'refused'"))])
+    return judged.select("change_id", "id", "op", "outcome", "reasons")
+
+
+def transaction_history(spark, base, root=None):
+    return _written(spark, "silver", "transaction_history", changes.transaction_history(
+        _tx(spark, base, with_position=True), read_raw(spark, base, "transaction_updates")),
+        root=root)
+
+
+def delete_parents_under_keys(spark, base, requests=None, root=None):
+    """Write the parent tables without the keys that may go; by default, all unused ones."""
+    src = _src(spark, base)
+    store = _store(spark, "delete-parents", root)
+    outcomes = store.stage("silver", "delete_outcomes", quality.delete_parents(src, requests))
+    deleted = store.frame(outcomes).where("outcome = 'deleted'")
+    files = {"companies": "companies", "credit_cards": "credit_cards", "products": "products",
+             "european_users": "users", "american_users": "users"}
+    store.publish("silver", [outcomes, *(store.stage("silver", name, src[name].join(
+        deleted.where(deleted.table_name == table).select(
+            deleted.key_value.alias(quality.PARENTS[table])), quality.PARENTS[table], "left_anti")
+        .select(src[name].columns)) for name, table in files.items())])
+    return store.read("silver", "delete_outcomes")
+
+
+def share_pseudonymised_payments(spark, base, secret=None, root=None):
+    """Write the tables for analysts; without a secret the tokens hold for this run alone."""
+    store = _store(spark, "shared-payments", root)
+    tables = sharing.pseudonymised(_src(spark, base), secret or secrets.token_hex(32))
+    store.publish("shared", [store.stage("shared", name, df) for name, df in tables.items()])
+    return store.read("shared", "transactions")
+
+
 def apply_card_corrections(spark, base, root=None):
     corrected, unknown = cards.apply_card_corrections(read_raw(spark, base, "credit_cards"),
                                                       read_raw(spark, base, "card_changes"))
@@ -375,6 +426,10 @@ def card_blocking_moments(spark, base):
     return cards.card_blocking_moments(_tx(spark, base))
 
 
+def impossible_travel(spark, base):
+    return cards.impossible_travel(_tx(spark, base, with_position=True))
+
+
 def card_sessions(spark, base):
     return cards.card_sessions(_tx(spark, base))
 
@@ -522,6 +577,10 @@ def stream_apply_transaction_changes(spark, base, root=None):
     return streams.stream_apply_transaction_changes(spark, base, _store(spark, "stream-changes", root))
 
 
+def stream_refresh_daily_sales(spark, base, root=None):
+    return streams.stream_refresh_daily_sales(spark, base, _store(spark, "stream-refresh", root))
+
+
 def stream_merchant_totals(spark, base, root=None):
     return streams.stream_merchant_totals(spark, base, _store(spark, "stream-merchants", root))
 

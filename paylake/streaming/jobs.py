@@ -284,3 +284,21 @@ def stream_apply_transaction_changes(spark: SparkSession, base: str, store: Tabl
     _run(src, store, "transaction_changes",
          lambda b, i: maintenance.apply_change_batch(store, layer, b, i))
     return maintenance.current_transactions(store, layer).select(*TRANSACTION_COLUMNS)
+
+
+def stream_refresh_daily_sales(spark: SparkSession, base: str, store: TableStore,
+                               files_per_batch: int | None = None,
+                               layer: str = "stream") -> DataFrame:
+    """Daily totals of the transactions, corrected by the change log as it arrives.
+
+    The totals start from the last delivered row per id.  Each micro-batch then
+    moves the days that its changes touch and leaves the others as stored.
+    """
+    if not store.exists(layer, "daily_sales"):
+        start = store.stage(layer, "transactions_base", cleaning.deduplicate_transactions(
+            read_raw(spark, base, "transactions", with_position=True)))
+        store.publish(layer, [start, store.stage(layer, "daily_sales",
+                                                 maintenance.day_totals(store.frame(start)))])
+    _run(read_stream(spark, base, "transaction_updates", files_per_batch), store, "refresh_daily",
+         lambda b, i: maintenance.refresh_daily_sales_batch(store, layer, b, i))
+    return store.read(layer, "daily_sales").select("sales_date", "total_sales")
