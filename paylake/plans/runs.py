@@ -23,6 +23,11 @@ from . import layers, maintenance, updates
 from .store import TableStore
 
 
+#: The exports that hold tables; the others are change logs.
+EXPORTED = ("transactions", "companies", "credit_cards", "european_users", "american_users",
+            "products")
+
+
 def _src(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return load_sources(spark, base)
 
@@ -50,6 +55,13 @@ def load_bronze_tables(spark, base, root=None):
     return layers.load_bronze_tables(spark, _src(spark, base), _store(spark, "bronze", root))
 
 
+def load_csv_exports(spark, base, root=None):
+    """Load a folder of CSV exports into the bronze tables; return the loaded transactions."""
+    store = _store(spark, "bronze-from-csv", root)
+    layers.load_bronze_tables(spark, load_sources(spark, base, "csv", EXPORTED), store)
+    return store.read("bronze", "transactions")
+
+
 def store_raw_transactions(spark, base, root=None):
     store = _store(spark, "raw-copy", root)
     store.write("bronze", "transactions_raw_native", _tx(spark, base))
@@ -86,9 +98,7 @@ def refresh_all_layers_deduplicated(spark, base, root=None, run_id="run"):
 
 
 def _refresh_repaired(spark, base, store, run_id):
-    delivered = {name: read_raw(spark, base, name, with_position=True) for name in
-                 ("transactions", "companies", "credit_cards", "european_users",
-                  "american_users", "products")}
+    delivered = {name: read_raw(spark, base, name, with_position=True) for name in EXPORTED}
     return layers.refresh_all_layers(
         spark, _src(spark, base), store, run_id,
         stage=lambda _, store: layers.stage_repaired_silver(delivered, store))
@@ -202,9 +212,7 @@ def orphan_keys(spark, base):
 
 def profile_raw_tables(spark, base):
     """What the exports hold before any cleaning, change logs left out."""
-    names = ("transactions", "companies", "credit_cards", "european_users", "american_users",
-             "products")
-    return quality.profile_tables({name: read_raw(spark, base, name) for name in names})
+    return quality.profile_tables({name: read_raw(spark, base, name) for name in EXPORTED})
 
 
 def add_missing_parents(spark, base, root=None):

@@ -7,9 +7,10 @@ once, in the cleaning transforms, with explicit rules.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from .schemas import CSV_SEPARATORS, RAW_SCHEMAS
 
@@ -24,14 +25,22 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
+def read_raw(spark: SparkSession, base: str, name: str, fmt: str | None = None,
              with_position: bool = False) -> DataFrame:
     """Read one raw export with its declared schema.
 
+    Without a format, Parquet is read if the folder holds it, else CSV.
     ``with_position`` adds ``_position``, a struct of file path and row index
     within the file, so "last delivered" can be decided by arrival order
     without relying on how Spark splits the files into partitions.
     """
+    if fmt is None:
+        try:
+            return read_raw(spark, base, name, "parquet", with_position)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return read_raw(spark, base, name, "csv", with_position)
     schema = RAW_SCHEMAS[name]
     path = table_path(base, name, fmt)
     if fmt == "parquet":
@@ -44,8 +53,8 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     if fmt == "csv":
         df = csv_load(spark, path, schema, CSV_SEPARATORS.get(name, ","))
         if with_position:
-            # Text files expose no row index; a single file is split in offset
-            # order, so the generated id follows the file order.
+            # Text files expose no row index.  Each is read by one task, so the
+            # generated id follows the order of its rows.
             df = df.withColumn(POSITION, F.struct(
                 F.col("_metadata.file_path").alias("file"),
                 F.monotonically_increasing_id().alias("row")))
@@ -53,20 +62,28 @@ def read_raw(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def load_sources(spark: SparkSession, base: str, fmt: str = "parquet",
+def load_sources(spark: SparkSession, base: str, fmt: str | None = None,
                  names=RAW_TABLES) -> dict[str, DataFrame]:
     """All raw exports under ``base`` as lazily read DataFrames."""
     return {name: read_raw(spark, base, name, fmt) for name in names}
 
 
 def csv_load(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Delimited text with one header line and ``"`` quoting, read by position."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("sep", sep)
-            .option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").option("enforceSchema", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    """Delimited text with one header line and ``"`` quoting, read by position.
+
+    Quoted fields may hold separators, doubled quotes and line breaks, and come
+    back as they are; an empty field is null.  As a line break need not end a
+    record, a file is read by one task: large exports should come in many files.
+    """
+    table = (spark.read.schema(schema)
+             .option("header", True).option("sep", sep)
+             .option("quote", '"').option("escape", '"')
+             .option("multiLine", True).option("lineSep", "\n")
+             .option("mode", "PERMISSIVE").option("enforceSchema", True)
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(path))
+    return table.select(*[F.nullif(f.name, F.lit("")).alias(f.name)
+                          if isinstance(f.dataType, StringType) else f.name for f in schema])
 
 
 def csv_load_tagged(spark: SparkSession, paths: dict[str, str], schema: StructType,
