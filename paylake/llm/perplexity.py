@@ -6,9 +6,12 @@ so a word's probability depends on the word before it.  Spark counts the n-grams
 of all documents and derives the probabilities order by order.  The finished
 model is a table with a row for every n-gram, which grows with the corpus.
 
-Texts are scored by a join with that table.  A slice of texts sends each of its
-n-grams once, with the places of the texts that hold it, so the join moves few
-rows; the texts themselves stay where they are.
+For scoring, the model becomes one array of n-grams and one of their costs per
+language, sorted by n-gram.  Up to ``ARRAY_GRAMS`` n-grams every task gets these
+arrays and looks its texts up where they are.  A larger model stays a table, and
+texts are scored by a join with it, to the same result: a slice of texts sends
+each of its n-grams once, with the places of the texts that hold it, and the
+values found come together by slice.
 
 A document's score is its negative log-probability per word with a letter or
 digit.  Signs that stand alone add to the sum but are no words, or the easily
@@ -34,6 +37,8 @@ from paylake.llm.tables import keep
 ORDER = 5
 #: Bytes of text whose n-grams are sorted at once, unless one text is longer.
 SLICE = 1 << 22
+#: N-grams in the arrays that tasks get, 16 bytes each.
+ARRAY_GRAMS = 1 << 22
 #: Characters that are counted as symbols.
 SYMBOLS = b"#*$%&|<>"
 
@@ -41,7 +46,7 @@ _GRAMS = "lang string, gram long, n long"
 _USES = "slice long, lang string, gram long, places binary"
 _SUMS = "slice long, place long, total double, text_key long"
 _RULES = ("doc_id long, lang string, text_key long, n_words long, word_chars long, n_symbols long, "
-          "n_dup_lines long, n_repeat_words long, n_lettered long")
+          "n_dup_lines long, n_repeat_words long, n_lettered long, total double")
 
 
 def _language_codes(lang: pa.Array) -> tuple[np.ndarray, list[str | None]]:
@@ -245,12 +250,39 @@ def text_surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
     same = F.col("a.lang").eqNullSafe(F.col("b.lang")) & (F.col("a.gram") == F.col("b.gram"))
     scored = uses.alias("a").join(model.alias("b"), same, "left").select(
         "slice", "places", (-F.log("p")).alias("value"), (F.col("a.gram") < 0).alias("header"))
-    places = scored.mapInArrow(_add_up, _SUMS).groupBy("slice", "place").agg(
+    # All values of a slice meet in one task, so that each text gives one sum.
+    places = scored.repartition("slice").mapInArrow(_add_up, _SUMS).groupBy("slice", "place").agg(
         F.sum("total").alias("total"), F.max("text_key").alias("text_key"),
         F.count("text_key").alias("copies"))
     return places.groupBy("text_key").agg((F.sum("total") / F.sum("copies")).alias("total"))
 
 
+Arrays = dict[str | None, tuple[np.ndarray, np.ndarray]]
+
+
+def sorted_arrays(model: DataFrame) -> Arrays:
+    """N-grams in ascending order and their negative log-probabilities, by language."""
+    rows = model.toArrow()
+    codes, names = _language_codes(rows.column("lang").combine_chunks())
+    grams, cost = rows.column("gram").to_numpy(), -np.log(rows.column("p").to_numpy())
+    order = np.lexsort((grams, codes))
+    ends = np.searchsorted(codes[order], np.arange(len(names) + 1))
+    return {name: (grams[order[a:b]], cost[order[a:b]])
+            for name, a, b in zip(names, ends, ends[1:])}
+
+
+def _looked_up(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, names: list,
+               arrays: Arrays) -> np.ndarray:
+    """The negative log-probability of each row."""
+    grams, row = _grams(data, offsets)
+    grams, total = grams.astype(np.int64), np.zeros(len(offsets) - 1)
+    for code in np.unique(codes[row]):
+        known, cost = arrays[names[code]]
+        mine = codes[row] == code
+        total += np.bincount(row[mine], cost[np.searchsorted(known, grams[mine])], len(total))
+    return total
+
+
 def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
     return total[offsets[1:]] - total[offsets[:-1]]
@@ -287,7 +319,7 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(row, minlength=rows) - np.bincount(row[first], minlength=rows)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], arrays: Arrays | None) -> Iterator[pa.RecordBatch]:
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     space = windows.is_space()
@@ -303,9 +335,11 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [rows.field("doc_id"), pa.array(names, pa.string()).take(pa.array(codes)),
              rows.field("text_key"),
-             *(pa.array(c.astype(np.int64)) for c in columns)],
+             *(pa.array(c.astype(np.int64)) for c in columns),
+             pa.nulls(len(rows), pa.float64()) if arrays is None else
+             pa.array(_looked_up(data, offsets, codes, names, arrays))],
             names=["doc_id", "lang", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                   "n_repeat_words", "n_lettered"])
+                   "n_repeat_words", "n_lettered", "total"])
 
 
 def judge_documents(docs: DataFrame, reach: float = 3.5, least_words: int = 50,
@@ -323,9 +357,16 @@ def judge_documents(docs: DataFrame, reach: float = 3.5, least_words: int = 50,
     their own.  Rows are judged one by one, copies alike.
     """
     docs = docs.select("doc_id", "lang", "text", F.xxhash64("lang", "text").alias("text_key"))
-    totals = text_surprise(docs, train(docs))
-    rows = docs.select(F.struct("doc_id", "text_key"), "lang", "text").mapInArrow(_measure, _RULES)
-    rows = keep(rows.join(totals, "text_key", "left").withColumn(
+    model = train(docs)
+    arrays = None
+    if model.count() <= ARRAY_GRAMS:
+        arrays = docs.sparkSession.sparkContext.broadcast(sorted_arrays(model))
+    rows = docs.select(F.struct("doc_id", "text_key"), "lang", "text").mapInArrow(
+        lambda batches: _measure(batches, arrays and arrays.value), _RULES)
+    if arrays is None:
+        totals = keep(text_surprise(docs, model), "text-totals")
+        rows = rows.drop("total").join(totals, "text_key", "left")
+    rows = keep(rows.withColumn(
         "surprise", F.coalesce("total", F.lit(0)) / F.greatest("n_lettered", F.lit(1))),
         "document-measures").withColumn(
         "base_failed", (F.col("n_words") < least_words)

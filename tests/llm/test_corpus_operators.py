@@ -145,7 +145,9 @@ def test_text_counts(docs, rows):
         assert not (r.base_failed and r.kept)
 
 
-def test_perplexity_uses_every_ngram_exactly(docs, rows):
+@pytest.mark.parametrize("array_grams", [perplexity.ARRAY_GRAMS, 0])
+def test_perplexity_uses_every_ngram_exactly(docs, rows, monkeypatch, array_grams):
+    monkeypatch.setattr(perplexity, "ARRAY_GRAMS", array_grams)
     order = perplexity.ORDER
     langs = {i: "en" if i % 3 else None for i, _ in rows}
 
