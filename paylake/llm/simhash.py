@@ -159,12 +159,14 @@ def near_links(distinct: DataFrame, most_bits: int = 4) -> DataFrame:
 
     listed = distinct.select("bits", F.explode(F.array(
         *[key(i, t) for i, t in enumerate(covering_triples())])).alias("list"))
-    sizes = keep(listed.groupBy("list").count().where("count > 1")
-                 .select("list", F.ceil(F.col("count") / PART).cast("int").alias("parts")),
-                 "fingerprint-lists")
-    part = F.pmod(F.xxhash64("bits"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = listed.join(sizes, "list").withColumn("part", part).select(
+    # Few lists are so long that they must be parted; only those are looked up.
+    long = keep(listed.groupBy("list").count().where(F.col("count") > PART)
+                .select("list", F.ceil(F.col("count") / PART).cast("int").alias("parts")),
+                "long-fingerprint-lists")
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("bits"), parts).cast("int")
+    other = F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = listed.join(long, "list", "left").withColumn("part", part).select(
         "list.triple", "list.bytes", "part", "bits", other.alias("other")).select(
         "triple", "bytes", F.least("part", "other").alias("low"),
         F.greatest("part", "other").alias("high"), "part", "bits")
@@ -179,10 +181,10 @@ def _link_lists(batches: Iterator[pa.RecordBatch], most_bits: int,
     def linked(columns: list[np.ndarray], edges: np.ndarray) -> pa.RecordBatch:
         found = []
         low, high, part, bits = columns[2:]
-        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            if last - first > 1:
-                side = part[first:last] if low[first] != high[first] else None
-                found.append(link_list(bits[first:last], most_bits, least_bytes, side))
+        several = np.diff(edges) > 1
+        for first, last in zip(edges[:-1][several].tolist(), edges[1:][several].tolist()):
+            side = part[first:last] if low[first] != high[first] else None
+            found.append(link_list(bits[first:last], most_bits, least_bytes, side))
         a, b = (np.concatenate(x) for x in zip(*found)) if found else (bits[:0], bits[:0])
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
