@@ -2,18 +2,25 @@
 
 Every block of text passes points to the elements around it: more for length
 and commas, less the more of it is link text.  The element with the most points
-holds the article.  Without an article or main element, its neighbours with few
-links belong to it too, however short.  Elements
-that never hold article text (menus, forms, adverts, comments and the like) are
-known by their tag, role, class or id and are left out before scoring.  A class,
-id or role may also describe a wrapper of the whole page, as in "has-sidebar", so
-it only counts against elements that hold at most half of the text around them.
+holds the article.  What stands beside it, or beside the elements around it, up to
+the main element or the page, belongs to it too if it reads as text and is not a
+list of links.  An article element keeps its bounds; other articles beside it stay.
+
+Elements that never hold article text (menus, adverts, scripts and the like) are
+known by their tag.  A class, id or role may say the same, but may also describe a
+wrapper of the whole page, as in "has-sidebar", or the topic of a section, as in
+"notice-period".  So it only counts against elements that hold at most half of the
+text around them, and inside an article only if it says nothing else or the element
+is mostly links.  Of a header inside an article the headings stay.
+
+The time a page takes follows its length, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,11 +28,12 @@ from pyspark.sql import DataFrame
 
 #: Elements without article text.
 DROPPED = frozenset(
-    "aside button canvas datalist dialog fieldset footer form frameset head header iframe input "
-    "map menu nav noscript object script select style svg template textarea title video audio "
-    "math".split())
+    "aside button canvas datalist dialog fieldset footer frameset head header iframe input "
+    "map menu nav noscript object script select style svg template textarea title video "
+    "audio".split())
 #: Their content is plain text up to the end tag.
-RAW = frozenset("script style textarea title iframe noscript template svg math".split())
+RAW = frozenset("script style textarea title iframe noscript template svg annotation "
+                "annotation-xml".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand in blocks of their own.
@@ -43,6 +51,14 @@ MARKS = frozenset(
     "promo promotion recommended related replies respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe subscription tags toolbar "
     "widget".split())
+#: Words in such names that tell where something stands or what form it has, not its topic.
+LAYOUT = frozenset(
+    "area article articles bar block body bottom box button buttons card cards center column "
+    "container content entry form global header icons inner item items js left links list main "
+    "message more outer page panel post posts right row section site slot stories story text "
+    "thread title top unit wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+WHOLES = ("article", "main")
 #: A start tag of one of these ends an open element of the same group.
 _SAME = {t: group for group in ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"},
                                 {"option", "optgroup"}, {"tbody", "thead", "tfoot"})
@@ -54,13 +70,20 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_RIGHTS = re.compile(r"\W*(?:\u00a9|\(c\)|copyright\b)", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
 
-def _marked(rest: str) -> bool:
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if "=" in rest else ""
-    return any(w.lower() in MARKS for w in _WORDS.findall(names))
+def _marked(rest: str) -> int:
+    """2 if a name says nothing but what is not article text, 1 if it says so among others."""
+    found = 0
+    for names in _NAMES.findall(rest) if "=" in rest else ():
+        for name in "".join(names).split():
+            words = {w.lower() for w in _WORDS.findall(name)}
+            if words & MARKS:
+                found = max(found, 2 if words <= MARKS | LAYOUT else 1)
+    return found
 
 
 def _hidden(rest: str) -> bool:
@@ -75,10 +98,14 @@ class _Page:
         self.tags, self.parents = ["html"], [-1]
         #: Places in the page of marked elements that are dropped.
         self.left_out = left_out
-        #: Place in the page of each marked element that is not dropped.
-        self.marked: dict[int, int] = {}
-        #: Length of plain text straight inside each element.
-        self.plain: dict[int, int] = {}
+        #: Place in the page of each marked element that is not dropped, and how sure its mark is.
+        self.marked: dict[int, tuple[int, int]] = {}
+        #: Length of plain and of link text straight inside each element.
+        self.plain: Counter[int] = Counter()
+        self.links: Counter[int] = Counter()
+        #: Headers inside an article.
+        self.heads: set[int] = set()
+        self._open: Counter[str] = Counter()
         self.blocks: list[tuple[int, str, int]] = []
         self._parts: list[str] = []
         self._linked = 0
@@ -94,8 +121,7 @@ class _Page:
         self._parts.append(text)
         if link:
             self._linked += len(text.strip())
-        else:
-            self.plain[element] = self.plain.get(element, 0) + len(text.strip())
+        (self.links if link else self.plain)[element] += len(text.strip())
 
     def _read(self, text: str) -> None:
         stack, dropped, link, at = [0], 0, False, 0
@@ -136,21 +162,28 @@ class _Page:
                 self.tags.append(tag)
                 self.parents.append(stack[-1])
                 stack.append(len(self.tags) - 1)
+                self._open[tag] += 1
                 if not dropped and tag not in ("body", "html", "main"):
-                    if tag in DROPPED or _hidden(rest) or begin in self.left_out:
+                    sure = 2 if tag == "form" else _marked(rest)
+                    if tag == "header" and (self._open["article"] or self._open["main"]):
+                        self.heads.add(stack[-1])
+                    elif tag in DROPPED or _hidden(rest) or begin in self.left_out:
                         dropped = len(stack)
-                    elif tag != "article" and _marked(rest):
-                        self.marked[stack[-1]] = begin
+                    elif sure == 2 or sure and tag != "article":
+                        self.marked[stack[-1]] = begin, sure
         if not dropped:
             self._add(text[at:], link, stack[-1])
             self._flush(stack[-1])
 
+    def _end(self, stack: list[int], depth: int) -> None:
+        self._open.subtract(self.tags[e] for e in stack[depth:])
+        del stack[depth:]
+
     def _close(self, stack: list[int], tag: str, only: bool = False) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if self._open[tag] > 0 else ():
             open_tag = self.tags[stack[depth]]
             if open_tag == tag:
-                del stack[depth:]
-                return
+                return self._end(stack, depth)
             if only and open_tag in BLOCKS or tag == "p" and open_tag in _HOLDERS:
                 return
 
@@ -158,13 +191,12 @@ class _Page:
         if tag not in BLOCKS:
             return
         if self.tags[stack[-1]] == "p":
-            stack.pop()
-        same = _SAME.get(tag)
-        for depth in range(len(stack) - 1, 0, -1) if same else ():
+            self._end(stack, len(stack) - 1)
+        same = _SAME.get(tag, ())
+        for depth in range(len(stack) - 1, 0, -1) if any(self._open[t] > 0 for t in same) else ():
             open_tag = self.tags[stack[depth]]
             if open_tag in same:
-                del stack[depth:]
-                return
+                return self._end(stack, depth)
             if open_tag in _HOLDERS:
                 return
 
@@ -174,36 +206,78 @@ class _Page:
             yield element
             element = self.parents[element]
 
+    def inside(self, values: dict[int, int]) -> list[int]:
+        """Sum of the values of each element and of all elements in it."""
+        sums = [values.get(e, 0) for e in range(len(self.tags))]
+        for element in range(len(sums) - 1, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
+
+    def under(self, chosen: set[int]) -> list[bool]:
+        """Whether each element is a chosen one or lies in one."""
+        found: list[bool] = []
+        for element, parent in enumerate(self.parents):
+            found.append(element in chosen or parent >= 0 and found[parent])
+        return found
 
     def small_marked(self) -> frozenset[int]:
         """Places of the marked elements that do not hold the article.
 
         They hold at most half of the plain text of the article or main element
-        around them, or of the page, or stand beside such an element.
+        around them, or of the page, or stand beside such an element.  A form
+        without paragraphs never holds the article.
         """
-        inside = [0] * len(self.tags)
-        for element, size in self.plain.items():
-            for around in self.above(element):
-                inside[around] += size
-        wholes = [e for e, t in enumerate(self.tags) if t in ("article", "main") and inside[e]]
-        wrappers = {around for e in wholes for around in self.above(e)}
+        plain, links = self.inside(self.plain), self.inside(self.links)
+        wholes = {e: 1 for e, t in enumerate(self.tags)
+                  if t in WHOLES and plain[e] and e not in self.marked}
+        holds = self.inside(wholes)
+        paragraphs = self.inside({e: 1 for e, t in enumerate(self.tags) if t == "p"})
+        around = [0]
+        for parent in self.parents[1:]:
+            around.append(parent if self.tags[parent] in WHOLES else around[parent])
         small = set()
-        for element, place in self.marked.items():
-            whole = next((e for e in self.above(element) if self.tags[e] in ("article", "main")), 0)
-            beside = wholes and not whole and element not in wrappers
-            if beside or 2 * inside[element] <= inside[whole]:
+        for element, (place, sure) in self.marked.items():
+            whole = around[element]
+            if whole and sure == 1 and links[element] <= plain[element]:
+                continue
+            beside = wholes and not whole and not holds[element]
+            bare = self.tags[element] == "form" and not paragraphs[element] and not holds[element]
+            if beside or bare or 2 * plain[element] <= plain[whole]:
                 small.add(place)
         return frozenset(small)
 
-
-    def plain_children(self, parent: int) -> set[int]:
-        """Unmarked elements right inside another with at most a quarter of their text in links."""
-        sizes: dict[int, int] = {}
+    def article(self, best: int) -> set[int]:
+        """The elements that make up the article around its best element."""
+        path = list(self.above(best))
+        wholes = [e for e in path if self.tags[e] in WHOLES]
+        prose: Counter[int] = Counter()
         for element, text, linked in self.blocks:
-            for child in self.above(element):
-                if self.parents[child] == parent:
-                    sizes[child] = sizes.get(child, 0) + len(text) - 4 * linked
-        return {e for e, size in sizes.items() if size >= 0 and e not in self.marked}
+            prose[element] += _prose(text, linked)
+        reads, paragraphs = self.inside(prose), self.inside(
+            {e: 1 for e, n in prose.items() if n > 0 and self.tags[e] in ("p", "li", "pre", "td")})
+        if wholes and self.tags[wholes[-1]] == "article":
+            top = wholes[-1]
+            return {top} | {e for e, parent in enumerate(self.parents)
+                            if parent == self.parents[top] and self.tags[e] == "article"
+                            and reads[e] >= 0}
+        start = next((e for e in wholes if self.tags[e] == "article"), best)
+        end = wholes[-1] if wholes else 0
+        if start == end:
+            return {end}
+        first = self.parents[start]
+        levels = set(path[path.index(first):path.index(end) + 1])
+        return {start} | {
+            e for e, parent in enumerate(self.parents)
+            if parent in levels and e not in levels and e not in self.marked and reads[e] >= 0
+            and (parent == first or paragraphs[e] or self.tags[e] in HEADINGS | {"article", "p"})}
+
+
+def _prose(text: str, linked: int) -> int:
+    """Positive for text to read, negative for links and copyright lines."""
+    if _RIGHTS.match(text):
+        return -4 * len(text)
+    sentence = len(text) - linked > 3 and text[-1] in ".!?:;\u2026\"\u201d\u00bb"
+    return len(text) if sentence else len(text) - 4 * linked
 
 
 def _points(text: str, linked: int) -> float:
@@ -219,6 +293,10 @@ def main_text(page: str) -> str:
     tree = _Page(page)
     if tree.marked:
         tree = _Page(page, tree.small_marked())
+    if tree.heads:
+        headers = tree.under(tree.heads)
+        headings = tree.under({e for e, t in enumerate(tree.tags) if t in HEADINGS})
+        tree.blocks = [b for b in tree.blocks if headings[b[0]] or not headers[b[0]]]
     scores: dict[int, float] = {}
     for element, text, linked in tree.blocks:
         holder = tree.parents[element] if tree.tags[element] in ("p", "li", "td", "pre") \
@@ -229,20 +307,8 @@ def main_text(page: str) -> str:
             scores[around] = scores.get(around, 0) + _points(text, linked) / (1 + level)
     if not scores:
         return ""
-    best = max(scores, key=lambda e: (scores[e], -e))
-    whole = [e for e in tree.above(best) if tree.tags[e] in ("article", "main")]
-    best = whole[0] if whole else best
-    around = tree.parents[best]
-    kept = {best} | {e for e, score in scores.items()
-                     if tree.parents[e] == around and around >= 0
-                     and tree.tags[e] == tree.tags[best] and score >= scores.get(best, 0) / 5}
-    if not whole and around >= 0:
-        kept |= tree.plain_children(around)
-    inside: dict[int, bool] = {}
-    for element, _, _ in tree.blocks:
-        if element not in inside:
-            inside[element] = any(e in kept for e in tree.above(element))
-    return "\n".join(text for element, text, _ in tree.blocks if inside[element])
+    kept = tree.under(tree.article(max(scores, key=lambda e: (scores[e], -e))))
+    return "\n".join(text for element, text, _ in tree.blocks if kept[element])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -262,6 +263,51 @@ def test_short_neighbours_of_the_article_are_kept():
         "Add milk, sugar, or lemon, as you like.", "Serve hot.", "Enjoy."]
 
 
+TEA = "<p>Tea, milk and sugar, in this order.</p>"
+
+
+@pytest.mark.parametrize("page, also", [
+    (f"<article>{TEA}{TEA}</article><article><p>A short second one.</p></article>"
+     f"<article class=comment>{TEA}</article>", ["A short second one."]),
+    (f"<article>{TEA}{TEA}<section id=notice-period><p>Four weeks.</p></section>"
+     "<section id=related-work><p>By others.</p></section><div class=related-posts><p>No</p></div>"
+     "</article>", ["Four weeks.", "By others."]),
+    (f"<article>{TEA}{TEA}<p>Take <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p></article>",
+     ["Take x=1."]),
+    (f"<div>{TEA}{TEA}</div><div><p>See <a href=x>the long guide to tea</a>.</p></div>"
+     "<div><a href=x>More</a> <a href=y>recipes</a></div>", ["See the long guide to tea."]),
+    (f"<div><div><div>{TEA}{TEA}</div></div><div><div><p>The second part.</p></div></div></div>"
+     "<div><p>&copy; Nobody</p></div>", ["The second part."]),
+    (f"<form><div>{TEA}{TEA}</div></form>", []),
+], ids=["second article", "sections named like notices", "formula", "link in a short section",
+        "parts in wrappers", "form around the page"])
+def test_all_parts_of_the_article_are_kept(page, also):
+    want = ["Tea, milk and sugar, in this order."] * 2 + also
+    assert pages.main_text(f"<body>{page}</body>").split("\n") == want
+
+
+def test_headings_in_the_header_of_an_article():
+    page = f"<header>Site</header><article><header><h1>Tea</h1><p>By me</p></header>{TEA}</article>"
+    assert pages.main_text(page) == "Tea\nTea, milk and sugar, in this order."
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    def seconds(depth):
+        page = "<div>" * depth + "Tea." + "</b></div><li></li>" * depth
+        start = time.process_time()
+        assert pages.main_text(page) == "Tea."
+        return time.process_time() - start
+    assert min(seconds(20_000) for _ in range(3)) < 20 * min(seconds(2_000) for _ in range(3))
+
+
+def test_page_rows_without_html(spark):
+    df = spark.createDataFrame([(1, "u", None), (2, None, "<p>a\u00e9</p>")],
+                               "page_id long, url string, html string")
+    assert sorted(map(tuple, pages.extract_pages(df).collect())) == [
+        (1, "u", "", 0), (2, None, "a\u00e9", 2)]
+    assert pages.extract_pages(df.limit(0)).count() == 0
+
+
 def test_digests_follow_the_ids(docs, rows):
     for r in bpe.encoding_digests(docs, BYTES).collect():
         assert r.decoded_sha256 == hashlib.sha256((dict(rows)[r.doc_id] or "").encode()).hexdigest()
