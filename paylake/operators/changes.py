@@ -8,6 +8,8 @@ task, and the start table meets the changes in a single join of unique keys.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,3 +186,25 @@ def transaction_history(raw_with_position: DataFrame, updates: DataFrame) -> Dat
         *TRANSACTION_COLUMNS, F.col("version").cast("int").alias("version"),
         F.col("received_at").cast("timestamp").alias("valid_from"),
         F.col("valid_to").cast("timestamp").alias("valid_to"))
+
+
+def export_changes(old: DataFrame, new: DataFrame, received_at: datetime) -> DataFrame:
+    """The change log that turns one export of the transactions into a later one.
+
+    Both hold each id once.  Values compare as exact text, and null equals only
+    null.  Inserts and updates carry the full new row, deletes only the id;
+    ``changed_columns`` names what an update changes, in alphabetical order.
+    """
+    row = F.struct(*TRANSACTION_COLUMNS)
+    both = old.select("id", row.alias("old")).join(new.select("id", row.alias("new")), "id", "full")
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))
+        for c in sorted(TRANSACTION_COLUMNS)]))
+    op = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
+          .when(F.size(differs) > 0, "update"))
+    return both.withColumn("op", op).where("op IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("change_id"), "op",
+        F.lit(received_at).alias("received_at"), "id",
+        *[F.col(f"new.{c}").alias(c) for c in TRANSACTION_COLUMNS if c != "id"],
+        F.when(F.col("op") == "update", differs).otherwise(F.array().cast("array<string>"))
+        .alias("changed_columns"))

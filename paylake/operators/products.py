@@ -6,12 +6,13 @@ count is combined map-side, so best sellers never pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parse
 from ..functions.money import TOTAL, tax_inclusive
 from .cleaning import basket_item_rows, distinct_products
+from .common import join_spread
 
 
 def product_transaction_counts(tx: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,3 +83,50 @@ def product_pair_counts(tx: DataFrame, products: DataFrame, min_count: int = 10)
     return (pairs.join(ids.withColumnRenamed("product_id", "product_a"), "product_a", "left_semi")
             .join(ids.withColumnRenamed("product_id", "product_b"), "product_b", "left_semi")
             .select("product_a", "product_b", "baskets"))
+
+
+def approved_baskets(tx: DataFrame) -> DataFrame:
+    """``user_id, products``: the different items of each approved payment, in order."""
+    items = F.array_sort(F.array_distinct(parse.basket_items("product_ids")))
+    return tx.where(parse.is_approved("declined")).select(
+        parse.whole_number("user_id").alias("user_id"), items.alias("products"))
+
+
+def similar_products(baskets: DataFrame, products: DataFrame, neighbours: int = 20) -> DataFrame:
+    """``product_id, neighbour, similarity``: the products most often in the same baskets.
+
+    Similarity is the cosine between two products over all baskets.  Items that the
+    catalogue does not hold have none; they drop out with the counts.
+    """
+    single = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n")).join(
+        distinct_products(products).select("product_id"), "product_id", "left_semi")
+    both = (baskets.select("products", F.posexplode("products").alias("i", "a"))
+            .select("a", F.explode(F.slice("products", F.col("i") + 2, F.size("products"))).alias("b"))
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
+    scored = both.join(single.toDF("a", "n_a"), "a").join(single.toDF("b", "n_b"), "b").select(
+        "a", "b", F.round(F.col("together") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b")), 9)
+        .cast("decimal(28,9)").alias("similarity")).where("similarity > 0")
+    pairs = scored.select(F.explode(F.array(
+        F.struct(F.col("a").alias("product_id"), F.col("b").alias("neighbour"), "similarity"),
+        F.struct(F.col("b").alias("product_id"), F.col("a").alias("neighbour"), "similarity")
+    )).alias("p")).select("p.*")
+    order = Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "neighbour")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= neighbours).drop("rank")
+
+
+def recommend_products(baskets: DataFrame, similar: DataFrame, count: int = 5) -> DataFrame:
+    """For each user the ``count`` best products not bought yet, by what goes with their purchases.
+
+    A product scores the similarities to the bought products among its neighbours.
+    """
+    bought = baskets.where("user_id IS NOT NULL").select(
+        "user_id", F.explode("products").alias("neighbour")).distinct()
+    scores = join_spread(bought, similar, "neighbour", "user_id").groupBy(
+        "user_id", "product_id").agg(F.sum("similarity").cast("decimal(28,9)").alias("score"))
+    unbought = scores.join(bought.withColumnRenamed("neighbour", "product_id"),
+                           ["user_id", "product_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
+    return unbought.withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= count).select("user_id", "rank", "product_id", "score")

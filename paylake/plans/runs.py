@@ -11,11 +11,12 @@ rerun replaces its tables, and a stopped stream or refresh goes on.
 from __future__ import annotations
 
 import secrets
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (cards, changes, cleaning, customers, merchants, models, products,
-                         quality, sales, sharing, sketches)
+from ..operators import (cards, changes, cleaning, customers, features, merchants, models,
+                         products, quality, sales, sharing, sketches, spellings)
 from ..session import run_dir, shared_dir
 from ..sources.raw import load_sources, read_raw
 from ..streaming import jobs as streams
@@ -263,6 +264,21 @@ def apply_changes_under_keys(spark, base, root=None):
     return judged.select("change_id", "id", "op", "outcome", "reasons")
 
 
+def derive_transaction_changes(spark, base, new_base, received_at=None, root=None):
+    """Write the change log between the transactions of two export folders; list what changed.
+
+    Of a repeated id the last row in file order counts.  ``received_at`` is the
+    time that the changes bear, by default the present.
+    """
+    old, new = (cleaning.deduplicate_transactions(_tx(spark, folder, with_position=True))
+                for folder in (base, new_base))
+    store = _store(spark, "derived-changes", root)
+    found = store.frame(store.stage("work", "differences", changes.export_changes(
+        old, new, received_at or datetime.now())))
+    store.write("bronze", "transaction_updates", found.drop("changed_columns"))
+    return found.select("id", "op", "changed_columns")
+
+
 def transaction_history(spark, base, root=None):
     return _written(spark, "silver", "transaction_history", changes.transaction_history(
         _tx(spark, base, with_position=True), read_raw(spark, base, "transaction_updates")),
@@ -411,6 +427,16 @@ def merchant_price_levels(spark, base):
     return merchants.merchant_price_levels(*_tx_co(spark, base))
 
 
+def unify_merchant_spellings(spark, base, root=None):
+    """Write the merchants with one spelling per name, country and category; list what changed."""
+    companies = read_raw(spark, base, "companies")
+    store = _store(spark, "merchant-spellings", root)
+    staged = store.stage("silver", "merchant_spellings", spellings.merchant_spellings(companies))
+    store.publish("silver", [staged, store.stage("silver", "companies", spellings.unify_spellings(
+        companies, store.frame(staged)))])
+    return store.read("silver", "merchant_spellings")
+
+
 def unusual_amounts(spark, base):
     return merchants.unusual_amounts(_tx(spark, base))
 
@@ -513,6 +539,18 @@ def product_pair_counts(spark, base):
     return products.product_pair_counts(*_tx_products(spark, base))
 
 
+def product_recommendations(spark, base, root=None):
+    """Store the baskets and each product's neighbours, then rank products for every user."""
+    store = _store(spark, "recommendations", root)
+    tx, catalogue = _tx_products(spark, base)
+    store.write("work", "baskets", products.approved_baskets(tx))
+    baskets = store.read("work", "baskets")
+    store.write("gold", "similar_products", products.similar_products(baskets, catalogue))
+    store.write("gold", "product_recommendations", products.recommend_products(
+        baskets, store.read("gold", "similar_products")))
+    return store.read("gold", "product_recommendations")
+
+
 # -- sales --------------------------------------------------------------------------
 
 def daily_sales(spark, base, root=None):
@@ -527,6 +565,10 @@ def year_to_date_sales(spark, base):
     return sales.year_to_date_sales(sales.daily_sales(_tx(spark, base)))
 
 
+def sales_cube(spark, base, root=None):
+    return _written(spark, "gold", "sales_cube", sales.sales_cube(*_tx_co(spark, base)), root=root)
+
+
 def top_revenue_days(spark, base):
     return sales.top_revenue_days(_tx(spark, base))
 
@@ -563,6 +605,14 @@ def customer_segments(spark, base):
     return models.customer_segments(_tx(spark, base), *_users(spark, base))
 
 
+def decline_features(spark, base, root=None):
+    store = _store(spark, "decline-features", root)
+    attempts = store.stage("work", "attempts",
+                           features.payment_attempts(_tx(spark, base, with_position=True)))
+    store.write("gold", "decline_features", features.decline_features(store.frame(attempts)))
+    return store.read("gold", "decline_features")
+
+
 def decline_prediction(spark, base):
     return models.decline_prediction(*_tx_co(spark, base))
 
