@@ -39,21 +39,22 @@ def test_an_export_equals_itself(spark, small):
 
 
 def test_spellings_are_unified_once_and_for_all(spark):
-    # Names made up for the test; the second "Zoë" has its accent as a character of its own.
-    names = ["Zoë Ltd", "Zoë ltd ", "ZOE LTD", "ZOE LTD", "Zo e Ltd", "  ", None, "Tea-Co", "Tea Co"]
+    # Names made up for the test; the second has its accent as a character of its own.
+    second = "Zoe\u0308 ltd "
+    names = ["Zo\u00eb Ltd", second, "ZOE LTD", "ZOE LTD", "Zo e Ltd", "  ", None, "Tea-Co", "Tea Co"]
     df = spark.createDataFrame([(str(i), n, None, "Food") for i, n in enumerate(names)],
                                "company_id string, company_name string, country string, "
                                "merchant_category string")
     found = spellings.merchant_spellings(df)
     assert {(r.spelling, r.preferred, r.merchants) for r in found.collect()} == {
-        ("Zoë Ltd", "ZOE LTD", 1), ("Zoë ltd ", "ZOE LTD", 1)}
+        ("Zo\u00eb Ltd", "ZOE LTD", 1), (second, "ZOE LTD", 1)}
     unified = spellings.unify_spellings(df, found)
     assert unified.count() == len(names) and not spellings.merchant_spellings(unified).count()
 
 
 def test_later_attempts_change_no_earlier_features(spark, small):
     whole = runs.decline_features(spark, small)
-    cut = whole.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY time)").first()[0]
+    cut = "2022-01-01 12:00:00"
     folder = tempfile.mkdtemp(prefix="paylake-early-")
     last_rows(spark, small).where(f"timestamp <= '{cut}'").coalesce(1).write.parquet(
         f"{folder}/transactions.parquet")
