@@ -44,9 +44,10 @@ class WordEncoder:
     """Encodes words with a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer cuts a word into runs of letters, single digits and runs
-    of signs, and encodes each alone.  Many words share them, so their ids are
-    kept too.  Words with characters beyond Latin-1, where normal forms and
-    lower case have more to them, go through the library whole.
+    of signs, and encodes each alone.  All words of a call are cut at once, on
+    lines of their own.  Many share their parts, so the ids of these are kept
+    too.  Words with characters beyond Latin-1, where normal forms and lower
+    case have more to them, go through the library whole.
     """
 
     def __init__(self, path: str):
@@ -55,26 +56,41 @@ class WordEncoder:
         self._whole.no_padding()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self._cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        cut = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._cut = regex.compile(rf"\n|{cut}")
         self._special = [t["content"] for t in spec["added_tokens"]]
         self._model = Tokenizer(self._whole.model)
         self._model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._parts: dict[str, bytes] = {}
+        self._reset()
+
+    def _reset(self) -> None:
+        # Ids take four bytes each, so one byte marks the end of a line.
+        self._parts: dict[str, bytes] = {"\n": b"\n"}
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        plain = [max(t) < "\u0100" and not any(s in t for s in self._special) for t in texts]
-        parts = [self._cut.findall(t.lower()) if p else None for t, p in zip(texts, plain)]
+        lines = b"\n".join(words).decode()
+        special = [s for s in self._special if s in lines]
+        texts = lines.split("\n")
+        whole = [i for i, t in enumerate(texts) if not t.isascii() and max(t) > "\u00ff"
+                 or special and any(s in t for s in special)]
+        encoded = self._whole.encode_batch_fast([texts[i] for i in whole],
+                                                add_special_tokens=False)
+        for i in whole:
+            texts[i] = ""
+        parts = self._cut.findall("\n".join(texts).lower())
         if len(self._parts) > 500_000:
-            self._parts = {}
-        known = self._parts
-        new = list({p for cut in parts if cut for p in cut if p not in known})
-        known.update(zip(new, (array("I", e.ids).tobytes() for e in self._model.encode_batch_fast(
-            new, add_special_tokens=False))))
-        rest = iter(self._whole.encode_batch_fast([t for t, p in zip(texts, plain) if not p],
-                                                  add_special_tokens=False))
-        return [array("I", next(rest).ids).tobytes() if cut is None
-                else b"".join([known[p] for p in cut]) for cut in parts]
+            self._reset()
+        new = list(set(parts).difference(self._parts))
+        self._parts.update(zip(new, (array("I", e.ids).tobytes() for e in
+                                     self._model.encode_batch_fast(new, add_special_tokens=False))))
+        ids = list(map(self._parts.__getitem__, parts))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ends = np.cumsum(sizes)[sizes == 1].tolist()
+        data = b"".join(ids)
+        result = [data[a:b - 1] for a, b in zip([0, *ends], [*ends, len(data) + 1])]
+        for i, found in zip(whole, encoded):
+            result[i] = array("I", found.ids).tobytes()
+        return result
 
 
 def word_ids(path: str) -> PieceIds:
