@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from fixtures import write_edge_exports
-from paylake.operators import changes, cleaning, spellings
+from paylake.operators import changes, cleaning, sales, spellings
 from paylake.plans import runs
 from paylake.plans.store import TableStore
 from paylake.sources.raw import read_raw
@@ -72,3 +72,12 @@ def test_cube_subtotals_add_up(spark):
         for r in cube:
             sums[r.grouped_by] = sums.get(r.grouped_by, 0) + r[measure]
         assert len(set(sums.values())) == 1
+
+
+def test_the_trailing_window_can_end_now(spark, small):
+    now = datetime.now(timezone.utc)
+    times = {n: f"{now - timedelta(days=n):%Y-%m-%d %H:%M:%S}" for n in (-1, 1, 29, 31)}
+    one = read_raw(spark, small, "transactions").limit(1).drop("id", "timestamp")
+    tx = one.crossJoin(spark.createDataFrame([(str(n), t) for n, t in times.items()],
+                                             "id string, timestamp string"))
+    assert {r.transaction_id for r in sales.recent_transactions(tx, as_of=None).collect()} == {"1", "29"}
