@@ -25,8 +25,8 @@ nearest AS (
 ),
 bought AS (SELECT DISTINCT buyer, product_id FROM sets WHERE buyer IS NOT NULL),
 scores AS (
-    SELECT b.buyer AS user_id, s.product_id, sum(s.similarity) AS score
-    FROM bought b JOIN nearest s ON b.product_id = s.neighbour GROUP BY 1, 2
+    SELECT b.buyer AS user_id, s.neighbour AS product_id, sum(s.similarity) AS score
+    FROM bought b JOIN nearest s ON b.product_id = s.product_id GROUP BY 1, 2
 )
 SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INT) AS rank,
        product_id, CAST(score AS DECIMAL(28,9)) AS score

@@ -7,7 +7,7 @@ import tempfile
 from datetime import datetime, timedelta, timezone
 
 from fixtures import write_edge_exports
-from paylake.operators import changes, cleaning, sales, spellings
+from paylake.operators import changes, cleaning, products, sales, spellings
 from paylake.plans import runs
 from paylake.plans.store import TableStore
 from paylake.sources.raw import read_raw
@@ -81,3 +81,16 @@ def test_the_trailing_window_can_end_now(spark, small):
     tx = one.crossJoin(spark.createDataFrame([(str(n), t) for n, t in times.items()],
                                              "id string, timestamp string"))
     assert {r.transaction_id for r in sales.recent_transactions(tx, as_of=None).collect()} == {"1", "29"}
+
+
+def test_a_purchase_recommends_its_own_neighbours(spark):
+    baskets = spark.createDataFrame([(7, [1, 2]), (7, [2]), (8, [3]), (None, [1])],
+                                    "user_id long, products array<long>")
+    similar = spark.createDataFrame(
+        [(1, 2, "0.9"), (1, 3, "0.25"), (2, 3, "0.5"), (2, 4, "0.75"), (4, 3, "0.1")],
+        "product_id long, neighbour long, similarity string").selectExpr(
+        "product_id", "neighbour", "CAST(similarity AS DECIMAL(28,9)) AS similarity")
+    got = products.recommend_products(baskets, similar).orderBy("rank").collect()
+    # Product 3 has no neighbours, and product 2 is bought already.
+    assert [(r.user_id, r.rank, r.product_id, str(r.score)) for r in got] == [
+        (7, 1, 3, "0.750000000"), (7, 2, 4, "0.750000000")]
