@@ -7,7 +7,7 @@ import tempfile
 from datetime import datetime, timedelta, timezone
 
 from fixtures import write_edge_exports
-from paylake.operators import changes, cleaning, products, sales, spellings
+from paylake.operators import changes, cleaning, features, products, sales, spellings
 from paylake.plans import runs
 from paylake.plans.store import TableStore
 from paylake.sources.raw import read_raw
@@ -94,3 +94,12 @@ def test_a_purchase_recommends_its_own_neighbours(spark):
     # Product 3 has no neighbours, and product 2 is bought already.
     assert [(r.user_id, r.rank, r.product_id, str(r.score)) for r in got] == [
         (7, 1, 3, "0.750000000"), (7, 2, 4, "0.750000000")]
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_features_copy_no_card_and_merchant_pairs(spark, small):
+    attempts = features.payment_attempts(read_raw(spark, small, "transactions", with_position=True))
+    assert "Generate" not in plan(features.decline_features(attempts))
