@@ -145,11 +145,12 @@ def deduplicate_transactions(raw_with_position: DataFrame) -> DataFrame:
 
     ``max_by`` over the arrival position is an ordinary aggregate, so it is
     combined map-side: an id repeated many times never gathers in one task.
+    The id is the one grouped by, so joins on it find the rows dealt out already.
     """
-    row = F.struct(*TRANSACTION_COLUMNS)
+    values = [c for c in TRANSACTION_COLUMNS if c != "id"]
     return (raw_with_position.groupBy("id")
-            .agg(F.max_by(row, F.col(POSITION)).alias("r"))
-            .select("r.*"))
+            .agg(F.max_by(F.struct(*values), F.col(POSITION)).alias("r"))
+            .select(*["id" if c == "id" else f"r.{c}" for c in TRANSACTION_COLUMNS]))
 
 
 def last_delivered(raw_with_position: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -103,3 +103,8 @@ def plan(df):
 def test_features_copy_no_card_and_merchant_pairs(spark, small):
     attempts = features.payment_attempts(read_raw(spark, small, "transactions", with_position=True))
     assert "Generate" not in plan(features.decline_features(attempts))
+
+
+def test_deduplicated_rows_meet_where_they_are(spark, small):
+    old, new = last_rows(spark, small), last_rows(spark, small).withColumnRenamed("lat", "new_lat")
+    assert plan(old.hint("merge").join(new, "id")).count("Exchange hashpartitioning") == 2
