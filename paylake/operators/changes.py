@@ -168,9 +168,14 @@ def transaction_history(raw_with_position: DataFrame, updates: DataFrame) -> Dat
     The last delivered row is an id's first version, valid from the start.  An
     insert, or an update of a present id, ends the version before and begins a
     new one; a delete only ends it.  ``valid_to`` is null while a version stands.
+    Ids that no change names keep their one version and are not put in order.
     """
     order = ["received_at", "change_id"]
-    first = deduplicate_transactions(raw_with_position).select(
+    # Both joins below read the same shuffled rows, as long as neither has a filter of its own.
+    on_file = deduplicate_transactions(raw_with_position.where("id IS NOT NULL"))
+    nameless = deduplicate_transactions(raw_with_position.where("id IS NULL"))
+    changed = updates.select("id").distinct()
+    first = on_file.join(changed, "id", "left_semi").select(
         F.lit(None).cast("long").alias("change_id"), F.lit("insert").alias("op"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"), *TRANSACTION_COLUMNS)
     events = first.unionByName(distinct_changes(updates).select(first.columns))
@@ -182,10 +187,14 @@ def transaction_history(raw_with_position: DataFrame, updates: DataFrame) -> Dat
     begins = F.col("op") != "delete"
     events = running_count(events, ["id"], order, day, begins, "version")
     events = previous_value(events, ["id"], order, day, F.col("received_at"), "valid_to", back=True)
-    return events.where(begins).select(
+    versions = events.where(begins).select(
         *TRANSACTION_COLUMNS, F.col("version").cast("int").alias("version"),
         F.col("received_at").cast("timestamp").alias("valid_from"),
         F.col("valid_to").cast("timestamp").alias("valid_to"))
+    never = F.lit(None).cast("timestamp")
+    return versions.unionByName(on_file.join(changed, "id", "left_anti").unionByName(nameless).select(
+        *TRANSACTION_COLUMNS, F.lit(1).alias("version"), never.alias("valid_from"),
+        never.alias("valid_to")))
 
 
 def export_changes(old: DataFrame, new: DataFrame, received_at: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import hmac
 import tempfile
 
+from paylake.operators import changes
 from paylake.plans import maintenance, runs
 from paylake.plans.store import TableStore
 from paylake.sources.raw import read_raw
@@ -100,3 +101,11 @@ def test_daily_summary_for_any_order_of_deliveries(spark, small):
         maintenance.refresh_daily_sales_batch(store, "s", log.where(f"change_id {part}"), number)
     maintenance.refresh_daily_sales_batch(store, "s", log, 2)  # a repeated batch
     assert rows(store.read("s", "daily_sales").select("sales_date", "total_sales")) == want
+
+
+def test_only_changed_ids_are_put_in_order(spark, small):
+    history = changes.transaction_history(
+        read_raw(spark, small, "transactions", with_position=True),
+        read_raw(spark, small, "transaction_updates"))
+    text = history._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in text and "LeftAnti" in text
