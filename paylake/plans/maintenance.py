@@ -66,19 +66,26 @@ def refresh_daily_sales(spark: SparkSession, raw_with_position: DataFrame, updat
 
     Only rows of changed ids, and of repeated ones that collapse when the log is
     applied, can alter a day.  Their amounts are added up before and after, and
-    the summary moves by the difference.
+    the summary moves by the difference.  No other value of a row is looked at.
     """
     raw = raw_with_position.drop("_position")
     store.write(layer, "daily_sales", day_totals(raw))
     ids = (updates.select("id")
            .unionByName(raw.groupBy("id").count().where("count > 1").select("id")).distinct())
-    before = raw_with_position.join(ids, "id", "left_semi")
-    after = changes.apply_transaction_changes(before, updates)
+    before = _times_and_amounts(raw_with_position).join(ids, "id", "left_semi")
+    after = changes.apply_transaction_changes(before, _times_and_amounts(
+        changes.distinct_changes(updates)))
     store.write(layer, "daily_sales", corrected_totals(store.read(layer, "daily_sales"), before,
                                                        after))
     return store.read(layer, "daily_sales").select("sales_date", "total_sales")
 
 
+def _times_and_amounts(tx: DataFrame) -> DataFrame:
+    """The rows with only what day totals need; the other transaction columns are null."""
+    unused = set(TRANSACTION_COLUMNS) - {"id", "timestamp", "amount"}
+    return tx.withColumns({c: F.lit(None).cast("string") for c in unused})
+
+
 def day_totals(tx: DataFrame) -> DataFrame:
     """``sales_date, total_sales, payments`` of raw transactions with a valid time."""
     return (payments(tx).where(F.col("day").isNotNull()).groupBy(F.col("day").alias("sales_date"))

@@ -6,6 +6,8 @@ import hashlib
 import hmac
 import tempfile
 
+from pyspark.sql import functions as F
+
 from paylake.operators import changes
 from paylake.plans import maintenance, runs
 from paylake.plans.store import TableStore
@@ -109,3 +111,12 @@ def test_only_changed_ids_are_put_in_order(spark, small):
         read_raw(spark, small, "transaction_updates"))
     text = history._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in text and "LeftAnti" in text
+
+
+def test_daily_refresh_reads_times_and_amounts_alone(spark, small):
+    raw = read_raw(spark, small, "transactions", with_position=True)
+    unread = raw.withColumn("lat", F.raise_error(F.lit("not needed")).cast("string"))
+    log = read_raw(spark, small, "transaction_updates")
+    found = [maintenance.refresh_daily_sales(spark, df, log, TableStore(
+        spark, tempfile.mkdtemp(prefix="paylake-days-"))) for df in (raw, unread)]
+    assert rows(found[0]) == rows(found[1]) != []
