@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import tempfile
 
 import pytest
 
 from paylake.plans import runs
+from paylake.sources.raw import read_raw
+from paylake.sources.schemas import CSV_SEPARATORS
 
 
 def plan(df) -> str:
@@ -26,9 +29,22 @@ BATCH_QUERIES = [n for n, f in inspect.getmembers(runs, inspect.isfunction)
                                "daily_sales_forecast")]
 
 
+def inputs(spark, small, name) -> list[str]:
+    """The folders that a job reads: one of exports, and for some jobs another kind or a second."""
+    if name == "derive_transaction_changes":
+        return [small, small]
+    if name != "load_csv_exports":
+        return [small]
+    folder = tempfile.mkdtemp(prefix="paylake-csv-")
+    for table in runs.EXPORTED:
+        read_raw(spark, small, table).write.options(
+            header="true", sep=CSV_SEPARATORS[table], escape='"').csv(f"{folder}/{table}.csv")
+    return [folder]
+
+
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_no_python_in_plan(spark, small, name):
-    text = plan(getattr(runs, name)(spark, small))
+    text = plan(getattr(runs, name)(spark, *inputs(spark, small, name)))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
