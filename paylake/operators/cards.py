@@ -25,15 +25,20 @@ def card_status(tx: DataFrame, last_n: int = 3) -> DataFrame:
     before the shuffle (a group limit), so a very busy card sends n rows, not
     its history.  Rows without a card form one group.
     """
-    p = payments(tx)
+    return status_of_latest(payments(tx), last_n)
+
+
+def status_of_latest(rows: DataFrame, last_n: int, *extra: Column) -> DataFrame:
+    """``card_id, card_status`` and ``extra`` aggregates, from each card's latest ``last_n`` rows."""
     w = Window.partitionBy("card_id").orderBy(*latest_rows_order())
-    latest = p.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= last_n)
+    latest = rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= last_n)
     counts = latest.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("is_declined"), 1)).alias("d"))
+        F.count(F.when(F.col("is_declined"), 1)).alias("d"), *extra)
     status = F.when((F.col("n") == last_n) & (F.col("d") == last_n), F.lit("inactive")) \
         .otherwise(F.lit("active"))
-    return counts.select("card_id", status.alias("card_status"))
+    return counts.withColumn("card_status", status).select(
+        "card_id", "card_status", *counts.columns[3:])
 
 
 def active_card_count(status: DataFrame) -> DataFrame:

@@ -15,16 +15,12 @@ hour.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions import parse
 from ..functions.money import TOTAL
-from ..operators import cleaning
+from ..operators import cards, cleaning
 from ..operators.common import payments
 from ..plans import maintenance
 from ..plans.store import TableStore
@@ -163,78 +159,46 @@ def stream_hourly_volume(spark: SparkSession, base: str, store: TableStore,
 
 # -- card status ----------------------------------------------------------------------
 
-#: Stands for the group of rows without a card; a card id never holds a NUL.
-_NO_CARD = "\u0000"
-LATEST_STATE = "ts timestamp, id string, declined string"
-_STATE_SCHEMA = ", ".join(f"{f}{i} {t}" for i in (1, 2, 3)
-                          for f, t in (("ts", "timestamp"), ("id", "string"),
-                                       ("declined", "string")))
-_STATUS_SCHEMA = "card_id string, card_status string, n long"
-
-
-def _newest_first(row):
-    ts, ident, declined = row
-    # Valid time descending (missing last), id descending, flag text descending (missing last).
-    return (ts is not None, ts or 0, ident or "", declined is not None, declined or "")
-
-
-def _update_card(key, frames, state):
-    """Keep a card's latest three rows in state and emit its current status."""
-    rows = []
-    if state.exists:
-        old = state.get
-        rows = [(old[i * 3], old[i * 3 + 1], old[i * 3 + 2]) for i in range(3)
-                if old[i * 3 + 1] is not None]
-    for pdf in frames:
-        ts = pdf["ts"].astype(object).where(pdf["ts"].notna(), None)
-        rows.extend(zip((None if t is None else t.to_pydatetime() for t in ts),
-                        pdf["id"], pdf["declined"].astype(object).where(pdf["declined"].notna(),
-                                                                        None)))
-        rows = sorted(rows, key=_newest_first, reverse=True)[:3]
-    flat = []
-    for i in range(3):
-        flat.extend(rows[i] if i < len(rows) else (None, None, None))
-    state.update(tuple(flat))
-    declined = sum(1 for r in rows if r[2] is not None and r[2].strip() == "1")
-    status = "inactive" if len(rows) == 3 and declined == 3 else "active"
-    card = None if key[0] == _NO_CARD else key[0]
-    yield pd.DataFrame({"card_id": [card], "card_status": [status], "n": [len(rows)]})
-
-
-def _append_status(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> None:
-    if not _once(store, layer, "card_status_changes", batch_id):
-        return
-    changes_now = batch.select("card_id", "card_status", F.lit(batch_id).alias("batch_id"))
-    store.publish(layer, [store.appended(layer, "card_status_changes", changes_now),
-                          store.marker("_batch_card_status_changes", batch_id)])
-
+#: Folders of appended statuses after which a batch writes the statuses of all cards as one.
+SEGMENTS = 20
 
-def _state_functions_by_value() -> None:
-    """Ship this module's state functions to Python workers by value.
 
-    The per-card state function runs in executor Python workers; pickling its
-    module by value means the workers need pandas but not this library.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _update_status(store: TableStore, layer: str, batch: DataFrame, batch_id: int) -> None:
+    """Append the cards whose latest three rows changed, with these rows and the new status."""
+    name = "card_status_changes"
+    if not _once(store, layer, name, batch_id):
+        return
+    rows = payments(batch).select("card_id", "ts", "id", "declined", F.lit(True).alias("arrived"))
+    merge = False
+    if store.exists(layer, name):
+        merge = store.current(layer)[name]["path"].count(",") + 1 >= SEGMENTS
+        known = latest_per_key(store.read(layer, name), ["card_id"])
+        rows = rows.unionByName(known.select("card_id", F.inline("latest"),
+                                             F.lit(False).alias("arrived")))
+    statuses = cards.status_of_latest(
+        rows.withColumn("is_declined", parse.is_declined("declined")), 3,
+        F.collect_list(F.struct("ts", "id", "declined")).alias("latest"),
+        F.max("arrived").alias("arrived"))
+    if merge:
+        entry = store.stage(layer, name, statuses.drop("arrived")
+                            .withColumn("batch_id", F.lit(batch_id)))
+    else:
+        entry = store.appended(layer, name, statuses.where("arrived").drop("arrived")
+                               .withColumn("batch_id", F.lit(batch_id)))
+    store.publish(layer, [entry, store.marker(f"_batch_{name}", batch_id)])
 
 
 def stream_card_status(spark: SparkSession, base: str, store: TableStore,
                        layer: str = "stream") -> DataFrame:
-    """Card status kept current with per-card state in the streaming state store.
+    """Card status kept current from the latest three rows stored with it.
 
-    Each card's state is its latest three rows (time, id, flag text); a
-    micro-batch updates only the cards it touches, and a late row changes the
-    status only if it ranks among the card's latest three.  Every batch
-    appends the touched cards' statuses; the current status of a card is its
-    latest appended one, so no batch rewrites the statuses of other cards.
+    A micro-batch sends at most three rows per card, which meet the card's stored
+    ones, so a late row changes the status only if it ranks among the card's latest
+    three.  Every batch appends the statuses of the cards that changed; the current
+    status of a card is its latest appended one.
     """
-    src = payments(read_stream(spark, base, "transactions")).select(
-        F.coalesce("card_id", F.lit(_NO_CARD)).alias("card_key"), "ts", "id", "declined")
-    _state_functions_by_value()
-    statuses = src.groupBy("card_key").applyInPandasWithState(
-        _update_card, _STATUS_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    _run(statuses, store, "card_status", lambda b, i: _append_status(store, layer, b, i),
-         "update")
+    _run(read_stream(spark, base, "transactions"), store, "card_status",
+         lambda b, i: _update_status(store, layer, b, i))
     return current_card_status(store, layer)
 
 

@@ -112,3 +112,25 @@ def test_compaction_keeps_results_and_later_batches(spark, landing):
     _stage(landing, arrived, PARTS)
     got = spark_rows(streams.stream_card_status(spark, arrived, store))
     assert diff(got, spark_rows(runs.card_status(spark, f"{landing}/all"))) == ""
+
+
+def test_card_status_stream_runs_inside_spark(spark, landing, monkeypatch):
+    plans, run = [], streams._run
+
+    def recorded(*args):
+        query = run(*args)
+        plans.append(query._jsq.explainInternal(False))
+        return query
+
+    monkeypatch.setattr(streams, "_run", recorded)
+    monkeypatch.setattr(streams, "SEGMENTS", 2)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="paylake-stream-"))
+    arrived = tempfile.mkdtemp(prefix="paylake-arrived-")
+    for parts in range(1, PARTS + 1):
+        _stage(landing, arrived, parts)
+        got = spark_rows(streams.stream_card_status(spark, arrived, store))
+        # The second batch appends a folder, the third writes one for all cards.
+        folders = store.current("stream")["card_status_changes"]["path"].split(",")
+        assert len(folders) == (2 if parts % 2 == 0 else 1)
+    assert diff(got, spark_rows(runs.card_status(spark, f"{landing}/all"))) == ""
+    assert plans and not any("Pandas" in plan for plan in plans)
