@@ -7,9 +7,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -311,3 +313,18 @@ def test_page_rows_without_html(spark):
 def test_digests_follow_the_ids(docs, rows):
     for r in bpe.encoding_digests(docs, BYTES).collect():
         assert r.decoded_sha256 == hashlib.sha256((dict(rows)[r.doc_id] or "").encode()).hexdigest()
+
+
+def test_counting_ngrams_needs_little_memory():
+    # Made-up words; four million bytes of text in one batch.
+    text = " ".join(f"word{i % 9973}" for i in range(4000))
+    batch = pa.RecordBatch.from_pydict({"text_key": list(range(110)), "lang": ["en"] * 110,
+                                        "text": [text] * 110})
+    tracemalloc.start()
+    try:
+        counted = sum(b.column(2).to_numpy().sum() for b in perplexity._count(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 110 * (len(text) + 1)
+    assert peak < 100_000_000
