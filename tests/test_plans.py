@@ -92,3 +92,10 @@ def test_partitioned_fact_prunes_days(spark, small):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(tx_date" in text
     assert sorted(df.collect()) == sorted(runs.recent_transactions(spark, small).collect())
+
+
+def test_sales_cube_never_multiplies_buyers(spark, small):
+    from paylake.operators.sales import sales_cube
+    text = plan(sales_cube(read_raw(spark, small, "transactions"), read_raw(spark, small, "companies")))
+    expanded = [line for line in text.splitlines() if " Expand " in line]
+    assert expanded and not any("user_id" in line for line in expanded)
