@@ -186,19 +186,16 @@ def card_trailing_30d_spend(tx: DataFrame, days: int = 30) -> DataFrame:
     """
     p = payments(tx).where(F.col("card_id").isNotNull() & F.col("ts").isNotNull())
     span = F.make_dt_interval(F.lit(days))
-    event = F.explode(F.array(
-        F.struct(F.col("ts").alias("at"), F.col("amt").alias("d_amt"), F.lit(1).alias("d_n"),
-                 F.lit(True).alias("is_row")),
-        F.struct((F.col("ts") + span).alias("at"), (-F.col("amt")).alias("d_amt"),
-                 F.lit(-1).alias("d_n"), F.lit(False).alias("is_row"))))
-    events = p.select("id", "card_id", "ts", "amt", event.alias("e")).select(
-        "id", "card_id", "amt", F.col("ts").alias("row_ts"), F.col("e.at").alias("ts"),
-        "e.d_amt", "e.d_n", "e.is_row")
-    run = keyed_running(events, ["card_id"], "ts",
+    # The removal needs no id, and a row's own amount is the one that it adds.
+    event = F.inline(F.array(
+        F.struct("id", F.col("ts").alias("at"), F.col("amt").alias("d_amt"), F.lit(1).alias("d_n")),
+        F.struct(F.lit(None).cast("string").alias("id"), (F.col("ts") + span).alias("at"),
+                 (-F.col("amt")).alias("d_amt"), F.lit(-1).alias("d_n"))))
+    run = keyed_running(p.select("card_id", event), ["card_id"], "at",
                         {"spend_30d": "d_amt", "count_30d": "d_n"}, "sum",
                         bucket_seconds=3600)
-    return run.where("is_row").select(
-        "id", "card_id", F.col("ts").alias("timestamp"), F.col("amt").cast(MONEY).alias("amount"),
+    return run.where("d_n = 1").select(
+        "id", "card_id", F.col("at").alias("timestamp"), F.col("d_amt").cast(MONEY).alias("amount"),
         F.col("spend_30d").cast(TOTAL).alias("spend_30d"),
         F.col("count_30d").cast("bigint").alias("count_30d"))
 

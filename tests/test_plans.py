@@ -99,3 +99,8 @@ def test_sales_cube_never_multiplies_buyers(spark, small):
     text = plan(sales_cube(read_raw(spark, small, "transactions"), read_raw(spark, small, "companies")))
     expanded = [line for line in text.splitlines() if " Expand " in line]
     assert expanded and not any("user_id" in line for line in expanded)
+
+
+def test_running_totals_are_added_up_before_the_shuffle(spark, small):
+    text = plan(runs.card_trailing_30d_spend(spark, small))
+    assert "partial_sum" in text and "partial_max" not in text
