@@ -9,8 +9,10 @@ from datetime import datetime
 import pytest
 
 from paylake.functions import parse
+from paylake.operators import models
 from paylake.plans import runs
 from paylake.sources.raw import read_raw
+from paylake.sources.schemas import RAW_SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -159,6 +161,29 @@ def test_decline_scores_rank_declines_first(spark, data_dir):
     assert sorted(scores.collect()) == sorted(again.collect())
 
 
+def test_decline_model_trains_on_equal_rows_once(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    trained = []
+
+    def fit(self, rows):
+        trained.append(rows.agg(F.count("*"), F.sum("weight")).first())
+        raise InterruptedError
+
+    monkeypatch.setattr(models.GBTClassifier, "_fit", fit)
+    # Made-up payments: 300 rows of ten kinds.
+    values = {"id": "id", "amount": "id % 5 * 10", "distance_km": "id % 2", "declined": "id % 2",
+              "timestamp": "'2022-01-01 12:00:00'", "business_id": "'b'"}
+    tx = spark.range(300).selectExpr(*[f"CAST({values.get(c, 'null')} AS STRING) AS {c}"
+                                       for c in RAW_SCHEMAS["transactions"].names])
+    co = spark.createDataFrame([], RAW_SCHEMAS["companies"])
+    for payments in (tx, tx.union(tx).union(tx)):
+        with pytest.raises(InterruptedError):
+            models.decline_prediction(payments, co)
+    (once, weight), (thrice, weight_thrice) = trained
+    assert once == thrice == 10
+    assert (weight, weight_thrice) == (300, 900)
+
+
 def test_segments_cover_buyers(spark, mid):
     seg = runs.customer_segments(spark, mid)
     rows = seg.collect()
