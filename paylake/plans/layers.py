@@ -138,7 +138,7 @@ def publish_with_key_gate(spark: SparkSession, src: dict[str, DataFrame], store:
     the candidates.
     """
     staged = stage(src, store)
-    candidates = {e["table_name"]: spark.read.parquet(e["path"]) for e in staged}
+    candidates = {e["table_name"]: store.frame(e) for e in staged}
     violations = quality.silver_violations(candidates)
     report = store.stage("reports", "silver_key_violations", violations)
     if report["row_count"] == 0:
@@ -159,27 +159,25 @@ def gold_frames(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 #: How the fact table is dealt out: days, and merchants within days.
-FACT_BY_DAY = {"repartition_by": ["tx_date", "company_id", "timestamp", "transaction_id"],
-               "sort_within": ["tx_date", "company_id", "timestamp"]}
+FACT_BY_DAY = {"gather_by": "tx_date", "sort_within": ["tx_date", "company_id", "timestamp"]}
 
 
 def write_partitioned_fact(store: TableStore, clean: DataFrame, layer: str = "gold",
                            name: str = "fact_transactions") -> dict:
     """Write the fact table partitioned by day, rows clustered by merchant.
 
-    A range shuffle on (day, merchant, time, id) gives each task a contiguous
-    slice, so each day's folder holds few files and each file's row groups
-    cover a narrow range of merchants that Parquet statistics can skip.  Time
-    and id are part of the range key so that one merchant holding a large
-    share of a day is still split over several tasks.  Rows without a time
-    land in the null-day partition.
+    A shuffle by day leaves few files in each day's folder.  Their rows are
+    sorted by merchant, so row groups and pages cover a narrow range of
+    merchants that Parquet statistics can skip.  Spark splits a day that holds
+    a large share of the rows over several tasks.  Rows without a time land in
+    the null-day partition.
     """
     return store.stage(layer, name, cleaning.with_tx_date(clean), partition_by=["tx_date"],
                        **FACT_BY_DAY)
 
 
 #: How the flat item table is dealt out within days.
-FLAT_BY_DAY = {"repartition_by": ["tx_date", "transaction_id"], "sort_within": ["tx_date"]}
+FLAT_BY_DAY = {"gather_by": "tx_date", "sort_within": ["tx_date"]}
 
 
 def write_flat_by_day(store: TableStore, flat: DataFrame) -> dict:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from paylake.plans import tables
+from paylake.plans import layers, tables
+from paylake.plans.store import TableStore
 from paylake.sources import raw
 from paylake.sources.schemas import CSV_SEPARATORS, RAW_SCHEMAS
 
@@ -103,3 +105,35 @@ def test_export_sorted_round_trip(spark, small):
     exported = runs.export_product_ranking(spark, small).collect()
     totals = [r.total_sold for r in exported]
     assert totals == sorted(totals, reverse=True)
+
+
+@pytest.fixture
+def by_day(spark):
+    """Forty rows on forty days."""
+    return spark.range(40).selectExpr(
+        "CAST(id AS STRING) AS transaction_id",
+        "date_add(DATE'2021-01-01', CAST(id AS INT)) AS tx_date")
+
+
+def test_day_folders_are_listed_once(spark, by_day):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="paylake-listed-"))
+    entry = store.stage("gold", "flat", by_day, partition_by=["tx_date"], **layers.FLAT_BY_DAY)
+    spark.sparkContext.setJobGroup("read-by-day", "a second reading")
+    table = store.frame(entry)
+    listings = spark.sparkContext.statusTracker().getJobIdsForGroup("read-by-day")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(listings) == []
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, by_day.collect()))
+
+
+def test_rows_dealt_out_by_day_are_computed_once(spark, by_day):
+    computed = spark.sparkContext.accumulator(0)
+
+    def note(value):
+        computed.add(1)
+        return value
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="paylake-once-"))
+    rows = by_day.withColumn("transaction_id", F.udf(note, "string")("transaction_id"))
+    entry = store.stage("gold", "flat", rows, partition_by=["tx_date"], **layers.FLAT_BY_DAY)
+    assert entry["row_count"] == 40 and computed.value == 40
