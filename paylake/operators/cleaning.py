@@ -22,6 +22,10 @@ CLEAN_TRANSACTION_COLUMNS = [
     "product_ids", "user_id", "lat", "longitude",
 ]
 
+#: The raw columns that silver transactions are made from.
+READ_TRANSACTION_COLUMNS = ["id", "card_id", "business_id", "timestamp", "amount", "declined",
+                            "product_ids", "user_id", "lat", "longitude"]
+
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Typed silver transactions, one row per raw row.
@@ -211,7 +215,7 @@ def quarantine_invalid_transactions(raw: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CLEAN_TRANSACTION_COLUMNS", "MONEY", "clean_transactions", "clean_products",
+    "CLEAN_TRANSACTION_COLUMNS", "MONEY", "READ_TRANSACTION_COLUMNS", "clean_transactions", "clean_products",
     "combine_users", "clean_companies", "clean_cards", "transaction_product_bridge",
     "with_tx_date", "redate_transactions", "distinct_products", "basket_item_rows",
     "flatten_transactions", "deduplicate_transactions", "last_delivered",

@@ -39,7 +39,6 @@ RELATIONS = {
 }
 PRIMARY_KEYS = {"transactions": "id", "companies": "company_id", "credit_cards": "id",
                 "users": "id", "products": "id"}
-_KEY = "struct<kind:string,column_name:string,k:string>"
 
 
 def _entry(kind: str, column: str, value) -> Column:
@@ -47,45 +46,41 @@ def _entry(kind: str, column: str, value) -> Column:
                     value.alias("k"))
 
 
-def _keys_of(df: DataFrame, table: str, entries: list[Column]) -> DataFrame:
-    return (df.select(F.explode(F.array(*entries)).alias("e"))
-            .select(F.lit(table).alias("table_name"), "e.kind", "e.column_name", "e.k"))
+def _counted(keys: DataFrame) -> DataFrame:
+    """The values of a single column with the rows that hold each."""
+    return keys.toDF("k").groupBy("k").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def key_values(src: dict[str, DataFrame], kinds=("pk", "fk"),
-               with_card_changes: bool = True) -> DataFrame:
-    """Key values in long form: ``table_name, kind ('pk'/'fk'), column_name, k``.
+def _labelled(counts: DataFrame, table: str, column: str) -> DataFrame:
+    return counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                         "k", "occurrences")
 
-    Each table is scanned once; a transaction row yields its id, its three
-    foreign keys and its trimmed, non-blank basket items in one generator.
+
+def primary_key_counts(src: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, k, occurrences`` of every primary-key value, null included."""
+    tables = dict(src, users=users_keys(src["european_users"], src["american_users"]))
+    return union_all([_labelled(_counted(tables[table].select(key)), table, key)
+                      for table, key in PRIMARY_KEYS.items()])
+
+
+def foreign_key_counts(src: dict[str, DataFrame], with_card_changes: bool = True) -> DataFrame:
+    """``table_name, column_name, k, occurrences`` of every foreign-key value, null included.
+
+    Each column is counted alone, so only the values of that column are read.
+    Baskets count by trimmed, non-blank item; pieces are trimmed after a first
+    count, when few are left.
     """
-    want_pk, want_fk = "pk" in kinds, "fk" in kinds
-    tx = src["transactions"]
-    fixed = ([_entry("pk", "id", F.col("id"))] if want_pk else []) + (
-        [_entry("fk", c, F.col(c)) for c in ("business_id", "card_id", "user_id")]
-        if want_fk else [])
-    entries = F.array(*fixed)
-    if want_fk:
-        items = F.transform(F.filter(parse.basket_pieces("product_ids"), lambda x: x != ""),
-                            lambda x: _entry("fk", "product_ids", x))
-        entries = F.concat(entries, F.coalesce(items, F.array().cast(f"array<{_KEY}>")))
-    frames = [tx.select(F.explode(entries).alias("e"))
-              .select(F.lit("transactions").alias("table_name"), "e.kind", "e.column_name",
-                      "e.k")]
-    card_entries = ([_entry("pk", "id", F.col("id"))] if want_pk else []) + (
-        [_entry("fk", "user_id", F.col("user_id"))] if want_fk else [])
-    frames.append(_keys_of(src["credit_cards"], "credit_cards", card_entries))
-    if want_pk:
-        frames += [
-            _keys_of(src["companies"], "companies",
-                     [_entry("pk", "company_id", F.col("company_id"))]),
-            _keys_of(users_keys(src["european_users"], src["american_users"]), "users",
-                     [_entry("pk", "id", F.col("id"))]),
-            _keys_of(src["products"], "products", [_entry("pk", "id", F.col("id"))]),
-        ]
-    if want_fk and with_card_changes:
-        frames.append(_keys_of(src["card_changes"], "card_changes",
-                               [_entry("fk", "card_id", F.col("card_id"))]))
+    frames = []
+    for table, column in RELATIONS:
+        if table == "card_changes" and not with_card_changes:
+            continue
+        if column == "product_ids":
+            pieces = _counted(src[table].select(F.explode(F.split(column, ",", -1))))
+            counts = pieces.groupBy(F.trim("k").alias("k")).agg(
+                F.sum("occurrences").alias("occurrences")).where("k != ''")
+        else:
+            counts = _counted(src[table].select(column))
+        frames.append(_labelled(counts, table, column))
     return union_all(frames)
 
 
@@ -115,36 +110,25 @@ def parent_keys(src: dict[str, DataFrame]) -> DataFrame:
     ]).where(F.col("k").isNotNull())
     relations = F.broadcast(_relations(src["transactions"].sparkSession))
     return (parents.join(relations, ["parent_table", "parent_column"])
-            .select("table_name", "column_name", "k").distinct()
-            .withColumn("has_parent", F.lit(True)))
+            .select("table_name", "column_name", "k").distinct())
 
 
-def classified_keys(src: dict[str, DataFrame], kinds=("pk", "fk"),
-                    with_card_changes: bool = True) -> DataFrame:
-    """Rows per key value with ``violation``: 'duplicate', 'null', 'orphan' or null.
+def primary_key_violations(src: dict[str, DataFrame]) -> DataFrame:
+    """Primary-key counts that are a ``violation``: 'null' or 'duplicate'."""
+    return primary_key_counts(src).where("k IS NULL OR occurrences > 1").withColumn(
+        "violation", F.when(F.col("k").isNull(), "null").otherwise("duplicate"))
 
-    One aggregate over all key values, grouped on exactly the join keys, so the
-    left join with the parent keys reuses its partitioning: the transactions
-    are scanned and shuffled once for every check together.
-    """
-    counts = (key_values(src, kinds, with_card_changes)
-              .groupBy("table_name", "column_name", "k")
-              .agg(F.max((F.col("kind") == "pk").cast("int")).alias("is_pk"),
-                   F.count(F.lit(1)).alias("occurrences")))
-    if "fk" in kinds:
-        counts = counts.join(parent_keys(src), ["table_name", "column_name", "k"], "left")
-    else:
-        counts = counts.withColumn("has_parent", F.lit(None).cast("boolean"))
-    pk = F.col("is_pk") == 1
-    violation = (F.when(pk & F.col("k").isNull(), F.lit("null"))
-                 .when(pk & (F.col("occurrences") > 1), F.lit("duplicate"))
-                 .when(~pk & F.col("has_parent").isNull(), F.lit("orphan")))
-    return counts.withColumn("violation", violation)
+
+def foreign_key_violations(src: dict[str, DataFrame], with_card_changes: bool = True) -> DataFrame:
+    """Foreign-key counts without a parent, null included; their ``violation`` is 'orphan'."""
+    return foreign_key_counts(src, with_card_changes).join(
+        parent_keys(src), ["table_name", "column_name", "k"], "left_anti").withColumn(
+        "violation", F.lit("orphan"))
 
 
 def duplicate_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Key values found on two or more rows, per keyed table."""
-    return (classified_keys(src, kinds=("pk",)).where(F.col("violation") == "duplicate")
+    return (primary_key_violations(src).where(F.col("violation") == "duplicate")
             .select("table_name", F.col("k").alias("key_value"), "occurrences"))
 
 
@@ -152,23 +136,23 @@ def null_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Rows without a key, per keyed table (a row even when 0)."""
     spark = src["transactions"].sparkSession
     tables = spark.createDataFrame([(t,) for t in PRIMARY_KEYS], "table_name string")
-    nulls = (key_values(src, kinds=("pk",)).where(F.col("k").isNull())
-             .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")))
+    nulls = (primary_key_counts(src).where(F.col("k").isNull())
+             .select("table_name", F.col("occurrences").alias("n")))
     return (tables.join(nulls, "table_name", "left")
             .select("table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("null_key_rows")))
 
 
 def orphan_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Foreign values pointing to no parent, per relation; a null value once."""
-    return (classified_keys(src, kinds=("fk",)).where(F.col("violation") == "orphan")
+    return (foreign_key_violations(src)
             .select(F.concat_ws(".", "table_name", "column_name").alias("relation"),
                     F.col("k").alias("key_value")))
 
 
 def audit_keys(src: dict[str, DataFrame]) -> DataFrame:
     """Every primary- and foreign-key violation, one row each."""
-    return (classified_keys(src, with_card_changes=False)
-            .where(F.col("violation").isNotNull())
+    return (primary_key_violations(src)
+            .unionByName(foreign_key_violations(src, with_card_changes=False))
             .select("table_name", "column_name", F.col("violation").alias("kind"),
                     F.col("k").alias("key_value"), "occurrences"))
 

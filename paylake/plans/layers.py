@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import PLAIN_DECIMAL_RE, whole_number
 from ..operators import cleaning, quality
-from ..sources.raw import table_path
+from ..sources.raw import POSITION, table_path
 from . import gold
 from .store import TableStore
 
@@ -90,7 +90,8 @@ def stage_repaired_silver(delivered: dict[str, DataFrame], store: TableStore) ->
     transactions or cards name but no table holds get a row of their own, null
     but for the key.
     """
-    frames = silver_frames(cleaning.last_delivered(delivered))
+    read = delivered["transactions"].select(*cleaning.READ_TRANSACTION_COLUMNS, POSITION)
+    frames = silver_frames(cleaning.last_delivered(dict(delivered, transactions=read)))
     staged = [write_partitioned_fact(store, frames["transactions_clean"], "silver",
                                      "transactions_clean")]
     tx = store.frame(staged[0])
